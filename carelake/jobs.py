@@ -10,8 +10,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carelake.plans import annual, history, quality, quarterly
+from carelake.plans import annual, documents, history, quality, quarterly, refresh
 from carelake.rules import DEFAULT_RULES, Rules
+from carelake.session import work_folder
+from carelake.sources import listing
 from carelake.sources.tables import read_table
 
 
@@ -190,3 +192,78 @@ def unregistered_operators(spark: SparkSession, tables: str, rules: Rules = DEFA
 
 def members_distinct_approx(spark: SparkSession, tables: str) -> DataFrame:
     return quality.members_distinct_approx(read_table(spark, tables, "member_records"))
+
+
+# Published documents and refresh chains -------------------------------------
+# `output` is a folder for the written files; by default a new folder under
+# the session's shared checkpoint folder.
+
+
+def dashboard_document(spark: SparkSession, tables: str, output: str | None = None, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    return documents.dashboard_document(spark, dashboard(spark, tables, rules), output or work_folder(spark, "dashboard"))
+
+
+def audit_document(spark: SparkSession, tables: str, output: str | None = None, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    return documents.audit_document(spark, audit_lines(spark, tables, rules), output or work_folder(spark, "audit"))
+
+
+def financial_workbooks(spark: SparkSession, tables: str, output: str | None = None, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    return documents.financial_workbooks(
+        spark, operator_financials(spark, tables, rules), output or work_folder(spark, "financial"), rules
+    )
+
+
+def history_document(spark: SparkSession, tables: str, output: str | None = None, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    return documents.history_document(spark, member_history(spark, tables, rules), output or work_folder(spark, "history"))
+
+
+def dental_audit_document(spark: SparkSession, tables: str, output: str | None = None, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    return documents.dental_audit_document(spark, dental_audit(spark, tables, rules), output or work_folder(spark, "dental"))
+
+
+def dental_annual_document(spark: SparkSession, tables: str, output: str | None = None, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    return documents.dental_annual_document(
+        spark, dental_annual(spark, tables, rules), rules.dental_years, output or work_folder(spark, "dental")
+    )
+
+
+def medical_annual_document(spark: SparkSession, tables: str, output: str | None = None, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    return documents.medical_annual_document(
+        spark, medical_annual(spark, tables, rules), rules.medical_years, output or work_folder(spark, "medical")
+    )
+
+
+def quarterly_refresh(spark: SparkSession, tables: str, output: str | None = None, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The whole quarterly chain over the stored input tables."""
+    inputs = refresh.QuarterlyInputs(
+        read_table(spark, tables, "operators"),
+        read_table(spark, tables, "member_records"),
+        read_table(spark, tables, "ledger_lines"),
+    )
+    return refresh.quarterly_refresh(spark, inputs, output or work_folder(spark, "quarterly"), rules)
+
+
+def annual_refresh(spark: SparkSession, tables: str, output: str | None = None, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The annual indicators with their extracts and documents."""
+    return refresh.annual_refresh(
+        spark,
+        read_table(spark, tables, "operators"),
+        read_table(spark, tables, "ledger_lines"),
+        output or work_folder(spark, "annual"),
+        rules,
+    )
+
+
+# Listing pages ------------------------------------------------------------
+
+
+def extract_links(spark: SparkSession, tables: str) -> DataFrame:
+    return listing.extract_links(read_table(spark, tables, "listing_pages"))
+
+
+def file_manifest(spark: SparkSession, tables: str) -> DataFrame:
+    return listing.file_manifest(extract_links(spark, tables))
+
+
+def latest_year(spark: SparkSession, tables: str) -> DataFrame:
+    return listing.latest_year(extract_links(spark, tables))
