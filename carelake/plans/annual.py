@@ -143,6 +143,26 @@ def annual_indicators(dental: DataFrame, medical: DataFrame, rules: Rules = DEFA
     )
 
 
+def with_year_status(measures: DataFrame, failures: DataFrame) -> DataFrame:
+    """Yearly rows with a status: 'ok' rows carry their measures, a year
+    whose archive could not be read is one 'failed' row with null measures
+    and the error. `failures` holds (year string, error string)."""
+    failed_years = failures.select("year").distinct()
+    ok = measures.join(failed_years, "year", "left_anti").select(
+        "year",
+        F.lit("ok").alias("status"),
+        *[F.col(c) for c in measures.columns if c != "year"],
+        F.lit(None).cast("string").alias("error"),
+    )
+    failed = failures.groupBy("year").agg(F.concat_ws("; ", F.collect_set("error")).alias("error")).select(
+        "year",
+        F.lit("failed").alias("status"),
+        *[F.lit(None).cast(measures.schema[c].dataType).alias(c) for c in measures.columns if c != "year"],
+        "error",
+    )
+    return ok.unionByName(failed)
+
+
 # Reference SQL (DuckDB) over the input tables ----------------------------
 
 _R = DEFAULT_RULES

@@ -16,6 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carelake.session import apply_runtime_options
 from carelake.sinks.hadoop_fs import FileSystem
 
 
@@ -26,6 +27,7 @@ def _write_lines(lines: DataFrame, folder: str, encoding: str) -> None:
         return
     # The delimited writer encodes; with quoting, trimming and escaping off it
     # writes each pre-rendered line as it is.
+    apply_runtime_options(lines.sparkSession)
     (
         lines.write.mode("errorifexists")
         .option("encoding", encoding)

@@ -51,19 +51,25 @@ class CheckedRead:
     malformed: DataFrame
 
     def dropped_lines(self) -> int:
-        counted = self.malformed.agg(F.count(F.lit(1)).alias("n"), F.max(F.length("first_field")).alias("_w"))
-        return int(counted.first()["n"])
+        return self.malformed.count()
 
 
-def _checked(raw: DataFrame, columns: Sequence[str]) -> CheckedRead:
-    good = raw.where(F.col(CORRUPT).isNull()).select(*columns)
-    # A data column is kept beside the raw line: Spark refuses reads of the
-    # corrupt-record column alone.
-    bad = raw.where(F.col(CORRUPT).isNotNull()).select(F.col(CORRUPT).alias("line"), F.col(columns[0]).alias("first_field"))
+def _checked(raw: DataFrame, columns: Sequence[str], with_file_name: bool = False) -> CheckedRead:
+    """Split a parse into well-formed rows and malformed lines.
+
+    The parse is materialised once (checkpointed to the shared folder):
+    every line is then judged on its whole set of fields, whichever columns
+    later queries select, and counting the malformed lines needs no re-read.
+    """
+    named = raw.withColumn("file_name", F.col("_metadata.file_name"))
+    parsed = named.checkpoint(eager=True)
+    keep = [*columns, "file_name"] if with_file_name else list(columns)
+    good = parsed.where(F.col(CORRUPT).isNull()).select(*keep)
+    bad = parsed.where(F.col(CORRUPT).isNotNull()).select(F.col(CORRUPT).alias("line"))
     return CheckedRead(good, bad)
 
 
-def read_registry_csv(spark: SparkSession, paths: str | Sequence[str]) -> CheckedRead:
+def read_registry_csv(spark: SparkSession, paths: str | Sequence[str], with_file_name: bool = False) -> CheckedRead:
     """The operator registry: UTF-8, quoted fields may hold ';', '"' or line
     breaks; lines with too few or too many fields are dropped and reported.
 
@@ -75,7 +81,7 @@ def read_registry_csv(spark: SparkSession, paths: str | Sequence[str]) -> Checke
         spark, schema, "UTF-8", multiLine="true", quote='"', escape='"', mode="PERMISSIVE",
         columnNameOfCorruptRecord=CORRUPT, enforceSchema="false",
     ).csv(paths)
-    return _checked(raw, REGISTRY_COLUMNS)
+    return _checked(raw, REGISTRY_COLUMNS, with_file_name)
 
 
 def read_registry_latin1(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
@@ -91,15 +97,16 @@ def read_member_csv(spark: SparkSession, paths: str | Sequence[str]) -> DataFram
     return _reader(spark, schema, "windows-1252", mode="PERMISSIVE", enforceSchema="false").csv(paths)
 
 
-def read_ledger_csv(spark: SparkSession, paths: str | Sequence[str]) -> CheckedRead:
+def read_ledger_csv(spark: SparkSession, paths: str | Sequence[str], with_file_name: bool = False) -> CheckedRead:
     """Quarterly ledger files (CP1252): quoted text with doubled quotes;
-    malformed lines (unclosed quote, wrong field count) are dropped."""
+    malformed lines (unclosed quote, wrong field count) are dropped. With
+    `with_file_name` the rows carry the name of the file they came from."""
     schema = text_schema(LEDGER_COLUMNS, longs=("line_id",), corrupt=True)
     raw = _reader(
         spark, schema, "windows-1252", quote='"', escape='"', mode="PERMISSIVE",
         columnNameOfCorruptRecord=CORRUPT, enforceSchema="false",
     ).csv(paths)
-    return _checked(raw, LEDGER_COLUMNS)
+    return _checked(raw, LEDGER_COLUMNS, with_file_name)
 
 
 def read_header(spark: SparkSession, path: str, encoding: str) -> list[str]:
@@ -130,7 +137,7 @@ def read_annual_ledger(
         col = {n: F.col(f"c{i}") for i, n in reversed(list(enumerate(names)))}
         parts.append(
             raw.select(
-                F.regexp_extract(F.col("_metadata.file_name"), r"4T([0-9]{4})", 1).cast("int").alias("year"),
+                F.regexp_extract(F.col("_metadata.file_name"), r"4T([0-9]{4})", 1).try_cast("int").alias("year"),
                 col["LINE_ID"].cast("long").alias("line_id") if "LINE_ID" in col else F.lit(None).cast("long").alias("line_id"),
                 F.regexp_replace(col["REG_ANS"], r"^\s+|\s+$", "").alias("operator_id"),
                 F.regexp_replace(col["CD_CONTA_CONTABIL"], r"^\s+|\s+$", "").alias("account"),
