@@ -52,9 +52,9 @@ def registry_duplicate_ids(operators: DataFrame) -> DataFrame:
 def member_repeated_records(members: DataFrame) -> DataFrame:
     """Record ids on two or more member rows, with the record's operator id."""
     grouped = members.groupBy("record_id").agg(
-        F.count(F.lit(1)).alias("rows"), F.first(clean_key("operator_id"), ignorenulls=True).alias("operator_id")
+        F.count(F.lit(1)).alias("rows"), F.first("operator_id", ignorenulls=True).alias("operator_id")
     )
-    return grouped.where(F.col("rows") >= 2)
+    return grouped.where(F.col("rows") >= 2).select("record_id", "rows", clean_key("operator_id").alias("operator_id"))
 
 
 def ledger_repeated_lines(ledger: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from carelake.functions import clean_key
 from carelake.session import apply_runtime_options
 
 CORRUPT = "_corrupt_record"
@@ -139,8 +140,8 @@ def read_annual_ledger(
             raw.select(
                 F.regexp_extract(F.col("_metadata.file_name"), r"4T([0-9]{4})", 1).try_cast("int").alias("year"),
                 col["LINE_ID"].cast("long").alias("line_id") if "LINE_ID" in col else F.lit(None).cast("long").alias("line_id"),
-                F.regexp_replace(col["REG_ANS"], r"^\s+|\s+$", "").alias("operator_id"),
-                F.regexp_replace(col["CD_CONTA_CONTABIL"], r"^\s+|\s+$", "").alias("account"),
+                clean_key(col["REG_ANS"]).alias("operator_id"),
+                clean_key(col["CD_CONTA_CONTABIL"]).alias("account"),
                 col[value].alias("value_text"),
             )
         )

@@ -14,6 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carelake.functions import strip_text
 from carelake.sources.files import open_input
 from carelake.sources.xlsx_codec import iter_first_sheet_cells
 
@@ -66,7 +67,7 @@ def read_history_workbook(spark: SparkSession, paths: str | Sequence[str]) -> Da
     text cell to members_text.
     """
     cells = read_workbook_cells(spark, paths)
-    stripped = F.regexp_replace(cell_text(), r"^\s+|\s+$", "")
+    stripped = strip_text(cell_text())
     mapping = F.create_map(*[x for raw, ours in HISTORY_HEADERS for x in (F.lit(raw), F.lit(ours))])
     name = F.when(F.lower(F.replace(stripped, F.lit(" "), F.lit("_"))) == COUNT_HEADER, F.lit("members")).otherwise(
         mapping[stripped]
