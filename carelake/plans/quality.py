@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carelake.functions import classify_segment, clean_key, is_well_formed_amount
+from carelake.operators import broadcast_if_bounded
 from carelake.plans.quarterly import ACTIVE_REGISTRY_SQL
 from carelake.plans.sql_text import quoted as _q
 from carelake.plans.sql_text import trimmed as _t
@@ -79,7 +80,11 @@ def ledger_quarter_coverage(ledger: DataFrame) -> DataFrame:
 
 
 def unregistered_operators(
-    members: DataFrame, ledger: DataFrame, operators: DataFrame, registry: DataFrame
+    members: DataFrame,
+    ledger: DataFrame,
+    operators: DataFrame,
+    registry: DataFrame,
+    max_bytes: int = DEFAULT_RULES.broadcast_max_bytes,
 ) -> DataFrame:
     """Ids with members or ledger lines that are not in the active registry."""
     member_ids = (
@@ -97,9 +102,10 @@ def unregistered_operators(
     facts = member_ids.unionByName(ledger_ids).groupBy("operator_id").agg(
         F.sum("member_rows").cast("long").alias("member_rows"), F.sum("ledger_lines").cast("long").alias("ledger_lines")
     )
-    outside = facts.join(registry.select("operator_id"), "operator_id", "left_anti")
+    active = broadcast_if_bounded(registry.select("operator_id"), max_bytes)
+    outside = facts.join(active, "operator_id", "left_anti")
     listed = operators.select(clean_key("operator_id").alias("operator_id")).distinct().withColumn("_listed", F.lit(True))
-    flagged = outside.join(listed, "operator_id", "left")
+    flagged = outside.join(broadcast_if_bounded(listed, max_bytes), "operator_id", "left")
     return flagged.select(
         "operator_id",
         F.coalesce(F.col("_listed"), F.lit(False)).alias("in_registry"),

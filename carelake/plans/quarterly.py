@@ -187,7 +187,7 @@ def quarterly_loss_ratio(dashboard_rows: DataFrame, rules: Rules = DEFAULT_RULES
 def operator_loss_ratio(financials: DataFrame, sizes: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Per period and operator: revenue, claims, loss ratio and size band."""
     bands = sizes.where(F.col("operator_id").isNotNull()).select("operator_id", "size_band")
-    joined = financials.join(bands, "operator_id", "left")
+    joined = financials.join(broadcast_if_bounded(bands, rules.broadcast_max_bytes), "operator_id", "left")
     return joined.select(
         "period",
         "operator_id",
