@@ -14,9 +14,17 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carelake.plans import annual, documents, quarterly
+from carelake.plans import annual, documents, history, quarterly
 from carelake.rules import DEFAULT_RULES, Rules
-from carelake.sinks.tables import commit_version, new_version_folder, read_current, replace_table
+from carelake.sinks.tables import commit_version, current_version, new_version_folder, read_current, replace_table
+from carelake.sources import delimited, workbook
+from carelake.sources.optional import read_optional
+
+HISTORY_CSV = "historico_acumulado.csv"
+WORKBOOK_SCHEMA = (
+    "row_no long, month string, segment string, modality string, size_band string, "
+    "members_number double, members_text string"
+)
 
 
 @dataclass(frozen=True)
@@ -87,3 +95,34 @@ def annual_refresh(
     documents.medical_annual_document(spark, medical_rows, rules.medical_years, folder)
     commit_version(spark, folder)
     return annual.annual_indicators(dental_rows, medical_rows, rules)
+
+
+def current_history_csv(spark: SparkSession, output: str) -> str | None:
+    """The history CSV of the newest committed version under `output`."""
+    folder = current_version(spark, output)
+    return f"{folder}/{HISTORY_CSV}" if folder else None
+
+
+def history_refresh(
+    spark: SparkSession,
+    snapshot: DataFrame,
+    output: str,
+    workbook_path: str | None = None,
+    stored_csv: str | None = None,
+    rules: Rules = DEFAULT_RULES,
+) -> DataFrame:
+    """Upsert the workbook rows and the new snapshot into the stored history
+    and publish the result as a new version under `output` (CSV in key order
+    and a JSON array). The stored history defaults to the CSV of the current
+    version; a missing stored history or workbook contributes no rows. The
+    snapshot is computed first, so a failing snapshot writes nothing, and the
+    input version is never overwritten."""
+    snapshot_rows = snapshot.checkpoint(eager=True)
+    stored_path = stored_csv if stored_csv is not None else current_history_csv(spark, output)
+    stored = read_optional(spark, stored_path, lambda p: delimited.read_stored_history(spark, p), delimited.STORED_HISTORY_SCHEMA)
+    book = read_optional(spark, workbook_path, lambda p: workbook.read_history_workbook(spark, p), WORKBOOK_SCHEMA)
+    rows = history.member_history(history.history_rows_clean(stored, book, snapshot_rows, rules))
+    folder = new_version_folder(output)
+    published = documents.history_document(spark, rows, folder)
+    commit_version(spark, folder)
+    return published

@@ -149,3 +149,44 @@ def read_annual_ledger(
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# Stored member history ------------------------------------------------------
+
+# Header names of the stored history and our column names; the count column
+# is recognised loosely (stripped, lower-cased, spaces as '_').
+STORED_HISTORY_HEADERS = (("DATA_REF", "month"), ("Visao", "segment"), ("Modalidade", "modality"), ("Porte", "size_band"))
+COUNT_HEADER = "beneficiarios_ativos"
+STORED_HISTORY_SCHEMA = "row_no long, month string, segment string, modality string, size_band string, members long"
+
+
+def history_header_name(header: str) -> str | None:
+    stripped = header.strip()
+    if stripped.lower().replace(" ", "_") == COUNT_HEADER:
+        return "members"
+    return dict(STORED_HISTORY_HEADERS).get(stripped)
+
+
+def read_stored_history(spark: SparkSession, path: str) -> DataFrame:
+    """The stored history CSV (';', UTF-8, header) as (row_no, month, segment,
+    modality, size_band, members). Headers are matched after stripping, the
+    count column loosely; when two columns name the count, the first
+    non-empty one from the left is taken. row_no follows the file's line
+    order (a single file is split into byte ranges in order)."""
+    header = read_header(spark, path, "UTF-8")
+    names = [history_header_name(h) for h in header]
+    schema = T.StructType([T.StructField(f"c{i}", T.StringType(), True) for i in range(len(header))])
+    raw = _reader(spark, schema, "UTF-8", quote='"', escape='"', mode="PERMISSIVE").csv(path)
+
+    def first_of(name: str):
+        cols = [F.col(f"c{i}") for i, n in enumerate(names) if n == name]
+        return F.coalesce(*cols) if cols else F.lit(None).cast("string")
+
+    return raw.select(
+        F.monotonically_increasing_id().alias("row_no"),
+        first_of("month").alias("month"),
+        first_of("segment").alias("segment"),
+        first_of("modality").alias("modality"),
+        first_of("size_band").alias("size_band"),
+        first_of("members").try_cast("long").alias("members"),
+    )

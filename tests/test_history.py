@@ -71,3 +71,21 @@ def test_growth_and_totals(spark):
     assert growth == {"2026-01": (None, None), "2026-02": (10, 5), "2026-03": (None, None), "mar/2025": (None, None)}
     totals = {(r.month, r.segment): (r.members, r.series) for r in history.history_totals_by_month(rows).collect()}
     assert totals[("2026-02", "S")] == (15, 1)
+
+
+def test_history_refresh_with_missing_inputs_and_failed_snapshot(spark, scratch):
+    import pytest
+
+    from carelake.plans import refresh
+    from carelake.sinks.tables import committed_versions
+
+    _, _, snapshot = frames(spark)
+    output = f"{scratch}/published"
+    rows = refresh.history_refresh(spark, snapshot, output, workbook_path=f"{scratch}/absent.xlsx").collect()
+    assert [(r.line_no, r.DATA_REF, r.Beneficiarios_Ativos) for r in rows] == [(1, "2026-03", 100000)]
+    again = refresh.history_refresh(spark, snapshot, output).collect()
+    assert [tuple(r) for r in again] == [tuple(r) for r in rows]
+    broken = snapshot.withColumn("members", F.raise_error(F.lit("snapshot failed")).cast("long"))
+    with pytest.raises(Exception, match="snapshot failed"):
+        refresh.history_refresh(spark, broken, output)
+    assert len(committed_versions(spark, output)) == 2
