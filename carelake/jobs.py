@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carelake.plans import annual, documents, history, quality, quarterly, refresh
+from carelake.plans import annual, documents, history, ledger_store, quality, quarterly, refresh
 from carelake.rules import DEFAULT_RULES, Rules
 from carelake.session import work_folder
 from carelake.sources import listing
@@ -190,6 +190,19 @@ def unregistered_operators(spark: SparkSession, tables: str, rules: Rules = DEFA
     )
 
 
+def late_ledger_lines(spark: SparkSession, tables: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    return quality.late_ledger_lines(read_table(spark, tables, "ledger_lines"), rules)
+
+
+def ledger_parent_child_gaps(spark: SparkSession, tables: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    moved = ledger_store.ledger_rows(read_table(spark, tables, "ledger_lines"), rules)
+    return quality.ledger_parent_child_gaps(moved, rules)
+
+
+def operator_member_mix(spark: SparkSession, tables: str) -> DataFrame:
+    return quarterly.operator_member_mix(read_table(spark, tables, "member_records"))
+
+
 def members_distinct_approx(spark: SparkSession, tables: str) -> DataFrame:
     return quality.members_distinct_approx(read_table(spark, tables, "member_records"))
 

@@ -127,6 +127,63 @@ def members_distinct_approx(members: DataFrame, relative_error: float = 0.01) ->
     return grouped.select("operator_id", "rows", F.least("_approx", "rows").cast("long").alias("distinct_records"))
 
 
+QUARTER_FILE = r"^([0-9]{4})/([1-4])T([0-9]{4})\.zip$"
+
+
+def file_quarter_start(source_file: str = "source_file"):
+    """First day of the quarter a quarterly file reports ('2025/1T2025.zip'
+    gives 2025-01-01); null for any other file name."""
+    year = F.regexp_extract(F.col(source_file), QUARTER_FILE, 1)
+    quarter = F.regexp_extract(F.col(source_file), QUARTER_FILE, 2)
+    return F.when(year != "", F.make_date(year.cast("int"), (quarter.cast("int") - 1) * 3 + 1, F.lit(1)))
+
+
+def period_date(period: str = "period"):
+    """A ledger period as a date: 'DD/MM/YYYY' in older files, 'YYYY-MM-DD' after."""
+    p = F.col(period)
+    return F.coalesce(F.try_to_date(p, "yyyy-MM-dd"), F.try_to_date(p, "dd/MM/yyyy"))
+
+
+def late_ledger_lines(ledger: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Lines of a quarterly file whose period is an earlier quarter
+    (resubmissions), with the file of that quarter and its line for the same
+    operator, account and period when there is one."""
+    keyed = ledger.select(
+        "line_id", "source_file", "period",
+        clean_key("operator_id").alias("operator_id"), clean_key("account").alias("account"),
+        "closing", file_quarter_start().alias("file_quarter"), period_date().alias("period_date"),
+    )
+    late = keyed.where(F.col("period_date") < F.col("file_quarter"))
+    earlier = keyed.where(F.col("period_date") == F.col("file_quarter")).select(
+        "operator_id", "account", "period_date",
+        F.col("source_file").alias("original_file"), F.col("line_id").alias("original_line_id"),
+        F.col("closing").alias("original_closing"),
+    )
+    return late.join(earlier, ["operator_id", "account", "period_date"], "left").select(
+        "line_id", "source_file", "period", "operator_id", "account", "closing",
+        "original_file", "original_line_id", "original_closing",
+    )
+
+
+def ledger_parent_child_gaps(movement_rows: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Per file, period, operator and parent account present with at least one
+    direct child (the account with one more digit): the parent's movement, the
+    sum of its children's movements and the difference."""
+    keys = ["source_file", "period", "operator_id"]
+    accounts = movement_rows.groupBy(*keys, "account").agg(F.sum("movement").alias("movement"))
+    children = accounts.where(F.length("account") >= 2).groupBy(
+        *keys, F.expr("substring(account, 1, length(account) - 1)").alias("account")
+    ).agg(F.sum("movement").alias("children_movement"), F.count(F.lit(1)).alias("children"))
+    joined = accounts.join(children, [*keys, "account"], "inner")
+    t = rules.amount_type
+    return joined.select(
+        *keys, F.col("account").alias("parent_account"), "children",
+        F.col("movement").cast(t).alias("parent_movement"),
+        F.col("children_movement").cast(t).alias("children_movement"),
+        (F.col("movement") - F.col("children_movement")).cast(t).alias("gap"),
+    )
+
+
 # Reference SQL (DuckDB) over the input tables ----------------------------
 
 _R = DEFAULT_RULES
@@ -175,3 +232,31 @@ UNREGISTERED_OPERATORS_SQL = (
     f"CAST(coalesce(l.n, 0) AS BIGINT) AS ledger_lines FROM ids LEFT JOIN m ON m.operator_id = ids.operator_id "
     f"LEFT JOIN l ON l.operator_id = ids.operator_id WHERE ids.operator_id NOT IN (SELECT operator_id FROM reg)"
 )
+
+_QUARTER_START = (
+    "CASE WHEN regexp_full_match(source_file, '[0-9]{4}/[1-4]T[0-9]{4}\\.zip') THEN make_date(CAST(substr(source_file, 1, 4) AS INTEGER), "
+    "(CAST(substr(source_file, 6, 1) AS INTEGER) - 1) * 3 + 1, 1) END"
+)
+_PERIOD_DATE = "coalesce(CAST(try_strptime(period, '%Y-%m-%d') AS DATE), CAST(try_strptime(period, '%d/%m/%Y') AS DATE))"
+
+LATE_LEDGER_LINES_SQL = (
+    f"WITH k AS (SELECT line_id, source_file, period, {_t('operator_id')} AS operator_id, {_t('account')} AS account, "
+    f"closing, {_QUARTER_START} AS file_quarter, {_PERIOD_DATE} AS period_date FROM ledger_lines) "
+    "SELECT l.line_id, l.source_file, l.period, l.operator_id, l.account, l.closing, e.source_file AS original_file, "
+    "e.line_id AS original_line_id, e.closing AS original_closing FROM k l LEFT JOIN k e ON e.operator_id = l.operator_id "
+    "AND e.account = l.account AND e.period_date = l.period_date AND e.period_date = e.file_quarter "
+    "WHERE l.period_date < l.file_quarter"
+)
+
+_T = _R.amount_type
+_STRICT = "CASE WHEN {c} IS NULL THEN CAST(0 AS " + _T + ") ELSE CAST(replace({c}, ',', '.') AS " + _T + ") END"
+LEDGER_PARENT_CHILD_GAPS_SQL = (
+    f"WITH m AS (SELECT source_file, period, {_t('operator_id')} AS operator_id, {_t('account')} AS account, "
+    f"CAST({_STRICT.format(c='closing')} - {_STRICT.format(c='opening')} AS {_T}) AS movement FROM ledger_lines), "
+    "a AS (SELECT source_file, period, operator_id, account, sum(movement) AS movement FROM m GROUP BY ALL), "
+    "c AS (SELECT source_file, period, operator_id, substr(account, 1, length(account) - 1) AS account, "
+    "sum(movement) AS children_movement, count(*) AS children FROM a WHERE length(account) >= 2 GROUP BY ALL) "
+    f"SELECT a.source_file, a.period, a.operator_id, a.account AS parent_account, c.children, CAST(a.movement AS {_T}) AS parent_movement, "
+    f"CAST(c.children_movement AS {_T}) AS children_movement, CAST(a.movement - c.children_movement AS {_T}) AS gap "
+    "FROM a JOIN c USING (source_file, period, operator_id, account)"
+)

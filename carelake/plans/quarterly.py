@@ -210,6 +210,13 @@ def size_band_distribution(sizes: DataFrame, registry: DataFrame, rules: Rules =
     )
 
 
+def operator_member_mix(members: DataFrame) -> DataFrame:
+    """Member rows per trimmed operator id, coverage and contract type."""
+    return members.groupBy(
+        clean_key("operator_id").alias("operator_id"), "coverage", "contract_type"
+    ).agg(F.count(F.lit(1)).alias("members"))
+
+
 # Reference SQL (DuckDB) over the input tables ----------------------------
 
 _R = DEFAULT_RULES
@@ -314,3 +321,8 @@ SIZE_BAND_DISTRIBUTION_SQL = (
     f"SELECT seg.segment, s.size_band, count(*) AS operators, CAST(sum(s.members) AS BIGINT) AS members "
     f"FROM sizes s JOIN seg ON s.operator_id = seg.operator_id GROUP BY seg.segment, s.size_band"
 )
+
+OPERATOR_MEMBER_MIX_SQL = (
+    f"SELECT {_t('operator_id')} AS operator_id, coverage, contract_type, count(*) AS members "
+    "FROM member_records GROUP BY ALL"
+)

@@ -45,6 +45,9 @@ CASES = {
     "ledger_repeated_lines": (jobs.ledger_repeated_lines, quality.LEDGER_REPEATED_LINES_SQL),
     "ledger_quarter_coverage": (jobs.ledger_quarter_coverage, quality.LEDGER_QUARTER_COVERAGE_SQL),
     "unregistered_operators": (jobs.unregistered_operators, quality.UNREGISTERED_OPERATORS_SQL),
+    "late_ledger_lines": (jobs.late_ledger_lines, quality.LATE_LEDGER_LINES_SQL),
+    "ledger_parent_child_gaps": (jobs.ledger_parent_child_gaps, quality.LEDGER_PARENT_CHILD_GAPS_SQL),
+    "operator_member_mix": (jobs.operator_member_mix, quarterly.OPERATOR_MEMBER_MIX_SQL),
 }
 SCALES = [s for s in ("sf0.001", "odd") if os.path.isdir(data_dir(s))]
 
