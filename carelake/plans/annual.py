@@ -163,7 +163,7 @@ def with_year_status(measures: DataFrame, failures: DataFrame) -> DataFrame:
     return ok.unionByName(failed)
 
 
-# Reference SQL (DuckDB) over the input tables ----------------------------
+# Expected results as DuckDB SQL over the input tables ----------------------------
 
 _R = DEFAULT_RULES
 _T = _R.amount_type

@@ -96,7 +96,7 @@ def member_history_growth(history: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) over the input tables ----------------------------
+# Expected results as DuckDB SQL over the input tables ----------------------------
 
 _R = DEFAULT_RULES
 

@@ -184,7 +184,7 @@ def ledger_parent_child_gaps(movement_rows: DataFrame, rules: Rules = DEFAULT_RU
     )
 
 
-# Reference SQL (DuckDB) over the input tables ----------------------------
+# Expected results as DuckDB SQL over the input tables ----------------------------
 
 _R = DEFAULT_RULES
 _WELL = "regexp_full_match({c}, '-?[0-9]+(,[0-9]+)?')"

@@ -217,7 +217,7 @@ def operator_member_mix(members: DataFrame) -> DataFrame:
     ).agg(F.count(F.lit(1)).alias("members"))
 
 
-# Reference SQL (DuckDB) over the input tables ----------------------------
+# Expected results as DuckDB SQL over the input tables ----------------------------
 
 _R = DEFAULT_RULES
 _T = _R.amount_type

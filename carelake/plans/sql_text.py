@@ -1,6 +1,6 @@
-"""Shared DuckDB fragments for the reference SQL kept beside each job.
+"""Shared DuckDB fragments for the expected-result SQL kept beside each job.
 
-The reference SQL restates what a job returns over the same input tables
+The SQL restates what a job returns over the same input tables
 registered as views under their names; the test suite runs both and compares.
 """
 

@@ -1,4 +1,4 @@
-"""Every job against its reference SQL, run by DuckDB over the same tables."""
+"""Every job against its expected-result SQL, run by DuckDB over the same tables."""
 
 import os
 from collections import Counter
@@ -69,7 +69,7 @@ def tables(request):
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, tables, name):
+def test_matches_expected_sql(spark, tables, name):
     folder, con = tables
     job, sql = CASES[name]
     got = job(spark, folder)

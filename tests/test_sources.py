@@ -6,7 +6,6 @@ import os
 import zipfile
 
 import pytest
-from pyspark.sql import functions as F
 
 from carelake.sources import archives, delimited, fetch, listing, workbook
 from carelake.sources.xlsx_codec import build_workbook, iter_first_sheet_cells
