@@ -7,6 +7,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from carelake.session import checkpointed
 
 
 def with_positions(df: DataFrame, order: Sequence[Column | str], name: str = "position") -> DataFrame:
@@ -18,7 +19,7 @@ def with_positions(df: DataFrame, order: Sequence[Column | str], name: str = "po
     gives the partition's first position. That table is bounded by the
     number of partitions and is broadcast.
     """
-    sorted_rows = df.orderBy(*order).checkpoint(eager=True)
+    sorted_rows = checkpointed(df.orderBy(*order))
     tagged = sorted_rows.withColumn("_part", F.spark_partition_id()).withColumn(
         "_seq", F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33)
     )

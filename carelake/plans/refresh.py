@@ -19,6 +19,7 @@ from carelake.rules import DEFAULT_RULES, Rules
 from carelake.sinks.tables import commit_version, current_version, new_version_folder, read_current, replace_table
 from carelake.sources import delimited, workbook
 from carelake.sources.optional import read_optional
+from carelake.session import checkpointed
 
 HISTORY_CSV = "historico_acumulado.csv"
 WORKBOOK_SCHEMA = (
@@ -117,7 +118,7 @@ def history_refresh(
     version; a missing stored history or workbook contributes no rows. The
     snapshot is computed first, so a failing snapshot writes nothing, and the
     input version is never overwritten."""
-    snapshot_rows = snapshot.checkpoint(eager=True)
+    snapshot_rows = checkpointed(snapshot)
     stored_path = stored_csv if stored_csv is not None else current_history_csv(spark, output)
     stored = read_optional(spark, stored_path, lambda p: delimited.read_stored_history(spark, p), delimited.STORED_HISTORY_SCHEMA)
     book = read_optional(spark, workbook_path, lambda p: workbook.read_history_workbook(spark, p), WORKBOOK_SCHEMA)

@@ -10,7 +10,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Runtime options: CP1252 text needs Java's extended charsets, and the CSV
 # reader must parse whole lines so that dropping malformed lines does not
@@ -45,3 +45,9 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_folder(spark: SparkSession, name: str) -> str:
     """A new, unique folder path for one run of job `name` in the shared folder."""
     return f"{checkpoint_root(spark)}/carelake/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """`df` materialised in the session's checkpoint folder (lineage cut)."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)

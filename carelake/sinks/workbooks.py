@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from carelake.sources.files import open_output
 from carelake.sources.xlsx_codec import build_workbook
+from carelake.session import checkpointed
 
 WORKBOOK_SCHEMA = "group_value string, workbook string, path string, rows long"
 
@@ -64,4 +65,4 @@ def write_workbooks(
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         return pd.concat(list(build(pdf)))
 
-    return keyed.groupBy("_group").applyInPandas(run, WORKBOOK_SCHEMA).checkpoint(eager=True)
+    return checkpointed(keyed.groupBy("_group").applyInPandas(run, WORKBOOK_SCHEMA))

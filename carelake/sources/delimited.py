@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from carelake.functions import clean_key
-from carelake.session import apply_runtime_options
+from carelake.session import apply_runtime_options, checkpointed
 
 CORRUPT = "_corrupt_record"
 
@@ -63,7 +63,7 @@ def _checked(raw: DataFrame, columns: Sequence[str], with_file_name: bool = Fals
     later queries select, and counting the malformed lines needs no re-read.
     """
     named = raw.withColumn("file_name", F.col("_metadata.file_name"))
-    parsed = named.checkpoint(eager=True)
+    parsed = checkpointed(named)
     keep = [*columns, "file_name"] if with_file_name else list(columns)
     good = parsed.where(F.col(CORRUPT).isNull()).select(*keep)
     bad = parsed.where(F.col(CORRUPT).isNotNull()).select(F.col(CORRUPT).alias("line"))

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carelake.sources.files import open_output
+from carelake.session import checkpointed
 
 FETCH_SCHEMA = "file_url string, file_name string, path string, bytes long, status int"
 _BUFFER = 1 << 16
@@ -53,4 +54,4 @@ def fetch_files(manifest: DataFrame, dest: str, timeout: float = 300.0, tasks: i
     files = manifest.select("file_url", "file_name").dropDuplicates(["file_url"])
     n = tasks or manifest.sparkSession.sparkContext.defaultParallelism
     fetched = files.repartition(n, "file_url").mapInPandas(_fetch(dest, timeout), FETCH_SCHEMA)
-    return fetched.checkpoint(eager=True).orderBy(F.col("file_name"))
+    return checkpointed(fetched).orderBy(F.col("file_name"))
