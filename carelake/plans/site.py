@@ -12,10 +12,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelake.plans import refresh
+import logging
+
+from carelake.functions import parse_amount_lenient
+from carelake.plans import annual, documents, refresh
 from carelake.rules import DEFAULT_RULES, Rules
+from carelake.sinks.documents import write_delimited
+from carelake.sinks.tables import commit_version, new_version_folder
 from carelake.sources import archives, delimited, fetch, listing
 
+log = logging.getLogger(__name__)
+
 REGISTRY_FILE = listing.Selection("registry file", r"/cadastro/$", "operadoras_ativas", ".csv")
 
 
@@ -80,3 +87,63 @@ def mirror_pages(pages: DataFrame, site_root: str, mirror_root: str) -> DataFram
             F.col("url")
         ),
     )
+
+
+# Annual indicators from fourth-quarter archives ------------------------------
+
+
+def annual_values_from_archives(
+    spark: SparkSession, archive_paths: list[str], work: str, rules: Rules = DEFAULT_RULES
+) -> tuple[DataFrame, DataFrame]:
+    """(values, failures) of fourth-quarter archives named '4TYYYY.zip'.
+
+    Only the first '.csv' entry of each archive is read, its headers upper-cased
+    and stripped, the closing column VL_SALDO_FINAL or else VALOR per file. An
+    archive that cannot be read drops its whole year: it becomes one failure row
+    (year, error) and contributes no line. values are (year, operator_id,
+    account, value) with the closing read leniently.
+    """
+    manifest = archives.unpack_archives(spark, archive_paths, f"{work}/staged", first_csv_only=True, fail_on_error=False)
+    year = F.regexp_extract("archive", r"4T([0-9]{4})", 1)
+    failures = manifest.where(F.col("error").isNotNull()).select(year.alias("year"), "error")
+    readable = manifest.where(F.col("error").isNull())
+    file_years = readable.select(F.substring_index("staged", "/", -1).alias("file_name"), year.cast("int").alias("year"))
+    paths = archives.staged_paths(manifest)
+    if not paths:
+        empty = spark.createDataFrame([], f"year int, operator_id string, account string, value {rules.amount_type}")
+        return empty, failures
+    lines = delimited.read_annual_ledger(spark, paths, file_years=file_years)
+    values = lines.select("year", "operator_id", "account", parse_amount_lenient("value_text", rules).alias("value"))
+    return values, failures
+
+
+def annual_refresh_from_archives(
+    spark: SparkSession,
+    registry_path: str,
+    archive_paths: list[str],
+    work: str,
+    output: str,
+    rules: Rules = DEFAULT_RULES,
+) -> DataFrame:
+    """Dental and medical yearly indicators from the second registry file
+    (ISO-8859-1) and the fourth-quarter archives, with the dental audit CSVs,
+    the two published documents and a list of the years that failed, in a new
+    version folder under `output`. A registry that cannot be read fails the job;
+    a year whose archive cannot be read drops from its segment only."""
+    registry = delimited.read_registry_latin1(spark, registry_path)
+    dental_ids = annual.dental_operator_set(registry, rules)
+    values, failures = annual_values_from_archives(spark, archive_paths, work, rules)
+    dental_values = values.where(F.col("year").isin(*rules.dental_years))
+    medical_values = values.where(F.col("year").isin(*rules.medical_years))
+    dental_rows = annual.dental_annual(dental_values, dental_ids, rules)
+    medical_rows = annual.medical_annual(medical_values, rules)
+
+    folder = new_version_folder(output)
+    documents.dental_audit_document(spark, annual.dental_audit(dental_values, dental_ids, rules), folder)
+    documents.dental_annual_document(spark, dental_rows, rules.dental_years, folder)
+    documents.medical_annual_document(spark, medical_rows, rules.medical_years, folder)
+    write_delimited(spark, failures, [("ano", "year"), ("erro", "error")], f"{folder}/anos_com_falha.csv")
+    for row in failures.collect():
+        log.warning("year %s skipped: %s", row.year, row.error)
+    commit_version(spark, folder)
+    return annual.annual_indicators(dental_rows, medical_rows, rules)

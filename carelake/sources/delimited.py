@@ -117,7 +117,7 @@ def read_header(spark: SparkSession, path: str, encoding: str) -> list[str]:
 
 
 def read_annual_ledger(
-    spark: SparkSession, paths: Sequence[str], encoding: str = "ISO-8859-1"
+    spark: SparkSession, paths: Sequence[str], encoding: str = "ISO-8859-1", file_years: DataFrame | None = None
 ) -> DataFrame:
     """Fourth-quarter ledger files whose headers vary in case and padding.
 
@@ -134,11 +134,17 @@ def read_annual_ledger(
         names = [h.upper().strip() for h in header]
         value = "VL_SALDO_FINAL" if "VL_SALDO_FINAL" in names else "VALOR"
         schema = T.StructType([T.StructField(f"c{i}", T.StringType(), True) for i in range(len(names))])
-        raw = _reader(spark, schema, encoding, mode="PERMISSIVE").csv(files)
+        raw = _reader(spark, schema, encoding, quote='"', escape='"', mode="PERMISSIVE").csv(files)
+        raw = raw.withColumn("_file", F.col("_metadata.file_name"))
+        if file_years is None:
+            year = F.regexp_extract(F.col("_file"), r"4T([0-9]{4})", 1).try_cast("int")
+        else:
+            raw = raw.join(F.broadcast(file_years.withColumnRenamed("file_name", "_file")), "_file", "left")
+            year = F.col("year").cast("int")
         col = {n: F.col(f"c{i}") for i, n in reversed(list(enumerate(names)))}
         parts.append(
             raw.select(
-                F.regexp_extract(F.col("_metadata.file_name"), r"4T([0-9]{4})", 1).try_cast("int").alias("year"),
+                year.alias("year"),
                 col["LINE_ID"].cast("long").alias("line_id") if "LINE_ID" in col else F.lit(None).cast("long").alias("line_id"),
                 clean_key(col["REG_ANS"]).alias("operator_id"),
                 clean_key(col["CD_CONTA_CONTABIL"]).alias("account"),
