@@ -37,3 +37,23 @@ def test_results_do_not_depend_on_partitioning(spark):
     a = quarterly.dashboard(quarterly.ledger_movements(lines), registry, sizes)
     b = quarterly.dashboard(quarterly.ledger_movements(lines.repartition(13)), registry.repartition(5), sizes.repartition(3))
     assert sorted(a.collect()) == sorted(b.collect())
+
+
+def test_dashboard_adds_up_to_active_audit_lines(spark):
+    """With one registry row per id, the dashboard's totals equal the sums of
+    the ATIVA audit lines of operators in a known segment."""
+    from pyspark.sql import functions as F
+
+    from carelake.functions import classify_segment
+
+    folder = data_dir("sf0.001")
+    operators = read_table(spark, folder, "operators").dropDuplicates(["operator_id"])
+    registry = quarterly.active_registry(operators)
+    sizes = quarterly.operator_size(read_table(spark, folder, "member_records"))
+    moves = quarterly.ledger_movements(read_table(spark, folder, "ledger_lines"))
+    board = quarterly.dashboard(moves, registry, sizes).agg(F.sum("revenue"), F.sum("claims")).first()
+    known = registry.where(classify_segment("modality") != "Outros").select("operator_id")
+    audit = quarterly.audit_lines(moves, registry).where("status = 'ATIVA'").join(known, "operator_id", "left_semi")
+    rev = audit.where(F.col("account").isin("311", "312", "313", "32")).agg(F.sum("movement")).first()[0]
+    claims = audit.where(F.col("account").isin("411", "412")).agg(F.sum("movement")).first()[0]
+    assert (board[0], board[1]) == (rev, claims)
