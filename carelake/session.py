@@ -51,3 +51,11 @@ def checkpointed(df: DataFrame) -> DataFrame:
     """`df` materialised in the session's checkpoint folder (lineage cut)."""
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def staged_parquet(df: DataFrame, name: str) -> DataFrame:
+    """`df` written once as Parquet in a new folder of the shared work area and
+    read back: compressed, columnar, and pruned by later queries."""
+    folder = work_folder(df.sparkSession, name)
+    df.write.mode("errorifexists").parquet(folder)
+    return df.sparkSession.read.parquet(folder)

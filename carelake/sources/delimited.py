@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from carelake.functions import clean_key
-from carelake.session import apply_runtime_options, checkpointed
+from carelake.session import apply_runtime_options, staged_parquet
 
 CORRUPT = "_corrupt_record"
 
@@ -58,12 +58,12 @@ class CheckedRead:
 def _checked(raw: DataFrame, columns: Sequence[str], with_file_name: bool = False) -> CheckedRead:
     """Split a parse into well-formed rows and malformed lines.
 
-    The parse is materialised once (checkpointed to the shared folder):
-    every line is then judged on its whole set of fields, whichever columns
-    later queries select, and counting the malformed lines needs no re-read.
+    The parse is staged once as Parquet in the shared work folder: every line
+    is judged on its whole set of fields, whichever columns later queries
+    select, and counting the malformed lines needs no second parse.
     """
     named = raw.withColumn("file_name", F.col("_metadata.file_name"))
-    parsed = checkpointed(named)
+    parsed = staged_parquet(named, "parsed-csv")
     keep = [*columns, "file_name"] if with_file_name else list(columns)
     good = parsed.where(F.col(CORRUPT).isNull()).select(*keep)
     bad = parsed.where(F.col(CORRUPT).isNotNull()).select(F.col(CORRUPT).alias("line"))
