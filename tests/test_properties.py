@@ -117,3 +117,23 @@ def test_hot_operator_counts_whole(spark):
     sizes = {r.operator_id: r.members for r in quarterly.operator_size(rows.repartition(16)).collect()}
     assert sizes["000001"] == 100_000
     assert sum(sizes.values()) == 300_000
+
+
+def test_distinct_estimate_within_five_percent(spark):
+    """Approximate distinct records stay within 5% of the exact count and
+    never above the row count, for small and large operators with repeats."""
+    from carelake.plans import quality
+
+    sizes = [1, 7, 150, 4_000, 60_000, 250_000]
+    parts = []
+    for i, n in enumerate(sizes):
+        ids = spark.range(0, n).select((F.col("id") + i * 1_000_000).alias("record_id"), F.lit(f"{i:06d}").alias("operator_id"))
+        parts.append(ids.unionByName(ids.limit(n // 10)))
+    members = parts[0]
+    for p in parts[1:]:
+        members = members.unionByName(p)
+    got = {r.operator_id: r for r in quality.members_distinct_approx(members).collect()}
+    for i, n in enumerate(sizes):
+        row = got[f"{i:06d}"]
+        assert row.rows == n + n // 10
+        assert abs(row.distinct_records - n) <= 0.05 * n and row.distinct_records <= row.rows
