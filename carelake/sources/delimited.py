@@ -177,7 +177,8 @@ def read_stored_history(spark: SparkSession, path: str) -> DataFrame:
     """The stored history CSV (';', UTF-8, header) as (row_no, month, segment,
     modality, size_band, members). Headers are matched after stripping, the
     count column loosely; when two columns name the count, the first
-    non-empty one from the left is taken. row_no follows the file's line
+    non-empty one from the left is taken, and any other repeated header keeps
+    its first column. row_no follows the file's line
     order (a single file is split into byte ranges in order)."""
     header = read_header(spark, path, "UTF-8")
     names = [history_header_name(h) for h in header]
@@ -185,8 +186,12 @@ def read_stored_history(spark: SparkSession, path: str) -> DataFrame:
     raw = _reader(spark, schema, "UTF-8", quote='"', escape='"', mode="PERMISSIVE").csv(path)
 
     def first_of(name: str):
+        # The count takes the first non-empty of its columns; any other
+        # repeated header keeps its first column.
         cols = [F.col(f"c{i}") for i, n in enumerate(names) if n == name]
-        return F.coalesce(*cols) if cols else F.lit(None).cast("string")
+        if not cols:
+            return F.lit(None).cast("string")
+        return F.coalesce(*cols) if name == "members" else cols[0]
 
     return raw.select(
         F.monotonically_increasing_id().alias("row_no"),

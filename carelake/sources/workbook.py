@@ -72,8 +72,12 @@ def read_history_workbook(spark: SparkSession, paths: str | Sequence[str]) -> Da
     name = F.when(F.lower(F.replace(stripped, F.lit(" "), F.lit("_"))) == COUNT_HEADER, F.lit("members")).otherwise(
         mapping[stripped]
     )
-    headers = cells.where(F.col("sheet_row") == 1).select("path", "col", name.alias("name")).where(
-        F.col("name").isNotNull()
+    named = cells.where(F.col("sheet_row") == 1).select("path", "col", name.alias("name")).where(F.col("name").isNotNull())
+    # A repeated header keeps its first column, except the count, where each
+    # row takes the first non-empty cell of all its columns.
+    first_cols = named.groupBy("path", "name").agg(F.min("col").alias("col"))
+    headers = named.join(first_cols, ["path", "name", "col"], "left_semi").unionByName(
+        named.where(F.col("name") == "members").join(first_cols, ["path", "name", "col"], "left_anti")
     )
     data = cells.where(F.col("sheet_row") > 1).join(F.broadcast(headers), ["path", "col"], "inner")
 

@@ -170,3 +170,15 @@ def test_fetch_files(spark, scratch):
     missing = spark.createDataFrame([(f"file://{scratch}/nothing.zip", "nothing.zip")], "file_url string, file_name string")
     with pytest.raises(Exception, match="nothing.zip"):
         fetch.fetch_files(missing, f"{scratch}/dl2").collect()
+
+
+def test_repeated_non_count_header_keeps_first_column(spark, scratch):
+    rows = [["DATA_REF", "Porte", "Porte", "Beneficiarios_Ativos"], ["2024-03", None, "Grande", 5.0], ["2024-04", "Médio", "Grande", 6.0]]
+    path = f"{scratch}/dup.xlsx"
+    with open(path, "wb") as f:
+        f.write(build_workbook(rows))
+    got = {r.row_no: r.size_band for r in workbook.read_history_workbook(spark, path).collect()}
+    assert got == {1: None, 2: "Médio"}
+    csv = write(f"{scratch}/hist.csv", "DATA_REF;Porte;Porte; beneficiarios ativos;Beneficiarios_Ativos\n2024-03;;Grande;;7\n")
+    row = delimited.read_stored_history(spark, csv).first()
+    assert (row.size_band, row.members) == (None, 7)
