@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.operators import with_positions
+from carelake.plans import annual, history, quarterly
 from carelake.plans.history import HISTORY_KEYS
 from carelake.rules import DEFAULT_RULES, Rules
 from carelake.sinks.documents import publish_lines, json_record, read_json_records, write_delimited, write_json_array
@@ -160,3 +161,44 @@ def medical_annual_document(spark: SparkSession, annual_rows: DataFrame, years:
         leading_separator=True,
     )
     return numbered.select("position", *[F.col(c).alias(h) for h, c in fields])
+
+
+# Expected results as DuckDB SQL over the input tables -----------------------
+
+DASHBOARD_DOCUMENT_SQL = (
+    f"SELECT period AS DATA, segment AS Visao, modality AS Modalidade, size_band AS Porte, "
+    f"CAST(revenue AS DOUBLE) AS Contraprestacoes_Efetivas, CAST(claims AS DOUBLE) AS Eventos_Indenizaveis "
+    f"FROM ({quarterly.DASHBOARD_SQL})"
+)
+AUDIT_DOCUMENT_SQL = (
+    f"SELECT operator_id AS REG_ANS, period AS DATA, account AS CD_CONTA_CONTABIL, CAST(movement AS DOUBLE) AS SALDO_TRIMESTRE, "
+    f"status AS Status_Auditoria FROM ({quarterly.AUDIT_LINES_SQL})"
+)
+FINANCIAL_WORKBOOKS_SQL = (
+    "SELECT 'financeiro_' || trim(regexp_replace(period, '[^0-9A-Za-z_.-]+', '-', 'g'), '-') || '.xlsx' AS workbook, "
+    "row_number() OVER (PARTITION BY period ORDER BY operator_id) AS sheet_row, period AS DATA, operator_id AS REG_ANS, "
+    "CAST(revenue AS DOUBLE) AS Contraprestacoes_Efetivas, CAST(claims AS DOUBLE) AS Eventos_Indenizaveis "
+    f"FROM ({quarterly.OPERATOR_FINANCIALS_SQL})"
+)
+HISTORY_DOCUMENT_SQL = (
+    "SELECT row_number() OVER (ORDER BY month, segment, modality, size_band) AS line_no, month AS DATA_REF, "
+    f"segment AS Visao, modality AS Modalidade, size_band AS Porte, members AS Beneficiarios_Ativos FROM ({history.MEMBER_HISTORY_SQL})"
+)
+DENTAL_AUDIT_DOCUMENT_SQL = (
+    "SELECT 'auditoria_' || year || '.csv' AS file, operator_id AS REG_ANS, CAST(revenue AS DOUBLE) AS RECEITA, "
+    f"CAST(claims AS DOUBLE) AS DESPESA FROM ({annual.DENTAL_AUDIT_SQL})"
+)
+
+
+def _year_position_sql(years) -> str:
+    return "CASE year " + " ".join(f"WHEN '{y}' THEN {i}" for i, y in enumerate(years, start=1)) + " END"
+
+
+DENTAL_ANNUAL_DOCUMENT_SQL = (
+    f"SELECT row_number() OVER (ORDER BY {_year_position_sql(DEFAULT_RULES.dental_years)}) AS position, year AS ano, "
+    f"revenue AS receita, claims AS despesa FROM ({annual.DENTAL_ANNUAL_SQL})"
+)
+MEDICAL_ANNUAL_DOCUMENT_SQL = (
+    f"SELECT row_number() OVER (ORDER BY {_year_position_sql(DEFAULT_RULES.medical_years)}) AS position, year AS ano, "
+    f"revenue AS receita, claims AS despesaAssistencial, loss_ratio AS sinistralidade FROM ({annual.MEDICAL_ANNUAL_SQL})"
+)

@@ -8,7 +8,7 @@ import duckdb
 import pytest
 
 from carelake import jobs
-from carelake.plans import annual, history, quality, quarterly
+from carelake.plans import annual, documents, history, quality, quarterly
 from carelake.sources.tables import TABLES
 from tests.conftest import data_dir
 
@@ -48,6 +48,15 @@ CASES = {
     "late_ledger_lines": (jobs.late_ledger_lines, quality.LATE_LEDGER_LINES_SQL),
     "ledger_parent_child_gaps": (jobs.ledger_parent_child_gaps, quality.LEDGER_PARENT_CHILD_GAPS_SQL),
     "operator_member_mix": (jobs.operator_member_mix, quarterly.OPERATOR_MEMBER_MIX_SQL),
+    "dashboard_document": (jobs.dashboard_document, documents.DASHBOARD_DOCUMENT_SQL),
+    "audit_document": (jobs.audit_document, documents.AUDIT_DOCUMENT_SQL),
+    "financial_workbooks": (jobs.financial_workbooks, documents.FINANCIAL_WORKBOOKS_SQL),
+    "history_document": (jobs.history_document, documents.HISTORY_DOCUMENT_SQL),
+    "dental_audit_document": (jobs.dental_audit_document, documents.DENTAL_AUDIT_DOCUMENT_SQL),
+    "dental_annual_document": (jobs.dental_annual_document, documents.DENTAL_ANNUAL_DOCUMENT_SQL),
+    "medical_annual_document": (jobs.medical_annual_document, documents.MEDICAL_ANNUAL_DOCUMENT_SQL),
+    "quarterly_refresh": (jobs.quarterly_refresh, quarterly.DASHBOARD_SQL),
+    "annual_refresh": (jobs.annual_refresh, annual.ANNUAL_INDICATORS_SQL),
 }
 SCALES = [s for s in ("sf0.001", "odd") if os.path.isdir(data_dir(s))]
 
