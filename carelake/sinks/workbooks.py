@@ -11,7 +11,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carelake.sources.files import open_output
+from carelake.sources.files import published_output
 from carelake.sources.xlsx_codec import build_workbook
 from carelake.session import checkpointed
 
@@ -58,7 +58,7 @@ def write_workbooks(
         name = f"{prefix}_{safe_file_part(str(value))}.xlsx"
         data = build_workbook([headers, *values.values.tolist()])
         target = f"{out_dir}/{name}"
-        with open_output(target) as out:
+        with published_output(target) as out:
             out.write(data)
         yield pd.DataFrame([(value, name, target, len(pdf))], columns=["group_value", "workbook", "path", "rows"])
 

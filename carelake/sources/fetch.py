@@ -1,12 +1,14 @@
 """Download manifest files on the executors.
 
 Each task fetches its share of the manifest over HTTP(S) (or file://) and
-streams the body to the shared staging folder in bounded buffers. Any bad
-status or transfer error fails the load, naming the file.
+streams the body to the shared staging folder in bounded buffers, one
+sub-folder per URL so that equal file names never collide. Any bad status or
+transfer error fails the load, naming the file.
 """
 
 from __future__ import annotations
 
+import hashlib
 import urllib.request
 from collections.abc import Iterator
 
@@ -14,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carelake.sources.files import open_output
+from carelake.sources.files import published_output
 from carelake.session import checkpointed
 
 FETCH_SCHEMA = "file_url string, file_name string, path string, bytes long, status int"
@@ -26,14 +28,14 @@ def _fetch(dest: str, timeout: float):
         for batch in batches:
             out = []
             for url, name in zip(batch["file_url"], batch["file_name"]):
-                target = f"{dest}/{name}"
+                target = f"{dest}/{hashlib.sha1(url.encode()).hexdigest()[:16]}/{name}"
                 try:
                     with urllib.request.urlopen(url, timeout=timeout) as response:
                         status = getattr(response, "status", None) or 200
                         if status >= 400:
                             raise OSError(f"status {status}")
                         size = 0
-                        with open_output(target) as sink:
+                        with published_output(target) as sink:
                             while chunk := response.read(_BUFFER):
                                 sink.write(chunk)
                                 size += len(chunk)

@@ -3,6 +3,8 @@ through Arrow's file systems."""
 
 from __future__ import annotations
 
+import contextlib
+import uuid
 from urllib.parse import unquote, urlparse
 
 import pyarrow.fs as pafs
@@ -28,3 +30,26 @@ def open_output(uri: str):
     if parent:
         fs.create_dir(parent, recursive=True)
     return fs.open_output_stream(path)
+
+
+@contextlib.contextmanager
+def published_output(uri: str):
+    """An output stream whose file appears under `uri` only once it is
+    complete: the bytes go to a temporary name that is moved into place on
+    success and removed on failure. A retried task therefore never leaves a
+    half-written file under the final name."""
+    fs, path = _resolve(uri)
+    parent = path.rsplit("/", 1)[0]
+    if parent:
+        fs.create_dir(parent, recursive=True)
+    temporary = f"{path}.writing-{uuid.uuid4().hex}"
+    stream = fs.open_output_stream(temporary)
+    try:
+        yield stream
+        stream.close()
+        fs.move(temporary, path)
+    except BaseException:
+        if not stream.closed:
+            stream.close()
+        fs.delete_file(temporary)
+        raise
