@@ -10,11 +10,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from carelake.functions import clean_key
+from carelake.sources.files import open_input
 from carelake.session import apply_runtime_options, staged_parquet
 
 CORRUPT = "_corrupt_record"
@@ -62,7 +64,7 @@ def _checked(raw: DataFrame, columns: Sequence[str], with_file_name: bool = Fals
     is judged on its whole set of fields, whichever columns later queries
     select, and counting the malformed lines needs no second parse.
     """
-    named = raw.withColumn("file_name", F.col("_metadata.file_name"))
+    named = raw if "file_name" in raw.columns else raw.withColumn("file_name", F.col("_metadata.file_name"))
     parsed = staged_parquet(named, "parsed-csv")
     keep = [*columns, "file_name"] if with_file_name else list(columns)
     good = parsed.where(F.col(CORRUPT).isNull()).select(*keep)
@@ -93,27 +95,89 @@ def read_registry_latin1(spark: SparkSession, paths: str | Sequence[str]) -> Dat
 
 def read_member_csv(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """Member files (CP1252, one per state): short lines are padded with nulls,
-    extra trailing fields ignored; record_id is a long, the rest text."""
-    schema = text_schema(MEMBER_COLUMNS, longs=("record_id",))
-    return _reader(spark, schema, "windows-1252", mode="PERMISSIVE", enforceSchema="false").csv(paths)
+    extra trailing fields ignored; record_id is a long, the rest text. Files
+    are matched by header name, so a file with reordered columns still reads
+    right."""
+    rows = _read_by_header(spark, paths, MEMBER_COLUMNS, ("record_id",), "windows-1252", False, mode="PERMISSIVE")
+    return rows.drop("file_name")
 
 
 def read_ledger_csv(spark: SparkSession, paths: str | Sequence[str], with_file_name: bool = False) -> CheckedRead:
     """Quarterly ledger files (CP1252): quoted text with doubled quotes;
     malformed lines (unclosed quote, wrong field count) are dropped. With
     `with_file_name` the rows carry the name of the file they came from."""
-    schema = text_schema(LEDGER_COLUMNS, longs=("line_id",), corrupt=True)
-    raw = _reader(
-        spark, schema, "windows-1252", quote='"', escape='"', mode="PERMISSIVE",
-        columnNameOfCorruptRecord=CORRUPT, enforceSchema="false",
-    ).csv(paths)
+    raw = _read_by_header(
+        spark, paths, LEDGER_COLUMNS, ("line_id",), "windows-1252", True,
+        quote='"', escape='"', mode="PERMISSIVE", columnNameOfCorruptRecord=CORRUPT,
+    )
     return _checked(raw, LEDGER_COLUMNS, with_file_name)
 
 
 def read_header(spark: SparkSession, path: str, encoding: str) -> list[str]:
     """Column names on the first line of one file (reads one line)."""
-    apply_runtime_options(spark)
-    return spark.read.option("sep", ";").option("header", "true").option("encoding", encoding).csv(path).columns
+    return headers_of(spark, [path], encoding)[path]
+
+
+def _first_lines(encoding: str):
+    def run(batches):
+        for batch in batches:
+            out = []
+            for path in batch["path"]:
+                with open_input(path) as f:
+                    head = f.read(1 << 16).split(b"\n", 1)[0].rstrip(b"\r")
+                out.append((path, head.decode(encoding.replace("windows-", "cp"), errors="replace")))
+            yield pd.DataFrame(out, columns=["path", "header"])
+
+    return run
+
+
+def headers_of(spark: SparkSession, paths: Sequence[str], encoding: str, sep: str = ";") -> dict[str, list[str]]:
+    """Header fields of every file, read by the executors in one job (only
+    each file's first line is read); one small row per file comes back."""
+    files = spark.createDataFrame([(p,) for p in paths], "path string")
+    spread = files.repartition(max(1, min(len(paths), spark.sparkContext.defaultParallelism)))
+    lines = spread.mapInPandas(_first_lines(encoding), "path string, header string").collect()
+    return {r.path: [h.strip('"') for h in r.header.split(sep)] for r in lines}
+
+
+def by_header(spark: SparkSession, paths: str | Sequence[str], encoding: str) -> dict[tuple[str, ...], list[str]]:
+    """Files grouped by their header line, so that each group is read by
+    column name rather than by position."""
+    listed = [paths] if isinstance(paths, str) else list(paths)
+    groups: dict[tuple[str, ...], list[str]] = {}
+    for path, header in headers_of(spark, listed, encoding).items():
+        groups.setdefault(tuple(header), []).append(path)
+    return groups
+
+
+def _union(parts: list[DataFrame]) -> DataFrame:
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def _read_by_header(
+    spark: SparkSession,
+    paths: str | Sequence[str],
+    columns: Sequence[str],
+    longs: Sequence[str],
+    encoding: str,
+    corrupt: bool,
+    **options,
+) -> DataFrame:
+    """Read files whose headers may order the columns differently: each group
+    of files with one header is read with that order, then the groups are
+    stacked by name. Columns a file lacks are null; unknown ones are dropped."""
+    parts = []
+    for header, files in by_header(spark, paths, encoding).items():
+        schema = text_schema([h if h in columns else f"_extra{i}" for i, h in enumerate(header)], longs, corrupt)
+        raw = _reader(spark, schema, encoding, **options).csv(files)
+        keep = [F.col(c) if c in header else F.lit(None).cast("long" if c in longs else "string").alias(c) for c in columns]
+        if corrupt:
+            keep.append(F.col(CORRUPT))
+        parts.append(raw.select(*keep, F.col("_metadata.file_name").alias("file_name")))
+    return _union(parts)
 
 
 def read_annual_ledger(
@@ -126,11 +190,8 @@ def read_annual_ledger(
     header so that each group is read by name, never by position. year comes
     from the file name ('...4T2024...').
     """
-    groups: dict[tuple[str, ...], list[str]] = {}
-    for path in paths:
-        groups.setdefault(tuple(read_header(spark, path, encoding)), []).append(path)
     parts = []
-    for header, files in groups.items():
+    for header, files in by_header(spark, paths, encoding).items():
         names = [h.upper().strip() for h in header]
         value = "VL_SALDO_FINAL" if "VL_SALDO_FINAL" in names else "VALOR"
         schema = T.StructType([T.StructField(f"c{i}", T.StringType(), True) for i in range(len(names))])
@@ -151,10 +212,7 @@ def read_annual_ledger(
                 col[value].alias("value_text"),
             )
         )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return _union(parts)
 
 
 # Stored member history ------------------------------------------------------

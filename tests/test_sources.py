@@ -182,3 +182,12 @@ def test_repeated_non_count_header_keeps_first_column(spark, scratch):
     csv = write(f"{scratch}/hist.csv", "DATA_REF;Porte;Porte; beneficiarios ativos;Beneficiarios_Ativos\n2024-03;;Grande;;7\n")
     row = delimited.read_stored_history(spark, csv).first()
     assert (row.size_band, row.members) == (None, 7)
+
+
+def test_member_files_with_reordered_headers(spark, scratch):
+    cols = list(delimited.MEMBER_COLUMNS)
+    a = write(f"{scratch}/sib_ativo_AC.csv", ";".join(cols) + "\n1;sib_ativo_AC.csv;202603;000641;AC\n", "cp1252")
+    swapped = [cols[3], cols[0]] + cols[1:3] + cols[4:]
+    b = write(f"{scratch}/sib_ativo_AL.csv", ";".join(swapped) + "\n000777;2;sib_ativo_AL.csv;202603;AL\n", "cp1252")
+    rows = {r.record_id: r for r in delimited.read_member_csv(spark, [a, b]).collect()}
+    assert rows[1].operator_id == "000641" and rows[2].operator_id == "000777" and rows[2].state == "AL"
