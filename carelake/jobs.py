@@ -199,6 +199,10 @@ def ledger_parent_child_gaps(spark: SparkSession, tables: str, rules: Rules = DE
     return quality.ledger_parent_child_gaps(moved, rules)
 
 
+def ledger_late_line_effect(spark: SparkSession, tables: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    return quality.ledger_late_line_effect(ledger_store.ledger_rows(read_table(spark, tables, "ledger_lines"), rules), rules)
+
+
 def operator_member_mix(spark: SparkSession, tables: str) -> DataFrame:
     return quarterly.operator_member_mix(read_table(spark, tables, "member_records"))
 

@@ -184,6 +184,43 @@ def ledger_parent_child_gaps(movement_rows: DataFrame, rules: Rules = DEFAULT_RU
     )
 
 
+def ledger_late_line_effect(stored_rows: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Per period and operator whose dashboard accounts were filed in more than
+    one file: revenue and claims as filed (late resubmissions add to the
+    original quarter), against the same figures when, for each account, only
+    the latest file carrying it counts (resubmissions replace), and the change.
+
+    `stored_rows` are ledger lines in the stored shape (source_file, period,
+    trimmed keys, movement). Every step is an aggregation, combined per task
+    before its shuffle.
+    """
+    acct = F.col("account")
+    lines = stored_rows.where(acct.isin(*rules.quarterly_accounts)).withColumn("_quarter", file_quarter_start())
+    per_file = lines.groupBy("period", "operator_id", "account", "source_file", "_quarter").agg(
+        F.sum("movement").alias("movement")
+    )
+    per_account = per_file.groupBy("period", "operator_id", "account").agg(
+        F.sum("movement").alias("filed"),
+        F.max_by("movement", F.struct("_quarter", "source_file")).alias("latest"),
+        F.count(F.lit(1)).alias("files"),
+    )
+    zero = F.lit(0).cast(rules.amount_type)
+    rev, claim = acct.isin(*rules.revenue_accounts), acct.isin(*rules.claims_accounts)
+    t = rules.amount_type
+    sums = per_account.groupBy("period", "operator_id").agg(
+        F.sum(F.when(rev, F.col("filed")).otherwise(zero)).cast(t).alias("revenue_filed"),
+        F.sum(F.when(claim, F.col("filed")).otherwise(zero)).cast(t).alias("claims_filed"),
+        F.sum(F.when(rev, F.col("latest")).otherwise(zero)).cast(t).alias("revenue_latest"),
+        F.sum(F.when(claim, F.col("latest")).otherwise(zero)).cast(t).alias("claims_latest"),
+        F.max("files").alias("_files"),
+    )
+    return sums.where(F.col("_files") > 1).select(
+        "period", "operator_id", "revenue_filed", "claims_filed", "revenue_latest", "claims_latest",
+        (F.col("revenue_latest") - F.col("revenue_filed")).cast(t).alias("revenue_change"),
+        (F.col("claims_latest") - F.col("claims_filed")).cast(t).alias("claims_change"),
+    )
+
+
 # Expected results as DuckDB SQL over the input tables ----------------------------
 
 _R = DEFAULT_RULES
@@ -260,3 +297,17 @@ LEDGER_PARENT_CHILD_GAPS_SQL = (
     f"CAST(c.children_movement AS {_T}) AS children_movement, CAST(a.movement - c.children_movement AS {_T}) AS gap "
     "FROM a JOIN c USING (source_file, period, operator_id, account)"
 )
+
+LEDGER_LATE_LINE_EFFECT_SQL = (
+    f"WITH m AS (SELECT source_file, period, {_t('operator_id')} AS operator_id, {_t('account')} AS account, "
+    f"{_QUARTER_START} AS q, CAST({_STRICT.format(c='closing')} - {_STRICT.format(c='opening')} AS {_T}) AS movement "
+    "FROM ledger_lines), f AS (SELECT period, operator_id, account, source_file, q, sum(movement) AS movement FROM m "
+    f"WHERE account IN ({_q(_R.quarterly_accounts)}) GROUP BY ALL), a AS (SELECT period, operator_id, account, "
+    "sum(movement) AS filed, arg_max(movement, (q, source_file)) AS latest, count(*) AS files FROM f GROUP BY ALL), "
+    f"s AS (SELECT period, operator_id, CAST(sum(CASE WHEN account IN ({_q(_R.revenue_accounts)}) THEN filed ELSE 0 END) AS {_T}) AS rf, "
+    f"CAST(sum(CASE WHEN account IN ({_q(_R.claims_accounts)}) THEN filed ELSE 0 END) AS {_T}) AS cf, "
+    f"CAST(sum(CASE WHEN account IN ({_q(_R.revenue_accounts)}) THEN latest ELSE 0 END) AS {_T}) AS rl, "
+    f"CAST(sum(CASE WHEN account IN ({_q(_R.claims_accounts)}) THEN latest ELSE 0 END) AS {_T}) AS cl, max(files) AS files "
+    "FROM a GROUP BY ALL) SELECT period, operator_id, rf AS revenue_filed, cf AS claims_filed, rl AS revenue_latest, "
+    f"cl AS claims_latest, CAST(rl - rf AS {_T}) AS revenue_change, CAST(cl - cf AS {_T}) AS claims_change FROM s WHERE files > 1"
+)

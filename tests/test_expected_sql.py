@@ -48,6 +48,7 @@ CASES = {
     "late_ledger_lines": (jobs.late_ledger_lines, quality.LATE_LEDGER_LINES_SQL),
     "ledger_parent_child_gaps": (jobs.ledger_parent_child_gaps, quality.LEDGER_PARENT_CHILD_GAPS_SQL),
     "operator_member_mix": (jobs.operator_member_mix, quarterly.OPERATOR_MEMBER_MIX_SQL),
+    "ledger_late_line_effect": (jobs.ledger_late_line_effect, quality.LEDGER_LATE_LINE_EFFECT_SQL),
     "dashboard_document": (jobs.dashboard_document, documents.DASHBOARD_DOCUMENT_SQL),
     "audit_document": (jobs.audit_document, documents.AUDIT_DOCUMENT_SQL),
     "financial_workbooks": (jobs.financial_workbooks, documents.FINANCIAL_WORKBOOKS_SQL),

@@ -101,3 +101,14 @@ def test_loss_ratios(inputs):
     per_op = {r.operator_id: (r.loss_ratio, r.size_band) for r in quarterly.operator_loss_ratio(quarterly.operator_financials(moves), sizes).collect()}
     assert per_op["100002"] == (37.5, "Médio")
     assert per_op["999999"] == (0.0, None)
+
+
+def test_late_line_effect(spark):
+    from carelake.plans import ledger_store, quality
+
+    original = fixtures.ledger_lines(spark, [("01/10/2024", "1", "311", "0", "10,00"), ("01/10/2024", "1", "411", "0", "4,00")], "2024/4T2024.zip")
+    late = fixtures.ledger_lines(spark, [("01/10/2024", "1", "311", "0", "12,00")], "2025/1T2025.zip").withColumn("line_id", F.lit(9).cast("long"))
+    rows = quality.ledger_late_line_effect(ledger_store.ledger_rows(original.unionByName(late))).collect()
+    assert [(r.period, r.revenue_filed, r.revenue_latest, r.revenue_change, r.claims_filed, r.claims_change) for r in rows] == [
+        ("01/10/2024", D("22.00"), D("12.00"), D("-10.00"), D("4.00"), D("0.00"))
+    ]
