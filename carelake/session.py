@@ -7,8 +7,11 @@ without that setting gets a fresh temporary folder of its own.
 
 from __future__ import annotations
 
+import io
+import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -59,3 +62,33 @@ def staged_parquet(df: DataFrame, name: str) -> DataFrame:
     folder = work_folder(df.sparkSession, name)
     df.write.mode("errorifexists").parquet(folder)
     return df.sparkSession.read.parquet(folder)
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by the Python workers of the session.
+
+    Executor-side steps (archive unpacking, downloads, workbooks, header
+    reads) run Python that imports this package. The package is zipped once
+    per application into the shared folder and added with `addPyFile`, so
+    the workers can import it whatever they have installed.
+    """
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    package = os.path.dirname(os.path.abspath(__file__))
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(package):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package)))
+    from carelake.sinks.hadoop_fs import FileSystem
+
+    target = f"{work_folder(spark, 'python')}/carelake.zip"
+    FileSystem(spark, target).write_bytes(target, buffer.getvalue())
+    sc.addPyFile(target)
+    _SHIPPED.add(sc.applicationId)

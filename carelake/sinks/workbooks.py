@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from carelake.sources.files import published_output
 from carelake.sources.xlsx_codec import build_workbook
-from carelake.session import checkpointed
+from carelake.session import checkpointed, ship_package
 
 WORKBOOK_SCHEMA = "group_value string, workbook string, path string, rows long"
 
@@ -39,6 +39,7 @@ def write_workbooks(
     checked with one small aggregate before any group is gathered.
     Returns the written workbooks as a materialised manifest.
     """
+    ship_package(df.sparkSession)
     oversized = df.groupBy(group).count().where(F.col("count") > max_rows - 1).limit(1).collect()
     if oversized:
         raise ValueError(

@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from carelake.functions import clean_key
 from carelake.sources.files import open_input
-from carelake.session import apply_runtime_options, staged_parquet
+from carelake.session import apply_runtime_options, ship_package, staged_parquet
 
 CORRUPT = "_corrupt_record"
 
@@ -134,6 +134,7 @@ def _first_lines(encoding: str):
 def headers_of(spark: SparkSession, paths: Sequence[str], encoding: str, sep: str = ";") -> dict[str, list[str]]:
     """Header fields of every file, read by the executors in one job (only
     each file's first line is read); one small row per file comes back."""
+    ship_package(spark)
     files = spark.createDataFrame([(p,) for p in paths], "path string")
     spread = files.repartition(max(1, min(len(paths), spark.sparkContext.defaultParallelism)))
     lines = spread.mapInPandas(_first_lines(encoding), "path string, header string").collect()

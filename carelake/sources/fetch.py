@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carelake.sources.files import published_output
-from carelake.session import checkpointed
+from carelake.session import checkpointed, ship_package
 
 FETCH_SCHEMA = "file_url string, file_name string, path string, bytes long, status int"
 _BUFFER = 1 << 16
@@ -53,6 +53,7 @@ def fetch_files(manifest: DataFrame, dest: str, timeout: float = 300.0, tasks: i
     The result is materialised (checkpointed) so that each file is fetched
     once; its rows are (file_url, file_name, path, bytes, status).
     """
+    ship_package(manifest.sparkSession)
     files = manifest.select("file_url", "file_name").dropDuplicates(["file_url"])
     n = tasks or manifest.sparkSession.sparkContext.defaultParallelism
     fetched = files.repartition(n, "file_url").mapInPandas(_fetch(dest, timeout), FETCH_SCHEMA)

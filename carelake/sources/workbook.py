@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from carelake.functions import strip_text
 from carelake.sources.files import open_input
 from carelake.sources.xlsx_codec import iter_first_sheet_cells
+from carelake.session import ship_package
 
 CELL_SCHEMA = "path string, sheet_row long, col int, kind string, text string, number double"
 _BATCH = 50_000
@@ -45,6 +46,7 @@ def _cells(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def read_workbook_cells(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """Every non-empty cell of the first sheet of each workbook."""
+    ship_package(spark)
     files = spark.read.format("binaryFile").load(paths).select("path")
     spread = files.repartition(max(1, spark.sparkContext.defaultParallelism), "path")
     return spread.mapInPandas(_cells, CELL_SCHEMA)
