@@ -94,3 +94,30 @@ def year_files(links: DataFrame, year_col: DataFrame, suffix: str = ".zip") -> D
     pages = links.withColumn("_year", F.regexp_extract("url", r"/balancetes/([0-9]{4})/$", 1).cast("int"))
     chosen = pages.join(F.broadcast(year_col.withColumnRenamed("latest_year", "_year")), "_year", "left_semi")
     return select_files(chosen.drop("_year"), Selection("year files", r"/balancetes/[0-9]{4}/$", "", suffix))
+
+
+# Expected results as DuckDB SQL over the listing pages --------------------
+
+_TAGS = (
+    "list_filter(regexp_extract_all(html, '(?i)<a(\\s[^>]*)?>', 0), "
+    "lambda x: regexp_matches(x, '(?is)\\shref\\s*=\\s*\"([^\"]*)\"') OR regexp_matches(x, '(?is)\\shref\\s*=\\s*''([^'']*)'''))"
+)
+_VALUE = (
+    "CASE WHEN regexp_matches(x, '(?is)\\shref\\s*=\\s*\"([^\"]*)\"') "
+    "THEN regexp_extract(x, '(?is)\\shref\\s*=\\s*\"([^\"]*)\"', 1) "
+    "ELSE regexp_extract(x, '(?is)\\shref\\s*=\\s*''([^'']*)''', 1) END"
+)
+EXTRACT_LINKS_SQL = (
+    f"WITH h AS (SELECT page_id, url, list_transform({_TAGS}, lambda x: {_VALUE}) AS hrefs FROM listing_pages) "
+    "SELECT page_id, url, CAST(generate_subscripts(hrefs, 1) AS INTEGER) AS ordinal, unnest(hrefs) AS href FROM h"
+)
+FILE_MANIFEST_SQL = (
+    f"WITH l AS ({EXTRACT_LINKS_SQL}) SELECT url AS page_url, url || href AS file_url, "
+    "regexp_extract(url || href, '[^/]*$') AS file_name FROM l WHERE "
+    "(regexp_matches(url, '/beneficiarios/$') AND starts_with(href, 'sib_ativo_') AND ends_with(href, '.zip')) "
+    "OR (regexp_matches(url, '/balancetes/[0-9]{4}/$') AND ends_with(href, '.zip'))"
+)
+LATEST_YEAR_SQL = (
+    f"WITH l AS ({EXTRACT_LINKS_SQL}) SELECT CAST(max(CAST(substr(href, 1, 4) AS INTEGER)) AS INTEGER) AS latest_year "
+    "FROM l WHERE regexp_matches(url, '/balancetes/$') AND regexp_full_match(href, '[0-9]{4}/?')"
+)

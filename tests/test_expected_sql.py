@@ -9,6 +9,7 @@ import pytest
 
 from carelake import jobs
 from carelake.plans import annual, documents, history, quality, quarterly
+from carelake.sources import listing
 from carelake.sources.tables import TABLES
 from tests.conftest import data_dir
 
@@ -57,6 +58,9 @@ CASES = {
     "dental_annual_document": (jobs.dental_annual_document, documents.DENTAL_ANNUAL_DOCUMENT_SQL),
     "medical_annual_document": (jobs.medical_annual_document, documents.MEDICAL_ANNUAL_DOCUMENT_SQL),
     "quarterly_refresh": (jobs.quarterly_refresh, quarterly.DASHBOARD_SQL),
+    "extract_links": (jobs.extract_links, listing.EXTRACT_LINKS_SQL),
+    "file_manifest": (jobs.file_manifest, listing.FILE_MANIFEST_SQL),
+    "latest_year": (jobs.latest_year, listing.LATEST_YEAR_SQL),
     "annual_refresh": (jobs.annual_refresh, annual.ANNUAL_INDICATORS_SQL),
 }
 SCALES = [s for s in ("sf0.001", "odd") if os.path.isdir(data_dir(s))]
