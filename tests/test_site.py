@@ -41,3 +41,12 @@ def test_annual_from_archives_skips_unreadable_year(spark, scratch):
     }
     failed = open(glob.glob(f"{scratch}/out/v=*/anos_com_falha.csv")[0], encoding="utf-8").read()
     assert failed.startswith("ano;erro\n2025;")
+
+
+def test_unreadable_registry_fails_instead_of_zeros(spark, scratch):
+    import pytest
+
+    a2024 = archive(f"{scratch}/4T2024.zip", "LINE_ID;REG_ANS;CD_CONTA_CONTABIL;VL_SALDO_FINAL", ["1;100002;31112;800,00"])
+    with pytest.raises(Exception, match="(?i)path.*not.*exist|PATH_NOT_FOUND"):
+        site.annual_refresh_from_archives(spark, f"{scratch}/missing.csv", [a2024], f"{scratch}/work", f"{scratch}/out").collect()
+    assert not glob.glob(f"{scratch}/out/v=*/_SUCCESS")
