@@ -22,13 +22,23 @@ def estimated_bytes(df: DataFrame) -> int:
     return int(str(stats.sizeInBytes()))
 
 
+def within_bound(dim: DataFrame, max_bytes: int) -> bool:
+    """True when the estimated in-memory size of `dim` is within `max_bytes`."""
+    return estimated_bytes(dim) * _DECOMPRESSION_FACTOR <= max_bytes
+
+
 def broadcast_if_bounded(dim: DataFrame, max_bytes: int) -> DataFrame:
     """`dim` marked for broadcast when its estimated size is within `max_bytes`."""
-    if estimated_bytes(dim) * _DECOMPRESSION_FACTOR <= max_bytes:
+    if within_bound(dim, max_bytes):
         return F.broadcast(dim)
     return dim
 
 
+def is_broadcast(df: DataFrame) -> bool:
+    """True when `df` carries a broadcast hint."""
+    return "broadcast" in df._jdf.queryExecution().logical().toString().lower()
+
+
 def flag_presence(facts: DataFrame, dim_keys: DataFrame, key: str, flag: str, max_bytes: int) -> DataFrame:
     """Left join that keeps every fact once per matching dimension row and adds a
     boolean `flag` telling whether a match exists."""

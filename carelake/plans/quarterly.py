@@ -21,7 +21,7 @@ from carelake.functions import (
     period_movement,
     size_band,
 )
-from carelake.operators import broadcast_if_bounded, flag_presence
+from carelake.operators import broadcast_if_bounded, flag_presence, is_broadcast
 from carelake.plans.sql_text import quoted as _q
 from carelake.plans.sql_text import strict_amount as _strict
 from carelake.plans.sql_text import trimmed as _t
@@ -132,9 +132,15 @@ def dashboard(movement_rows: DataFrame, registry: DataFrame, sizes: DataFrame, r
         classify_segment("modality", rules) != rules.other_segment
     )
     bands = sizes.where(F.col("operator_id").isNotNull()).select("operator_id", "size_band")
-    joined = per_operator.join(broadcast_if_bounded(modality, rules.broadcast_max_bytes), "operator_id", "inner").join(
-        broadcast_if_bounded(bands, rules.broadcast_max_bytes), "operator_id", "left"
-    )
+    registered = broadcast_if_bounded(modality, rules.broadcast_max_bytes)
+    if is_broadcast(registered):
+        # Sizes of registered operators only: at most one (id, band) row per
+        # registry row, so the registry's size check bounds them too.
+        ids = F.broadcast(modality.select("operator_id").distinct())
+        bands = F.broadcast(bands.join(ids, "operator_id", "left_semi"))
+    else:
+        bands = broadcast_if_bounded(bands, rules.broadcast_max_bytes)
+    joined = per_operator.join(registered, "operator_id", "inner").join(bands, "operator_id", "left")
     grouped = joined.groupBy(
         "period",
         classify_segment("modality", rules).alias("segment"),
