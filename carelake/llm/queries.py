@@ -6,11 +6,12 @@ Each takes a session and the folder of the tables and returns a DataFrame.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelake.llm import bpe, token_files
+from carelake.llm import bpe, learning, quality, simhash, token_files, toxicity
 from carelake.session import work_folder
 from carelake.sources.tables import read_table
 
@@ -39,3 +40,31 @@ def stored_tokens(spark: SparkSession, tables: str) -> DataFrame:
     path = f"{work_folder(spark, 'tokens')}/ids"
     token_files.write_tokens(read_table(spark, tables, "documents"), path, word_tokenizer(), end_id=1)
     return token_files.read_tokens(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def _judged(spark: SparkSession, tables: str, label: str, score: Callable[[DataFrame, DataFrame], DataFrame], threshold: float) -> DataFrame:
+    labels = learning.training_labels(read_table(spark, tables, "labels"), label)
+    scored = score(read_table(spark, tables, "documents"), labels)
+    return scored.select(
+        "doc_id",
+        learning.held_out(F.col("doc_id")).alias("held_out"),
+        "score",
+        (F.col("score") >= threshold).cast("int").alias("predicted"),
+    )
+
+
+def document_quality(spark: SparkSession, tables: str) -> DataFrame:
+    """How likely each document is of good quality; good from 0.7 on."""
+    return _judged(spark, tables, "quality", quality.score, 0.7)
+
+
+def document_toxicity(spark: SparkSession, tables: str) -> DataFrame:
+    """How likely each document is toxic; toxic from 0.3 on."""
+    return _judged(spark, tables, "toxic", toxicity.score, 0.3)
+
+
+def near_duplicate_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document's SimHash fingerprint over three-word shingles, and the
+    group of documents linked by fingerprints at most two bits apart."""
+    found = simhash.near_duplicates(read_table(spark, tables, "documents"), shingle_words=3, distance=2)
+    return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
