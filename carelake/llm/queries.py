@@ -11,7 +11,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelake.llm import bpe, learning, quality, simhash, token_files, toxicity
+from carelake.llm import bpe, decontamination, language_model, learning, quality, simhash, token_files, toxicity
 from carelake.session import work_folder
 from carelake.sources.tables import read_table
 
@@ -68,3 +68,14 @@ def near_duplicate_documents(spark: SparkSession, tables: str) -> DataFrame:
     group of documents linked by fingerprints at most two bits apart."""
     found = simhash.near_duplicates(read_table(spark, tables, "documents"), shingle_words=3, distance=2)
     return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def documents_with_benchmark_items(spark: SparkSession, tables: str) -> DataFrame:
+    """Documents that hold benchmark items, with the items' ids."""
+    found = decontamination.find_items(read_table(spark, tables, "documents"), read_table(spark, tables, "benchmark"))
+    return found.groupBy("doc_id").agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"), F.max("similarity").alias("similarity"))
+
+
+def document_likelihood(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document's words and mean score under the corpus's trigram counts."""
+    return language_model.score(read_table(spark, tables, "documents"), order=3)
