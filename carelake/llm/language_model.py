@@ -28,7 +28,7 @@ from carelake.llm.rolling import PartHashes, mixed
 from carelake.session import ship_package
 
 BACKOFF = 0.4
-BLOCK_BYTES = 24 << 20
+BLOCK_BYTES = 8 << 20
 
 SPACES = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 LOWER = np.where((np.arange(256) >= 65) & (np.arange(256) <= 90), np.arange(256) + 32, np.arange(256)).astype(np.uint8)

@@ -11,7 +11,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelake.llm import bpe, decontamination, language_model, learning, quality, simhash, token_files, toxicity
+from carelake.llm import bpe, decontamination, language_model, learning, neighbours, quality, simhash, suffix_dedup, token_files, toxicity
 from carelake.session import work_folder
 from carelake.sources.tables import read_table
 
@@ -77,5 +77,23 @@ def documents_with_benchmark_items(spark: SparkSession, tables: str) -> DataFram
 
 
 def document_likelihood(spark: SparkSession, tables: str) -> DataFrame:
-    """Every document's words and mean score under the corpus's trigram counts."""
-    return language_model.score(read_table(spark, tables, "documents"), order=3)
+    """Every document's words and mean score under the corpus's word and word-pair counts."""
+    return language_model.score(read_table(spark, tables, "documents"), order=2)
+
+
+def documents_without_repeats(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document without the bytes of strings of 200 bytes that occur again."""
+    cut = suffix_dedup.without_repeats(read_table(spark, tables, "documents"), length=200)
+    return cut.select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def nearest_embeddings(spark: SparkSession, tables: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth embedding."""
+    vectors = read_table(spark, tables, "embeddings")
+    return neighbours.nearest(vectors, vectors.where("vec_id % 100 = 0"), k=10)
