@@ -35,7 +35,7 @@ from carelake.llm.batches import ranges, text_slices, texts_of
 from carelake.session import ship_package
 
 # Distinct pieces a worker remembers before it starts afresh.
-MOST_PIECES = 600_000
+MOST_PIECES = 500_000
 
 # Pieces of printable Latin text. Cutting these with the same pattern here gives
 # what the library gives, at a fraction of the time; all others go to the library.
@@ -213,7 +213,7 @@ def encode(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: st
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = piece_encoder(definition.value)
-        for part in text_slices(batches, text_col):
+        for part in text_slices(batches, text_col, 4 << 20):
             ids, offsets = encoder.encode(texts_of(part, text_col))
             yield pa.RecordBatch.from_arrays(
                 [part.column(id_col), pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids, pa.int32()))],

@@ -36,18 +36,21 @@ from pyspark.sql.types import ArrayType, BinaryType, IntegerType, LongType, Stru
 
 from carelake.llm.batches import joined_bytes, ranges, text_slices
 from carelake.llm.rolling import PartHashes
-from carelake.session import checkpointed, ship_package
+from carelake.session import ship_package, staged_parquet
 
 # Surroundings in one suffix array, and of one anchor before its strings are counted.
 BUCKET = 3_000
 MOST_COMPARED = 1_000
+# Repeated strings of such anchors, 8 bytes each, that are sent to all tasks.
+MOST_SENT = 1_000_000
 
 
-def anchors(data: np.ndarray, offsets: np.ndarray, length: int, part: int) -> tuple[np.ndarray, np.ndarray]:
-    """Positions and hashes of the anchors: the first smallest part of each string."""
-    none = np.zeros(0, np.int64)
+def anchors(data: np.ndarray, offsets: np.ndarray, length: int, part: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The anchors: the first smallest part of each string. Their positions and
+    hashes, and from where to where the strings with that anchor reach."""
     if len(data) < length:
-        return none, none.astype(np.uint64)
+        none = np.zeros(0, np.int64)
+        return none, none.astype(np.uint64), none, none
     hashes = PartHashes(data).all(part)
     bits = np.uint64(len(data).bit_length())
     low = (np.uint64(1) << bits) - np.uint64(1)
@@ -58,28 +61,31 @@ def anchors(data: np.ndarray, offsets: np.ndarray, length: int, part: int) -> tu
         least = np.minimum(least[:-step], least[step:])
         span += step
     ends = np.repeat(offsets[1:], np.diff(offsets))[: len(least)]
-    whole = np.arange(len(least)) + length <= ends
-    chosen = np.zeros(len(hashes), bool)
-    chosen[(least[whole] & low).astype(np.int64)] = True
-    at = np.flatnonzero(chosen)
-    return at, hashes[at]
+    strings = np.flatnonzero(np.arange(len(least)) + length <= ends)
+    at = (least[strings] & low).astype(np.int64)
+    first = np.flatnonzero(np.append(True, at[1:] != at[:-1])[: len(at)])
+    last = np.append(first[1:], len(at))[: len(first)] - 1
+    return at[first], hashes[at[first]], strings[first], strings[last] + length
 
 
 def suffix_array(symbols: np.ndarray, depth: int) -> np.ndarray:
-    """Suffixes sorted by their first `depth` symbols at least."""
-    n = len(symbols)
-    rank, known = symbols.astype(np.int64), 1
+    """Suffixes sorted by their first `depth` symbols at least: by seven symbols
+    at first, then by twice as many each time."""
+    n, known = len(symbols), 7
+    key = np.zeros(n, np.int64)
+    for k in range(known):
+        key = key * 512
+        key[: n - k] += symbols[k:]
     while True:
-        later = np.zeros(n, np.int64)
-        later[: max(0, n - known)] = rank[known:] + 1
-        key = rank * (n + 1024) + later
-        order = np.argsort(key, kind="stable")
+        order = np.argsort(key)
         key = key[order]
         rank = np.empty(n, np.int64)
         rank[order] = np.cumsum(np.append(0, key[1:] != key[:-1]))
-        known *= 2
         if known >= depth or rank[order[-1]] == n - 1:
             return order
+        key = rank * (n + 1)
+        key[: max(0, n - known)] += rank[known:] + 1
+        known *= 2
 
 
 def shared_prefix_groups(symbols: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -159,34 +165,34 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in text_slices(batches, "text", 1 << 21):
             data, offsets = joined_bytes(rows, "text")
-            at, hashes = anchors(data, offsets, length, part)
+            at, hashes, start, stop = anchors(data, offsets, length, part)
             owner = np.searchsorted(offsets, at, side="right") - 1
-            start = np.maximum(offsets[owner], at - (length - part))
-            stop = np.minimum(offsets[owner + 1], at + length)
             around = PartHashes(data).of(start, stop) if len(at) else hashes
             yield pa.RecordBatch.from_arrays(
                 [
                     rows.column("doc").take(pa.array(owner)),
                     pa.array((start - offsets[owner]).astype(np.int32)),
                     pa.array((stop - start).astype(np.int32)),
+                    pa.array((at - start).astype(np.int32)),
                     pa.array(hashes.view(np.int64)),
                     pa.array((around + (at - start).astype(np.uint64)).view(np.int64)),
                 ],
-                names=["doc", "start", "size", "anchor", "around"],
+                names=["doc", "start", "size", "lead", "anchor", "around"],
             )
 
-    found = checkpointed(docs.mapInArrow(find, "doc long, start int, size int, anchor long, around long"))
-    place = F.struct("doc", "start", "size")
+    found = staged_parquet(docs.mapInArrow(find, "doc long, start int, size int, lead int, anchor long, around long"), "anchors")
+    place = F.struct("doc", "start", "size", "lead")
     kinds = found.groupBy("anchor", "around").agg(F.min(place).alias("place"), (F.min(place) != F.max(place)).alias("often"))
     several = kinds.groupBy("anchor").agg(F.count(F.lit(1)).alias("n"), F.max("often").alias("any")).where("n > 1 OR any")
-    kinds = checkpointed(kinds.join(several.drop("any"), "anchor"))
+    kinds = staged_parquet(kinds.join(several.drop("any"), "anchor"), "surroundings")
     inside = found.join(kinds.where("often").select("anchor", "around"), ["anchor", "around"]).select("doc", "start", (F.col("start") + F.col("size")).alias("stop"))
 
     # The different surroundings of one anchor, with their bytes.
     edges = kinds.where("n > 1").select("place.*", "anchor", "often", "n")
-    wanted = edges.groupBy("doc").agg(F.collect_list(F.struct("start", "size", "anchor", "often", "n")).alias("edges"))
+    wanted = edges.groupBy("doc").agg(F.collect_list(F.struct("start", "size", "lead", "anchor", "often", "n")).alias("edges"))
     held = docs.join(wanted, "doc").select("doc", F.col("text").cast("binary").alias("bytes"), F.explode("edges").alias("edge"))
-    held = checkpointed(held.select("doc", "edge.*", F.substring("bytes", F.col("edge.start") + 1, F.col("edge.size")).alias("bytes")))
+    held = staged_parquet(held.select("doc", "edge.*", F.substring("bytes", F.col("edge.start") + 1, F.col("edge.size")).alias("bytes")), "edges")
+    held = _alike(held, length, length - part)
     n_buckets = held.where(F.col("n") <= MOST_COMPARED).count() // BUCKET + 1
 
     def compare(rows: pa.Table) -> pa.Table:
@@ -201,27 +207,75 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
     return inside.unionByName(compared).unionByName(_counted(held.where(F.col("n") > MOST_COMPARED), length))
 
 
+def _alike(held: DataFrame, length: int, reach: int) -> DataFrame:
+    """The rows of `held` that can share a string of `length` bytes with another.
+
+    The strings around an anchor start up to `reach` bytes before it. All that
+    start in one quarter of that distance have a middle in common, so only rows
+    with an equal middle elsewhere can share any of them.
+    """
+    step = reach // 4 + 1
+    middles = []
+    for start in range(0, reach + 1, step):
+        first, size = F.col("lead") - start, length - step + 1
+        inside = (first >= 0) & (first + size <= F.col("size"))
+        middles.append(F.when(inside, F.xxhash64(F.lit(start), F.substring("bytes", first + 1, F.lit(size)))))
+    row = ("doc", "start", "anchor")
+    cut = held.select(*row, "often", F.explode(F.array_compact(F.array(*middles))).alias("middle"))
+    place = F.struct("doc", "start")
+    again = cut.groupBy("anchor", "middle").agg((F.max("often") | (F.min(place) != F.max(place))).alias("again")).where("again")
+    return staged_parquet(held.join(cut.join(again, ["anchor", "middle"]).select(*row).distinct(), [*row]), "alike")
+
+
+def _strings(rows: pa.RecordBatch, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All strings of `length` bytes in the column `bytes`: the row of each, its
+    start in the row's bytes, and its hash."""
+    texts = rows.column("bytes").to_pylist()
+    sizes = np.array([len(text) for text in texts])
+    begins = np.cumsum(sizes) - sizes
+    counts = np.maximum(sizes - length + 1, 0)
+    at, owner = ranges(begins, counts), np.repeat(np.arange(len(sizes)), counts)
+    hashes = PartHashes(np.frombuffer(b"".join(texts), np.uint8)).of(at, at + length)
+    return owner, at - begins[owner], hashes.view(np.int64)
+
+
 def _counted(held: DataFrame, length: int) -> DataFrame:
-    """Spans of the repeated strings in `held`, found by counting all strings."""
+    """Spans of the repeated strings in `held`, found by counting all strings.
+
+    Passages that many documents share have few distinct strings, so the
+    repeated ones are sent to all tasks; if they are many, a join finds them.
+    """
 
     def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in text_slices(batches, "bytes", 1 << 18):
-            sizes = np.array([len(b) for b in rows.column("bytes").to_pylist()])
-            begins = np.cumsum(sizes) - sizes
-            data = np.frombuffer(b"".join(rows.column("bytes").to_pylist()), np.uint8)
-            counts = np.maximum(sizes - length + 1, 0)
-            at, owner = ranges(begins, counts), np.repeat(np.arange(len(sizes)), counts)
-            hashes = PartHashes(data).of(at, at + length)
-            start = rows.column("start").to_numpy()[owner] + at - begins[owner]
+            owner, start, hashes = _strings(rows, length)
+            start = start + rows.column("start").to_numpy()[owner]
             yield pa.RecordBatch.from_arrays(
-                [rows.column("doc").take(pa.array(owner)), pa.array(start.astype(np.int32)), rows.column("often").take(pa.array(owner)), pa.array(hashes.view(np.int64))],
+                [rows.column("doc").take(pa.array(owner)), pa.array(start.astype(np.int32)), rows.column("often").take(pa.array(owner)), pa.array(hashes)],
                 names=["doc", "start", "often", "string"],
             )
 
-    counted = held.select("doc", "start", "often", "bytes").mapInArrow(strings, "doc long, start int, often boolean, string long")
+    held = held.select("doc", "start", "often", "bytes")
+    counted = held.mapInArrow(strings, "doc long, start int, often boolean, string long")
     place = F.struct("doc", "start")
     repeated = counted.groupBy("string").agg((F.max("often") | (F.min(place) != F.max(place))).alias("again")).where("again").select("string")
-    return counted.join(repeated, "string").select("doc", "start", (F.col("start") + length).alias("stop"))
+    repeated = staged_parquet(repeated, "repeated")
+    if repeated.count() > MOST_SENT:
+        return counted.join(repeated, "string").select("doc", "start", (F.col("start") + length).alias("stop"))
+    known = held.sparkSession.sparkContext.broadcast(np.sort(np.array([row[0] for row in repeated.collect()], np.int64)))
+
+    def cover(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in text_slices(batches, "bytes", 1 << 18):
+            owner, start, hashes = _strings(rows, length)
+            again = np.isin(hashes, known.value)
+            owner, start = owner[again], start[again]
+            origin = rows.column("start").to_pylist()
+            cuts = np.searchsorted(owner, np.arange(rows.num_rows + 1))
+            spans = [(i, origin[i] + a, origin[i] + b) for i in range(rows.num_rows) for a, b in covered(start[cuts[i] : cuts[i + 1]], length)]
+            docs = rows.column("doc").take(pa.array([s[0] for s in spans], pa.int64()))
+            yield pa.RecordBatch.from_arrays([docs, *(pa.array([s[k] for s in spans], pa.int32()) for k in (1, 2))], names=["doc", "start", "stop"])
+
+    return held.mapInArrow(cover, "doc long, start int, stop int")
 
 
 def without_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
