@@ -35,14 +35,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, IntegerType, LongType, StructField, StructType
 
 from carelake.llm.batches import joined_bytes, ranges, text_slices
-from carelake.llm.rolling import PartHashes
+from carelake.llm.rolling import PartHashes, mixed
 from carelake.session import ship_package, staged_parquet
 
 # Surroundings in one suffix array, and of one anchor before its strings are counted.
 BUCKET = 3_000
 MOST_COMPARED = 1_000
-# Repeated strings of such anchors, 8 bytes each, that are sent to all tasks.
+# Repeated strings of such anchors, 8 bytes each, that are sent to all tasks
+# at once, and strings that are counted in one part.
 MOST_SENT = 1_000_000
+STRINGS_IN_PART = 4_000_000
 
 
 def anchors(data: np.ndarray, offsets: np.ndarray, length: int, part: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -242,27 +244,53 @@ def _strings(rows: pa.RecordBatch, length: int) -> tuple[np.ndarray, np.ndarray,
 def _counted(held: DataFrame, length: int) -> DataFrame:
     """Spans of the repeated strings in `held`, found by counting all strings.
 
-    Passages that many documents share have few distinct strings, so the
-    repeated ones are sent to all tasks; if they are many, a join finds them.
+    Tasks send the hashes of their strings in packs, one for each part of the
+    hashes' range. Passages that many documents share have few distinct strings,
+    so the repeated ones are then sent to all tasks, in several turns if needed.
     """
-
-    def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in text_slices(batches, "bytes", 1 << 18):
-            owner, start, hashes = _strings(rows, length)
-            start = start + rows.column("start").to_numpy()[owner]
-            yield pa.RecordBatch.from_arrays(
-                [rows.column("doc").take(pa.array(owner)), pa.array(start.astype(np.int32)), rows.column("often").take(pa.array(owner)), pa.array(hashes)],
-                names=["doc", "start", "often", "string"],
+    held = held.select("doc", "start", "often", "bytes")
+    n_parts = held.count() * length // STRINGS_IN_PART + 1
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in text_slices(batches, "bytes", 1 << 20):
+            owner, start, strings = _strings(rows, length)
+            doc = rows.column("doc").to_numpy()[owner].view(np.uint64)
+            place = mixed(doc + (start + rows.column("start").to_numpy()[owner]).astype(np.uint64))
+            often = rows.column("often").to_numpy(zero_copy_only=False)[owner]
+            strings, place = np.append(strings, strings[often]), np.append(place, ~place[often])  # a second place
+            part = strings % n_parts
+            by = np.argsort(part, kind="stable")
+            cuts = np.searchsorted(part[by], np.arange(n_parts + 1))
+            packs = [(k, by[a:b]) for k, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b]
+            yield pa.RecordBatch.from_pydict(
+                {
+                    "part": pa.array([k for k, _ in packs], pa.int64()),
+                    "strings": pa.array([strings[at].tobytes() for _, at in packs], pa.binary()),
+                    "places": pa.array([place[at].tobytes() for _, at in packs], pa.binary()),
+                }
             )
 
-    held = held.select("doc", "start", "often", "bytes")
-    counted = held.mapInArrow(strings, "doc long, start int, often boolean, string long")
-    place = F.struct("doc", "start")
-    repeated = counted.groupBy("string").agg((F.max("often") | (F.min(place) != F.max(place))).alias("again")).where("again").select("string")
-    repeated = staged_parquet(repeated, "repeated")
-    if repeated.count() > MOST_SENT:
-        return counted.join(repeated, "string").select("doc", "start", (F.col("start") + length).alias("stop"))
-    known = held.sparkSession.sparkContext.broadcast(np.sort(np.array([row[0] for row in repeated.collect()], np.int64)))
+    def count(packs: pa.Table) -> pa.Table:
+        strings, places = (np.frombuffer(b"".join(packs[c].to_pylist()), kind) for c, kind in (("strings", np.int64), ("places", np.uint64)))
+        by = np.argsort(strings)
+        strings, places = strings[by], places[by]
+        first = np.flatnonzero(np.append(True, strings[1:] != strings[:-1])[: len(strings)])
+        again = np.minimum.reduceat(places, first) != np.maximum.reduceat(places, first)
+        return pa.table({"string": strings[first[again]]})
+
+    packed = held.mapInArrow(pack, "part long, strings binary, places binary")
+    repeated = staged_parquet(packed.groupBy("part").applyInArrow(count, "string long"), "repeated")
+    n_turns = repeated.count() // MOST_SENT + 1
+    spans = held.select("doc", "start", F.col("start").alias("stop")).limit(0)
+    for turn in range(n_turns):
+        sent = repeated.where(F.pmod("string", F.lit(n_turns)) == turn).collect()
+        spans = spans.unionByName(_covered_by(held, np.sort(np.array([row[0] for row in sent], np.int64)), length))
+    return spans
+
+
+def _covered_by(held: DataFrame, strings: np.ndarray, length: int) -> DataFrame:
+    """The spans that the given strings cover in `held`."""
+    known = held.sparkSession.sparkContext.broadcast(strings)
 
     def cover(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in text_slices(batches, "bytes", 1 << 18):

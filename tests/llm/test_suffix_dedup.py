@@ -18,7 +18,7 @@ def brute_force(texts, length):
     return kept
 
 
-@pytest.mark.parametrize("settings", [{}, {"MOST_COMPARED": 2, "BUCKET": 3}, {"MOST_COMPARED": 1, "MOST_SENT": 0}])
+@pytest.mark.parametrize("settings", [{}, {"MOST_COMPARED": 2, "BUCKET": 3}, {"MOST_COMPARED": 1, "MOST_SENT": 40, "STRINGS_IN_PART": 500}])
 def test_keeps_what_brute_force_keeps(spark, monkeypatch, settings):
     for name, value in settings.items():
         monkeypatch.setattr(suffix_dedup, name, value)
