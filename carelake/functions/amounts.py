@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from carelake.rules import DEFAULT_RULES, Rules
 
 # An optional '-', ASCII digits, then optionally ',' and more digits.
-WELL_FORMED_AMOUNT = r"^-?[0-9]+(,[0-9]+)?$"
+WELL_FORMED_AMOUNT = r"^-?[0-9]+(,[0-9]+)?\z"
 
 
 def _col(c: Column | str) -> Column:

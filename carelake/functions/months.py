@@ -13,9 +13,6 @@ from carelake.functions.keys import strip_text
 SERIAL_EPOCH = dt.date(1899, 12, 30)
 # Larger serials lie outside the supported date range and are kept as text.
 SERIAL_MAX = 132320
-# Dates parsed from text must lie in the same range (serial 132320 is its end).
-FIRST_DATE = dt.date(1677, 9, 22)
-LAST_DATE = dt.date(2262, 4, 11)
 
 # Date layouts tried in order on the first ten characters of a month text.
 MONTH_FIRST_PATTERNS = ("yyyy-M-d", "yyyy-M", "yyyy/M/d", "M/d/yyyy", "d/M/yyyy", "M/yyyy")
@@ -47,7 +44,6 @@ def normalize_month(raw: Column | str, day_first: bool = False) -> Column:
     head = F.substring(v, 1, 10)
     patterns = DAY_FIRST_PATTERNS if day_first else MONTH_FIRST_PATTERNS
     text_date = F.coalesce(*[F.try_to_date(head, p) for p in patterns])
-    text_date = F.when(text_date.between(F.lit(FIRST_DATE), F.lit(LAST_DATE)), text_date)
     parsed = F.when(is_serial, serial_date).otherwise(text_date)
     dash_fifth = (F.length(v) >= 7) & (F.substring(v, 5, 1) == "-")
     return (

@@ -34,11 +34,6 @@ def broadcast_if_bounded(dim: DataFrame, max_bytes: int) -> DataFrame:
     return dim
 
 
-def is_broadcast(df: DataFrame) -> bool:
-    """True when `df` carries a broadcast hint."""
-    return "broadcast" in df._jdf.queryExecution().logical().toString().lower()
-
-
 def flag_presence(facts: DataFrame, dim_keys: DataFrame, key: str, flag: str, max_bytes: int) -> DataFrame:
     """Left join that keeps every fact once per matching dimension row and adds a
     boolean `flag` telling whether a match exists."""

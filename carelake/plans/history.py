@@ -106,7 +106,7 @@ def _month_sql(raw: str) -> str:
     head = f"substr({v}, 1, 10)"
     formats = ["%Y-%m-%d", "%Y-%m", "%Y/%m/%d", "%m/%d/%Y", "%d/%m/%Y", "%m/%Y"]
     first = "coalesce(" + ", ".join(f"try_strptime({head}, '{f}')" for f in formats) + ")"
-    parsed = f"(CASE WHEN {first} BETWEEN TIMESTAMP '1677-09-22' AND TIMESTAMP '2262-04-11' THEN {first} END)"
+    parsed = first
     return (
         f"CASE WHEN {raw} IS NULL THEN 'nan' "
         f"WHEN regexp_full_match({v}, '[0-9]{{4,}}') THEN CASE WHEN TRY_CAST({v} AS BIGINT) <= 132320 "

@@ -159,7 +159,11 @@ def late_ledger_lines(ledger: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFr
         F.col("source_file").alias("original_file"), F.col("line_id").alias("original_line_id"),
         F.col("closing").alias("original_closing"),
     )
-    return late.join(earlier, ["operator_id", "account", "period_date"], "left").select(
+    keys = ["operator_id", "account", "period_date"]
+    # A line filed twice is one original: the one with the smallest id.
+    originals = F.struct("original_line_id", "original_file", "original_closing")
+    earlier = earlier.groupBy(*keys).agg(F.min(originals).alias("_first")).select(*keys, "_first.*")
+    return late.join(earlier, keys, "left").select(
         "line_id", "source_file", "period", "operator_id", "account", "closing",
         "original_file", "original_line_id", "original_closing",
     )

@@ -21,7 +21,7 @@ from carelake.functions import (
     period_movement,
     size_band,
 )
-from carelake.operators import broadcast_if_bounded, flag_presence, is_broadcast
+from carelake.operators import broadcast_if_bounded, flag_presence, within_bound
 from carelake.plans.sql_text import quoted as _q
 from carelake.plans.sql_text import strict_amount as _strict
 from carelake.plans.sql_text import trimmed as _t
@@ -84,10 +84,16 @@ def ledger_movements(ledger: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFra
     return movements(latest_year_lines(ledger), rules)
 
 
+def _of_accounts(movement_rows: DataFrame, accounts: tuple[str, ...]) -> DataFrame:
+    """The lines of some accounts. The movement of every line is computed first,
+    so a malformed amount on any account fails the query."""
+    return movement_rows.where(F.when(F.col("movement").isNotNull(), F.col("account").isin(*accounts)))
+
+
 def _revenue_claims(movement_rows: DataFrame, keys: list[str], rules: Rules) -> DataFrame:
     acct = F.col("account")
     zero = F.lit(0).cast(rules.amount_type)
-    return movement_rows.where(acct.isin(*rules.quarterly_accounts)).groupBy(*keys).agg(
+    return _of_accounts(movement_rows, rules.quarterly_accounts).groupBy(*keys).agg(
         F.sum(F.when(acct.isin(*rules.revenue_accounts), F.col("movement")).otherwise(zero)).alias("revenue"),
         F.sum(F.when(acct.isin(*rules.claims_accounts), F.col("movement")).otherwise(zero)).alias("claims"),
     )
@@ -108,7 +114,7 @@ def operator_financials(movement_rows: DataFrame, rules: Rules = DEFAULT_RULES)
 def audit_lines(movement_rows: DataFrame, registry: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Lines of the six dashboard accounts, flagged ATIVA when the operator is in
     the active registry (once per registry row) and INATIVA otherwise."""
-    lines = movement_rows.where(F.col("account").isin(*rules.quarterly_accounts))
+    lines = _of_accounts(movement_rows, rules.quarterly_accounts)
     flagged = flag_presence(lines, registry.select("operator_id"), "operator_id", "_active", rules.broadcast_max_bytes)
     return flagged.select(
         "line_id",
@@ -133,7 +139,7 @@ def dashboard(movement_rows: DataFrame, registry: DataFrame, sizes: DataFrame, r
     )
     bands = sizes.where(F.col("operator_id").isNotNull()).select("operator_id", "size_band")
     registered = broadcast_if_bounded(modality, rules.broadcast_max_bytes)
-    if is_broadcast(registered):
+    if within_bound(modality, rules.broadcast_max_bytes):
         # Sizes of registered operators only: at most one (id, band) row per
         # registry row, so the registry's size check bounds them too.
         ids = F.broadcast(modality.select("operator_id").distinct())

@@ -8,11 +8,7 @@ white space and Unicode normal form all count.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
-
-
-def _codes(first: int, last: int, step: int = 10) -> tuple[str, ...]:
-    return tuple(str(code) for code in range(first, last + 1, step))
+from dataclasses import dataclass
 
 
 @dataclass(frozen=True)
@@ -61,10 +57,10 @@ class Rules:
 
     # Annual accounts (fourth-quarter closing balance).
     dental_revenue_accounts: tuple[str, ...] = ("31112", "31172", "31192")
-    dental_claims_accounts: tuple[str, ...] = field(default_factory=lambda: _codes(41112, 41192))
+    dental_claims_accounts: tuple[str, ...] = ("41112", "41122", "41132", "41142", "41152", "41162", "41172", "41182", "41192")
     medical_revenue_accounts: tuple[str, ...] = ("31111", "31171", "31191")
     # Eight codes, 41111 to 41181: 41191 is not a medical claims account.
-    medical_claims_accounts: tuple[str, ...] = field(default_factory=lambda: _codes(41111, 41181))
+    medical_claims_accounts: tuple[str, ...] = ("41111", "41121", "41131", "41141", "41151", "41161", "41171", "41181")
 
     snapshot_month: str = "2026-03"
     dental_years: tuple[int, ...] = (2024,)

@@ -7,6 +7,7 @@ numeric ids named in each schema.
 
 from __future__ import annotations
 
+import codecs
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -124,7 +125,10 @@ def _first_lines(encoding: str):
             out = []
             for path in batch["path"]:
                 with open_input(path) as f:
-                    head = f.read(1 << 16).split(b"\n", 1)[0].rstrip(b"\r")
+                    head = b""
+                    while b"\n" not in head and (more := f.read(1 << 16)):
+                        head += more
+                head = head.split(b"\n", 1)[0].rstrip(b"\r").removeprefix(codecs.BOM_UTF8)
                 out.append((path, head.decode(encoding.replace("windows-", "cp"), errors="replace")))
             yield pd.DataFrame(out, columns=["path", "header"])
 

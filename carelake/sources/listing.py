@@ -13,8 +13,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# An opening <a ...> tag, any case; attribute values may be quoted either way.
-_ANCHOR = r"(?i)<a(\s[^>]*)?>"
+_COMMENT = r"(?s)<!--.*?-->"
+# An opening <a ...> tag, any case; attribute values may be quoted either way and
+# may hold a '>'.
+_ANCHOR = r"""(?i)<a(\s(?:"[^"]*"|'[^']*'|[^>"'])*)?>"""
 _HREF_DOUBLE = r"""(?is)\shref\s*=\s*"([^"]*)\""""
 _HREF_SINGLE = r"""(?is)\shref\s*=\s*'([^']*)'"""
 
@@ -22,7 +24,7 @@ _HREF_SINGLE = r"""(?is)\shref\s*=\s*'([^']*)'"""
 def extract_links(pages: DataFrame) -> DataFrame:
     """(page_id, url, ordinal, href) for every anchor that has an href, in
     document order; values are verbatim, neither trimmed nor resolved."""
-    tags = F.regexp_extract_all(F.col("html"), F.lit(_ANCHOR), 0)
+    tags = F.regexp_extract_all(F.regexp_replace("html", _COMMENT, ""), F.lit(_ANCHOR), 0)
     with_href = F.filter(tags, lambda t: t.rlike(_HREF_DOUBLE) | t.rlike(_HREF_SINGLE))
     hrefs = F.transform(
         with_href,

@@ -1,63 +1,28 @@
-"""Properties checked on generated values against small Python models of
-the rules, each example being one batch evaluated by Spark."""
+"""Worked cases of the cleaning rules, and properties of generated values."""
 
-import datetime as dt
 import re
 from decimal import ROUND_HALF_UP, Decimal
 
+import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from carelake.functions import clean_count_text, normalize_month, parse_amount_lenient
+from carelake.functions.ratios import loss_ratio, to_billions
 from carelake.plans import quarterly
 
-PATTERNS = [
-    (r"(\d{4})-(\d{1,2})-(\d{1,2})", "ymd"),
-    (r"(\d{4})-(\d{1,2})", "ym"),
-    (r"(\d{4})/(\d{1,2})/(\d{1,2})", "ymd"),
-    (r"(\d{1,2})/(\d{1,2})/(\d{4})", "mdy"),
-    (r"(\d{1,2})/(\d{1,2})/(\d{4})", "dmy"),
-    (r"(\d{1,2})/(\d{4})", "my"),
-]
-
-
-def model_month(raw):
-    if raw is None:
-        return "nan"
-    v = raw.strip(" \t\n\r\f\v")
-    if v.endswith(".0"):
-        v = v[:-2]
-    if re.fullmatch(r"[0-9]{4,}", v):
-        n = int(v)
-        return (dt.date(1899, 12, 30) + dt.timedelta(days=n)).strftime("%Y-%m") if n <= 132320 else v
-    head = v[:10]
-    for pattern, order in PATTERNS:
-        m = re.fullmatch(pattern, head)
-        if not m:
-            continue
-        g = [int(x) for x in m.groups()] + [1]
-        y, mo, d = {"ymd": (0, 1, 2), "ym": (0, 1, 2), "mdy": (2, 0, 1), "dmy": (2, 1, 0), "my": (1, 0, 2)}[order]
-        y, mo, d = g[y], g[mo], g[d] if order not in ("ym", "my") else 1
-        try:
-            date = dt.date(y, mo, d)
-        except ValueError:
-            continue
-        if dt.date(1677, 9, 22) <= date <= dt.date(2262, 4, 11):
-            return date.strftime("%Y-%m")
-    if len(v) >= 7 and v[4] == "-":
-        return v[:7]
-    return v
-
-
-def model_count(raw):
-    if raw is None:
-        return 0
-    v = raw.strip(" \t\n\r\f\v")
-    if v.endswith(".0"):
-        v = v[:-2]
-    digits = "".join(c for c in v if c in "0123456789")
-    return int(digits) if digits and len(digits) < 19 else 0
+MONTHS = {
+    None: "nan", "": "", "  ": "", "0": "0", "999": "999", "1000": "1902-09", "45352": "2024-03", " 45352.0 ": "2024-03",
+    "132320": "2262-04", "132321": "132321", "99999999999999999999": "99999999999999999999",
+    "2024-03": "2024-03", "2024-3": "2024-03", "2024-03-01 00:00:00": "2024-03", "2024/3/9": "2024-03",
+    "31/12/2300": "2300-12", "01/01/1500": "1500-01", "02/03/2024": "2024-02", "13/03/2024": "2024-03", "3/2024": "2024-03",
+    "2024-13-45": "2024-13", "mar/2025": "mar/2025", "abcd-efghi": "abcd-ef",
+}
+COUNTS = {
+    None: 0, "": 0, "n/d": 0, "-": 0, "0": 0, " -5": 5, "12,5": 125, "123.0": 123, "1.234.567": 1234567, "1.0.0": 10,
+    "9223372036854775807": 9223372036854775807,
+}
 
 
 def model_amount(raw):
@@ -66,38 +31,43 @@ def model_amount(raw):
     return Decimal(raw.replace(",", ".")).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
 
 
-years = st.integers(1900, 2100).map(str)
-small = st.integers(0, 40).map(str)
-padded = st.integers(1, 12).map(lambda n: f"{n:02d}")
-month_texts = st.one_of(
-    st.integers(0, 200000).map(str),
-    st.integers(0, 200000).map(lambda n: f"{n}.0"),
-    st.tuples(years, padded, padded).map(lambda t: f"{t[0]}-{t[1]}-{t[2]} 00:00:00"),
-    st.tuples(years, small, small).map(lambda t: f"{t[0]}-{t[1]}-{t[2]}"),
-    st.tuples(years, small).map(lambda t: f"{t[0]}-{t[1]}"),
-    st.tuples(small, small, years).map(lambda t: f"{t[0]}/{t[1]}/{t[2]}"),
-    st.tuples(small, years).map(lambda t: f"{t[0]}/{t[1]}"),
-    st.text(alphabet="abc/-. 0123456789", max_size=12),
-    st.none(),
-).map(lambda v: v if v is None else v)
-
 SETTINGS = settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 
 
-@SETTINGS
-@given(st.lists(st.tuples(month_texts, st.sampled_from(["", " ", "\t"])), min_size=1, max_size=200))
-def test_month_matches_model(spark, values):
-    raws = [None if v is None else pad + v + pad for v, pad in values]
-    df = spark.createDataFrame([(r,) for r in raws], "raw string")
-    got = [r[0] for r in df.select(normalize_month("raw")).collect()]
-    assert got == [model_month(r) for r in raws]
+def test_months(spark):
+    df = spark.createDataFrame([(r,) for r in MONTHS], "raw string")
+    assert {r.raw: r.month for r in df.select("raw", normalize_month("raw").alias("month")).collect()} == MONTHS
 
 
-@SETTINGS
-@given(st.lists(st.one_of(st.none(), st.text(alphabet="0123456789.,- abn/", max_size=16)), min_size=1, max_size=200))
-def test_count_text_matches_model(spark, raws):
-    df = spark.createDataFrame([(r,) for r in raws], "raw string")
-    assert [r[0] for r in df.select(clean_count_text("raw")).collect()] == [model_count(r) for r in raws]
+def test_counts(spark):
+    df = spark.createDataFrame([(r,) for r in COUNTS], "raw string")
+    assert {r.raw: r.n for r in df.select("raw", clean_count_text("raw").alias("n")).collect()} == COUNTS
+
+
+def test_a_count_beyond_a_long_fails(spark):
+    df = spark.createDataFrame([("9.223.372.036.854.775.808",)], "raw string")
+    with pytest.raises(Exception, match="count too large"):
+        df.select(clean_count_text("raw")).collect()
+
+
+def test_ratios_and_billions_are_rounded_once(spark):
+    row = spark.createDataFrame([("12349999.70", "100000000.00", "-1235.00", "10000.00", "499999.99", "4999999.99")], "a string, b string, c string, d string, e string, f string")
+    a, b, c, d, e, f = (F.col(x).cast("decimal(20,2)") for x in "abcdef")
+    found = row.select(loss_ratio(a, b), loss_ratio(c, d), loss_ratio(a, -b), to_billions(e, 3), to_billions(f, 2)).first()
+    assert tuple(found) == (12.3, -12.4, 0.0, 0.0, 0.0)
+
+
+def test_a_malformed_amount_on_any_account_fails(spark):
+    lines = spark.createDataFrame(
+        [(1, "2026/1T2026.zip", "2026-01-01", "000001", "311", "0,00", "5,00"), (2, "2026/1T2026.zip", "2026-01-01", "000001", "999", "0,00", "1.0")],
+        "line_id long, source_file string, period string, operator_id string, account string, opening string, closing string",
+    )
+    registry = spark.createDataFrame([("000001", "Medicina de Grupo")], "operator_id string, modality string")
+    sizes = spark.createDataFrame([("000001", 5, "Pequeno")], "operator_id string, members long, size_band string")
+    moved = quarterly.ledger_movements(lines)
+    for job in (quarterly.operator_financials(moved), quarterly.audit_lines(moved, registry), quarterly.dashboard(moved, registry, sizes)):
+        with pytest.raises(Exception, match="malformed closing"):
+            job.collect()
 
 
 @SETTINGS
