@@ -20,8 +20,8 @@ WORKBOOK_SCHEMA = "group_value string, workbook string, path string, rows long"
 
 def safe_file_part(text: str) -> str:
     """`text` as part of a file name, different for different texts: what is no
-    letter, digit, '_' or '-' is written as '=' and its code."""
-    return re.sub(r"[^0-9A-Za-z_-]", lambda m: f"={ord(m[0]):02x}", text) or "="
+    letter, digit, '_' or '-' is written as its code between two "=" signs."""
+    return re.sub(r"[^0-9A-Za-z_-]", lambda m: f"={ord(m[0]):x}=", text) or "="
 
 
 def write_workbooks(

@@ -31,6 +31,25 @@ MEMBER_COLUMNS = (
 )
 LEDGER_COLUMNS = ("line_id", "source_file", "period", "operator_id", "account", "description", "opening", "closing")
 
+# Headers of the published files, by our column names. Case and padding vary.
+PUBLISHED_HEADERS = {
+    "REGISTRO_OPERADORA": "operator_id",
+    "REGISTRO_ANS": "operator_id",
+    "REG_ANS": "operator_id",
+    "NOME_FANTASIA": "trade_name",
+    "MODALIDADE": "modality",
+    "DATA": "period",
+    "CD_CONTA_CONTABIL": "account",
+    "VL_SALDO_INICIAL": "opening",
+    "VL_SALDO_FINAL": "closing",
+}
+
+
+def column_name(header: str) -> str:
+    """Our name of the column under `header`; an unknown header names itself."""
+    stripped = header.strip()
+    return PUBLISHED_HEADERS.get(stripped.upper(), stripped)
+
 
 def text_schema(columns: Sequence[str], longs: Sequence[str] = (), corrupt: bool = False) -> T.StructType:
     fields = [T.StructField(c, T.LongType() if c in longs else T.StringType(), True) for c in columns]
@@ -80,18 +99,18 @@ def read_registry_csv(spark: SparkSession, paths: str | Sequence[str], with_file
     Quoted line breaks make each file one parse task; the registry has one
     row per operator, so its files stay small.
     """
-    schema = text_schema(REGISTRY_COLUMNS, corrupt=True)
-    raw = _reader(
-        spark, schema, "UTF-8", multiLine="true", quote='"', escape='"', mode="PERMISSIVE",
-        columnNameOfCorruptRecord=CORRUPT, enforceSchema="false",
-    ).csv(paths)
+    raw = _read_by_header(
+        spark, paths, REGISTRY_COLUMNS, (), "UTF-8", True, ("operator_id", "modality"), multiLine="true", quote='"', escape='"',
+        mode="PERMISSIVE", columnNameOfCorruptRecord=CORRUPT,
+    )
     return _checked(raw, REGISTRY_COLUMNS, with_file_name)
 
 
 def read_registry_latin1(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """The second registry file of the dental jobs: ISO-8859-1 text."""
-    schema = text_schema(REGISTRY_COLUMNS)
-    return _reader(spark, schema, "ISO-8859-1", quote='"', escape='"', mode="PERMISSIVE", enforceSchema="false").csv(paths)
+    required = ("operator_id", "modality")
+    rows = _read_by_header(spark, paths, REGISTRY_COLUMNS, (), "ISO-8859-1", False, required, quote='"', escape='"', mode="PERMISSIVE")
+    return rows.drop("file_name")
 
 
 def read_member_csv(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
@@ -99,7 +118,7 @@ def read_member_csv(spark: SparkSession, paths: str | Sequence[str]) -> DataFram
     extra trailing fields ignored; record_id is a long, the rest text. Files
     are matched by header name, so a file with reordered columns still reads
     right."""
-    rows = _read_by_header(spark, paths, MEMBER_COLUMNS, ("record_id",), "windows-1252", False, mode="PERMISSIVE")
+    rows = _read_by_header(spark, paths, MEMBER_COLUMNS, ("record_id",), "windows-1252", False, ("operator_id",), mode="PERMISSIVE")
     return rows.drop("file_name")
 
 
@@ -108,7 +127,7 @@ def read_ledger_csv(spark: SparkSession, paths: str | Sequence[str], with_file_n
     malformed lines (unclosed quote, wrong field count) are dropped. With
     `with_file_name` the rows carry the name of the file they came from."""
     raw = _read_by_header(
-        spark, paths, LEDGER_COLUMNS, ("line_id",), "windows-1252", True,
+        spark, paths, LEDGER_COLUMNS, ("line_id",), "windows-1252", True, ("period", "operator_id", "account", "opening", "closing"),
         quote='"', escape='"', mode="PERMISSIVE", columnNameOfCorruptRecord=CORRUPT,
     )
     return _checked(raw, LEDGER_COLUMNS, with_file_name)
@@ -139,6 +158,7 @@ def headers_of(spark: SparkSession, paths: Sequence[str], encoding: str, sep: st
     """Header fields of every file, read by the executors in one job (only
     each file's first line is read); one small row per file comes back."""
     ship_package(spark)
+    spark.read.text(list(paths))  # names a missing path before any task starts
     files = spark.createDataFrame([(p,) for p in paths], "path string")
     spread = files.repartition(max(1, min(len(paths), spark.sparkContext.defaultParallelism)))
     lines = spread.mapInPandas(_first_lines(encoding), "path string, header string").collect()
@@ -169,13 +189,19 @@ def _read_by_header(
     longs: Sequence[str],
     encoding: str,
     corrupt: bool,
+    required: Sequence[str],
     **options,
 ) -> DataFrame:
     """Read files whose headers may order the columns differently: each group
     of files with one header is read with that order, then the groups are
-    stacked by name. Columns a file lacks are null; unknown ones are dropped."""
+    stacked by name. Published headers get our names. A file without a
+    `required` column fails the read; other columns that it lacks are null, and
+    unknown ones are dropped."""
     parts = []
-    for header, files in by_header(spark, paths, encoding).items():
+    for published, files in by_header(spark, paths, encoding).items():
+        header = [column_name(h) for h in published]
+        if missing := [c for c in required if c not in header]:
+            raise ValueError(f"{files[0]} has no column for {', '.join(missing)}; its header is {published}")
         schema = text_schema([h if h in columns else f"_extra{i}" for i, h in enumerate(header)], longs, corrupt)
         raw = _reader(spark, schema, encoding, **options).csv(files)
         keep = [F.col(c) if c in header else F.lit(None).cast("long" if c in longs else "string").alias(c) for c in columns]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from carelake.plans import documents
 from carelake.sinks import tables
 from carelake.sinks.documents import write_delimited, write_json_array
-from carelake.sinks.workbooks import write_workbooks
+from carelake.sinks.workbooks import safe_file_part, write_workbooks
 
 
 def dashboard_rows(spark, n=3):
@@ -82,10 +82,15 @@ def test_table_versions(spark, scratch):
     assert tables.read_current(spark, table).count() == 5
 
 
+def test_workbook_names_differ_for_different_groups():
+    names = [safe_file_part(text) for text in ("01/04/2024", "01-04-2024", "01 04 2024", "01=2f=04", "", "=")]
+    assert len(set(names)) == len(names)
+
+
 def test_workbooks_per_group_and_sheet_limit(spark, scratch):
     df = spark.createDataFrame([("p1", "b", 1.0), ("p1", "a", 2.0), ("p/2", "c", 3.0)], "period string, op string, v double")
     written = write_workbooks(df, "period", [("DATA", "period"), ("REG_ANS", "op"), ("V", "v")], ["REG_ANS"], scratch, "fin")
-    assert sorted(r.workbook for r in written.collect()) == ["fin_p-2.xlsx", "fin_p1.xlsx"]
+    assert sorted(r.workbook for r in written.collect()) == ["fin_p1.xlsx", "fin_p=2f=2.xlsx"]
     back = documents.read_sheet_rows(spark, f"{scratch}/fin_p1.xlsx", [("REG_ANS", "string"), ("V", "double")]).orderBy("sheet_row").collect()
     assert [(r.sheet_row, r.REG_ANS, r.V) for r in back] == [(1, "a", 2.0), (2, "b", 1.0)]
     with pytest.raises(ValueError, match="more than a sheet holds"):
