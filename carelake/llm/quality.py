@@ -99,7 +99,7 @@ class QualityModel:
         return self.features(stats) @ self.weights
 
     def score(self, stats: np.ndarray) -> np.ndarray:
-        return np.clip(np.interp(self.raw(stats), *self.knots), 0, 1)
+        return np.round(np.clip(np.interp(self.raw(stats), *self.knots), 0, 1), 12)  # equal texts, equal scores
 
 
 def stacked(batch: pd.DataFrame) -> np.ndarray:
