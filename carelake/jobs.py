@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carelake.plans import annual, documents, history, ledger_store, quality, quarterly, refresh
+from carelake.plans import annual, documents, history, ledger_store, market, quality, quarterly, reconciliation, refresh
 from carelake.rules import DEFAULT_RULES, Rules
 from carelake.session import work_folder
 from carelake.sources import listing
@@ -211,6 +211,35 @@ def members_distinct_approx(spark: SparkSession, tables: str) -> DataFrame:
     return quality.members_distinct_approx(read_table(spark, tables, "member_records"))
 
 
+def registry_changes(spark: SparkSession, tables: str) -> DataFrame:
+    return reconciliation.registry_changes(*(read_table(spark, tables, t) for t in ("operators", "operators_earlier", "operators_cancelled")))
+
+
+def quarterly_annual_reconciliation(spark: SparkSession, tables: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    return reconciliation.quarterly_annual_reconciliation(read_table(spark, tables, "ledger_lines"), rules)
+
+
+def history_series_breaks(spark: SparkSession, tables: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    return reconciliation.history_series_breaks(member_history(spark, tables, rules))
+
+
+# Market analysis ------------------------------------------------------------
+
+
+def operator_peer_comparison(spark: SparkSession, tables: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    return market.operator_peer_comparison(
+        operator_financials(spark, tables, rules), operator_size(spark, tables, rules), active_registry(spark, tables, rules), rules
+    )
+
+
+def trailing_year_loss_ratio(spark: SparkSession, tables: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    return market.trailing_year_loss_ratio(dashboard_history(spark, tables, rules), rules)
+
+
+def market_concentration(spark: SparkSession, tables: str) -> DataFrame:
+    return market.market_concentration(read_table(spark, tables, "member_records"))
+
+
 # Published documents and refresh chains -------------------------------------
 # `output` is a folder for the written files; by default a new folder under
 # the session's shared checkpoint folder.

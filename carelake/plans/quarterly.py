@@ -59,13 +59,17 @@ def ledger_year(source_file: str = "source_file"):
 def latest_year_lines(ledger: DataFrame) -> DataFrame:
     """Ledger lines of the latest year folder only.
 
-    The latest year is a one-row aggregate of the file names joined back as a
-    semi join, so the whole job stays one lazy plan; against a table
-    partitioned by file the join prunes the older partitions.
+    The latest year is a one-row aggregate of the file names joined back, so the
+    whole job stays one lazy plan; against a table partitioned by file the join
+    prunes the older partitions. The amounts depend on a column of that row,
+    which keeps Spark from parsing those of other years before the join: a
+    malformed one there must not fail the query.
     """
     tagged = ledger.withColumn("_year", ledger_year())
-    latest = tagged.where(F.col("_year") != "").agg(F.max("_year").alias("_year"))
-    return tagged.join(F.broadcast(latest), "_year", "left_semi").drop("_year")
+    latest = tagged.where(F.col("_year") != "").agg(F.max("_year").alias("_latest"), F.count(F.lit(1)).alias("_lines"))
+    joined = tagged.join(F.broadcast(latest), F.col("_year") == F.col("_latest"))
+    amounts = {c: F.when(F.col("_lines") > 0, F.col(c)) for c in ("opening", "closing")}
+    return joined.withColumns(amounts).select(*ledger.columns)
 
 
 def movements(ledger: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:

@@ -4,7 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-TABLES = ("operators", "member_records", "ledger_lines", "listing_pages", "history_stored", "history_workbook")
+TABLES = (
+    "operators",
+    "operators_earlier",
+    "operators_cancelled",
+    "member_records",
+    "ledger_lines",
+    "listing_pages",
+    "history_stored",
+    "history_workbook",
+)
 
 
 def table_path(base: str, name: str) -> str:

@@ -8,7 +8,7 @@ import duckdb
 import pytest
 
 from carelake import jobs
-from carelake.plans import annual, documents, history, quality, quarterly
+from carelake.plans import annual, documents, history, market, quality, quarterly, reconciliation
 from carelake.sources import listing
 from carelake.sources.tables import TABLES
 from tests.conftest import data_dir
@@ -50,6 +50,12 @@ CASES = {
     "ledger_parent_child_gaps": (jobs.ledger_parent_child_gaps, quality.LEDGER_PARENT_CHILD_GAPS_SQL),
     "operator_member_mix": (jobs.operator_member_mix, quarterly.OPERATOR_MEMBER_MIX_SQL),
     "ledger_late_line_effect": (jobs.ledger_late_line_effect, quality.LEDGER_LATE_LINE_EFFECT_SQL),
+    "registry_changes": (jobs.registry_changes, reconciliation.REGISTRY_CHANGES_SQL),
+    "quarterly_annual_reconciliation": (jobs.quarterly_annual_reconciliation, reconciliation.QUARTERLY_ANNUAL_RECONCILIATION_SQL),
+    "history_series_breaks": (jobs.history_series_breaks, reconciliation.HISTORY_SERIES_BREAKS_SQL),
+    "operator_peer_comparison": (jobs.operator_peer_comparison, market.OPERATOR_PEER_COMPARISON_SQL),
+    "trailing_year_loss_ratio": (jobs.trailing_year_loss_ratio, market.TRAILING_YEAR_LOSS_RATIO_SQL),
+    "market_concentration": (jobs.market_concentration, market.MARKET_CONCENTRATION_SQL),
     "dashboard_document": (jobs.dashboard_document, documents.DASHBOARD_DOCUMENT_SQL),
     "audit_document": (jobs.audit_document, documents.AUDIT_DOCUMENT_SQL),
     "financial_workbooks": (jobs.financial_workbooks, documents.FINANCIAL_WORKBOOKS_SQL),
@@ -68,7 +74,9 @@ SCALES = [s for s in ("sf0.001", "odd") if os.path.isdir(data_dir(s))]
 
 def normalised(rows):
     def value(v):
-        return round(v, 9) if isinstance(v, float) else v
+        if isinstance(v, list):
+            return tuple(v)
+        return float(f"{v:.9g}") if isinstance(v, float) else v
 
     return Counter(tuple(value(v) for v in row) for row in rows)
 
