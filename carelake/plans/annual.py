@@ -43,6 +43,12 @@ def fourth_quarter_values(ledger: DataFrame, years: Sequence[int] | None, rules:
     )
 
 
+def summed_values(values: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The same values with one row per year, operator and account: every yearly
+    figure is a sum over them, so several can share this smaller table."""
+    return values.groupBy("year", "operator_id", "account").agg(F.sum("value").cast(rules.amount_type).alias("value"))
+
+
 def _per_operator(values: DataFrame, revenue: Sequence[str], claims: Sequence[str], rules: Rules) -> DataFrame:
     """Signed revenue and claims sums per (year, operator), with line flags."""
     acct = F.col("account")

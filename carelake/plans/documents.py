@@ -116,9 +116,9 @@ def history_document(spark: SparkSession, history_rows: DataFrame, folder: str)
     """The member history as ';' CSV in key order and as a JSON array in the
     same order; returns the rows with their 1-based line number."""
     numbered = with_positions(history_rows, [F.col(k) for k in HISTORY_KEYS], "line_no")
-    ordered = [F.col("line_no")]
-    write_delimited(spark, numbered, HISTORY_FIELDS, f"{folder}/historico_acumulado.csv", order=ordered)
-    write_json_array(spark, numbered, HISTORY_FIELDS, f"{folder}/beneficiarios.json", order=ordered)
+    # The numbered rows are stored in their order, so no file sorts them again.
+    write_delimited(spark, numbered, HISTORY_FIELDS, f"{folder}/historico_acumulado.csv")
+    write_json_array(spark, numbered, HISTORY_FIELDS, f"{folder}/beneficiarios.json")
     return numbered.select("line_no", *[F.col(c).alias(h) for h, c in HISTORY_FIELDS])
 
 

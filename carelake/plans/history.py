@@ -8,7 +8,7 @@ every task before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from carelake.functions import (
@@ -76,23 +76,14 @@ def history_totals_by_month(history: DataFrame) -> DataFrame:
 
 def member_history_growth(history: DataFrame) -> DataFrame:
     """Each history row with the same series' count of the calendar month before."""
-    month_start = F.try_to_date(F.concat(F.col("month"), F.lit("-01")), "yyyy-MM-dd")
-    well_formed = F.col("month").rlike(r"^[0-9]{4}-[0-9]{2}$") & month_start.isNotNull()
-    prior_month = F.when(well_formed, F.date_format(F.add_months(month_start, -1), "yyyy-MM"))
-    current = history.withColumn("_prior", prior_month)
-    previous = history.select(
-        F.col("month").alias("_prior"),
-        "segment",
-        "modality",
-        "size_band",
-        F.col("members").alias("previous"),
-    )
-    joined = current.join(previous, ["_prior", "segment", "modality", "size_band"], "left")
-    return joined.select(
-        *HISTORY_KEYS,
-        "members",
-        "previous",
-        (F.col("members") - F.col("previous")).alias("change"),
+    start = F.when(F.col("month").rlike(r"^[0-9]{4}-[0-9]{2}\z"), F.try_to_date(F.concat("month", F.lit("-01")), "yyyy-MM-dd"))
+    # Rows without a valid month come first and precede none.
+    series = Window.partitionBy("segment", "modality", "size_band").orderBy(F.asc_nulls_first("_start"))
+    follows = F.lag("_start").over(series) == F.add_months("_start", -1)
+    return (
+        history.withColumn("_start", start)
+        .withColumn("previous", F.when(follows, F.lag("members").over(series)))
+        .select(*HISTORY_KEYS, "members", "previous", (F.col("members") - F.col("previous")).alias("change"))
     )
 
 

@@ -13,6 +13,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from carelake.plans import annual, documents, history, quarterly
 from carelake.rules import DEFAULT_RULES, Rules
@@ -81,11 +82,14 @@ def annual_refresh(
     """Dental and medical yearly indicators with their extracts and documents.
 
     `ledger_lines` holds the readable fourth-quarter lines; a year whose
-    archive could not be read is simply absent and drops from its segment.
+    archive could not be read is simply absent and drops from its segment. The
+    lines are read once, into sums per operator and account.
     """
     dental_ids = annual.dental_operator_set(operators, rules)
-    dental_values = annual.fourth_quarter_values(ledger_lines, rules.dental_years, rules)
-    medical_values = annual.fourth_quarter_values(ledger_lines, rules.medical_years, rules)
+    years = sorted({*rules.dental_years, *rules.medical_years})
+    values = checkpointed(annual.summed_values(annual.fourth_quarter_values(ledger_lines, years, rules), rules))
+    dental_values = values.where(F.col("year").isin(*rules.dental_years))
+    medical_values = values.where(F.col("year").isin(*rules.medical_years))
 
     dental_rows = annual.dental_annual(dental_values, dental_ids, rules)
     medical_rows = annual.medical_annual(medical_values, rules)
