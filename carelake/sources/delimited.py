@@ -113,13 +113,13 @@ def read_registry_latin1(spark: SparkSession, paths: str | Sequence[str]) -> Dat
     return rows.drop("file_name")
 
 
-def read_member_csv(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+def read_member_csv(spark: SparkSession, paths: str | Sequence[str], with_file_name: bool = False) -> DataFrame:
     """Member files (CP1252, one per state): short lines are padded with nulls,
     extra trailing fields ignored; record_id is a long, the rest text. Files
     are matched by header name, so a file with reordered columns still reads
-    right."""
+    right. With `with_file_name` the rows carry the name of their file."""
     rows = _read_by_header(spark, paths, MEMBER_COLUMNS, ("record_id",), "windows-1252", False, ("operator_id",), mode="PERMISSIVE")
-    return rows.drop("file_name")
+    return rows if with_file_name else rows.drop("file_name")
 
 
 def read_ledger_csv(spark: SparkSession, paths: str | Sequence[str], with_file_name: bool = False) -> CheckedRead:

@@ -61,7 +61,11 @@ def iter_first_sheet_cells(data: bytes | io.IOBase) -> Iterator[tuple[int, int,
         shared = [_text_of(si) for si in ET.fromstring(zf.read("xl/sharedStrings.xml")).iter(f"{MAIN}si")]
     with zf.open(_first_sheet_path(zf)) as sheet:
         row_no, col_no = 0, 0
-        for _, node in ET.iterparse(sheet, events=("end",)):
+        for event, node in ET.iterparse(sheet, events=("start", "end")):
+            if event == "start":
+                if node.tag == f"{MAIN}row":  # rows and cells without a reference follow the ones before
+                    row_no, col_no = int(node.get("r") or row_no + 1), 0
+                continue
             if node.tag == f"{MAIN}row":
                 node.clear()
                 continue

@@ -2,6 +2,7 @@
 lines, archives, workbooks and listing pages. All names, ids and amounts
 below are invented for the tests."""
 
+import io
 import os
 import zipfile
 
@@ -191,3 +192,28 @@ def test_member_files_with_reordered_headers(spark, scratch):
     b = write(f"{scratch}/sib_ativo_AL.csv", ";".join(swapped) + "\n000777;2;sib_ativo_AL.csv;202603;AL\n", "cp1252")
     rows = {r.record_id: r for r in delimited.read_member_csv(spark, [a, b]).collect()}
     assert rows[1].operator_id == "000641" and rows[2].operator_id == "000777" and rows[2].state == "AL"
+
+
+def test_archives_may_order_their_columns_differently(spark, scratch):
+    one = make_zip(f"{scratch}/sib_ativo_SP.zip", [("p1.csv", "record_id;operator_id\n1;x\n")])
+    two = make_zip(f"{scratch}/sib_ativo_RJ.zip", [("p2.csv", "operator_id;record_id\ny;2\n")])
+    manifest = archives.unpack_archives(spark, [one, two], f"{scratch}/staged")
+    rows = archives.attach_entries(delimited.read_member_csv(spark, archives.staged_paths(manifest), with_file_name=True), manifest)
+    assert {(r.record_id, r.operator_id, r.entry) for r in rows.collect()} == {(1, "x", "p1.csv"), (2, "y", "p2.csv")}
+
+
+def test_workbook_cells_without_references_keep_their_places():
+    """A made-up sheet whose rows and cells carry no reference."""
+    sheet = "<row><c><v>1</v></c><c><v>2</v></c></row><row><c><v>3</v></c></row>"
+    main = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
+    data = io.BytesIO(build_workbook([["a"], [1.0]]))
+    with zipfile.ZipFile(data) as source:
+        parts = {n: source.read(n) for n in source.namelist()}
+    name = next(n for n in parts if n.startswith("xl/worksheets/"))
+    parts[name] = f'<worksheet xmlns="{main}"><sheetData>{sheet}</sheetData></worksheet>'.encode()
+    changed = io.BytesIO()
+    with zipfile.ZipFile(changed, "w") as target:
+        for n, content in parts.items():
+            target.writestr(n, content)
+    cells = iter_first_sheet_cells(changed.getvalue())
+    assert [(row, col, number) for row, col, _, _, number in cells] == [(1, 1, 1.0), (1, 2, 2.0), (2, 1, 3.0)]
