@@ -39,6 +39,12 @@ class FileSystem:
     def rename(self, src: str, dst: str) -> bool:
         return bool(self.fs.rename(self.path(src), self.path(dst)))
 
+    def move(self, src: str, dst: str) -> None:
+        """Give a file a new path, in a folder that may not exist yet."""
+        self.mkdirs(dst.rsplit("/", 1)[0])
+        if not self.rename(src, dst):
+            raise OSError(f"cannot move {src} to {dst}")
+
     def delete(self, p: str, recursive: bool = True) -> None:
         self.fs.delete(self.path(p), recursive)
 
