@@ -18,6 +18,8 @@ occur, and get equal scores. Only the id and the text are read.
 
 from __future__ import annotations
 
+import zlib
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -52,6 +54,17 @@ def word_hashes(docs: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(found), np.concatenate(counts)
 
 
+def packed(numbers: np.ndarray) -> bytes:
+    """The numbers compressed: the lowest bytes of all, then the next ones, so that
+    small numbers have long runs of zeros. Repeated strings are not looked for."""
+    coder = zlib.compressobj(1, strategy=zlib.Z_RLE)
+    return coder.compress(numbers.view(np.uint8).reshape(-1, numbers.itemsize).T.tobytes()) + coder.flush()
+
+
+def unpacked(data: bytes, kind: type) -> np.ndarray:
+    return np.frombuffer(zlib.decompress(data), np.uint8).reshape(np.dtype(kind).itemsize, -1).T.copy().view(kind).ravel()
+
+
 class Grams:
     """The n-grams of a block's documents."""
 
@@ -106,22 +119,22 @@ def score(docs: DataFrame, order: int = 3) -> DataFrame:
             {
                 "block": pa.array([docs["block"][0].as_py()] * len(rows), pa.int64()),
                 "part": pa.array([part for part, _, _ in rows], pa.int64()),
-                "keys": pa.array([grams.keys[a:b].tobytes() for _, a, b in rows], pa.binary()),
-                "times": pa.array([grams.times[a:b].astype(np.uint32).tobytes() for _, a, b in rows], pa.binary()),
+                "keys": pa.array([packed(np.diff(grams.keys[a:b], prepend=np.uint64(0))) for _, a, b in rows], pa.binary()),
+                "times": pa.array([packed(grams.times[a:b].astype(np.uint32)) for _, a, b in rows], pa.binary()),
             }
         )
 
     def answer(asked: pa.Table) -> pa.Table:
-        keys = [np.frombuffer(x, np.uint64) for x in asked["keys"].to_pylist()]
-        times = np.concatenate([np.frombuffer(x, np.uint32) for x in asked["times"].to_pylist()])
+        keys = [np.cumsum(unpacked(x, np.uint64), dtype=np.uint64) for x in asked["keys"].to_pylist()]
+        times = np.concatenate([unpacked(x, np.uint32) for x in asked["times"].to_pylist()])
         _, which = np.unique(np.concatenate(keys), return_inverse=True)
         totals = np.bincount(which, weights=times)[which].astype(np.uint64)
         cuts = np.cumsum([0, *map(len, keys)]).tolist()
-        return pa.table({"block": asked["block"], "part": asked["part"], "totals": pa.array([totals[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary())})
+        return pa.table({"block": asked["block"], "part": asked["part"], "totals": pa.array([packed(totals[a:b]) for a, b in zip(cuts, cuts[1:])], pa.binary())})
 
     def add_up(docs: pa.Table, answers: pa.Table) -> pa.Table:
         grams = Grams(docs, order)
-        totals = np.concatenate([np.frombuffer(x, np.uint64) for x in answers.sort_by("part")["totals"].to_pylist()])
+        totals = np.concatenate([unpacked(x, np.uint64) for x in answers.sort_by("part")["totals"].to_pylist()])
         scores = grams.scores(totals)
         mean = np.divide(scores, grams.counts, out=np.full(len(scores), np.nan), where=grams.counts > 0)
         return pa.table({"doc_id": docs["doc_id"], "n_words": pa.array(grams.counts, pa.int64()), "score": pa.array(mean, pa.float64(), from_pandas=True)})

@@ -2,9 +2,10 @@ import math
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 
-from carelake.llm import language_model
+from carelake.llm import language_model, queries
 
 
 def brute_force(texts, order):
@@ -39,3 +40,16 @@ def test_scores_equal_brute_force(spark, monkeypatch, block_bytes):
 
 def test_no_documents(spark):
     assert language_model.score(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_stored_documents_are_scored_by_trigrams(spark, scratch):
+    texts = ["a b c", "a b c", "x b d", "x b d", "a b d"]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{scratch}/documents.parquet")
+    found = {r.doc_id: r.score for r in queries.document_likelihood(spark, scratch).collect()}
+    assert [found[i] for i in range(len(texts))] == pytest.approx(brute_force(texts, 3))
+
+
+def test_packed_numbers_come_back():
+    numbers = np.array([0, 1, 255, 256, 2**64 - 1], np.uint64)
+    for some in (numbers, numbers[:1], numbers[:0]):
+        assert language_model.unpacked(language_model.packed(some), np.uint64).tolist() == some.tolist()
