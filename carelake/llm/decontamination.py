@@ -5,7 +5,8 @@ capitalised word inside a sentence are replaced by typed placeholders, and case
 and punctuation go. Windows of template words are matched with those of the
 benchmark by a hash join. A document holds an item if it has enough of the item's
 windows and fills its placeholders consistently: equal values in the item have
-equal values in the document, and different ones different ones.
+equal values in the document, and different ones different ones. Each window of the
+item is compared with one place of the document only, though it may match several.
 
 All of it is DataFrame operations. Windows of the benchmark are sent to all tasks
 only while they are few; beyond that the join shuffles.
@@ -95,23 +96,25 @@ def _consistent(docs: DataFrame, items: DataFrame, found: DataFrame, window: int
     texts = docs.join(open_slots.select("doc_id").distinct(), "doc_id", "left_semi")
     texts = texts.select("doc_id", plain_words(F.trim("text")).alias("_doc_plain"))
 
-    def covering(pair: Column) -> Column:
-        return F.filter("_slots", lambda slot: slot.between(pair["_item_at"], pair["_item_at"] + window - 1))
-
-    values = F.array_distinct(
-        F.flatten(
-            F.transform(
-                "_pairs",
-                lambda pair: F.transform(
-                    covering(pair),
-                    lambda slot: F.struct(F.col("_item_plain")[slot].alias("item"), F.get("_doc_plain", slot + pair["_offset"].cast("int")).alias("doc")),
-                ),
-            )
+    def aligned(offset: Column) -> Column:
+        """One match of each of the item's windows, the nearest to `offset`."""
+        nearest_first = F.array_sort(F.transform("_pairs", lambda p: F.struct(p["_item_at"].alias("at"), F.abs(p["_offset"] - offset).alias("far"), p["_offset"].alias("offset"))))
+        return F.transform(F.array(nearest_first), lambda all: F.filter(all, lambda p, i: (i == 0) | (F.get(all, i - 1)["at"] != p["at"])))[0]
+
+    def values(offset: Column) -> Column:
+        def of(pair: Column) -> Column:
+            covered = F.filter("_slots", lambda slot: slot.between(pair["at"], pair["at"] + window - 1))
+            return F.transform(covered, lambda slot: F.struct(F.col("_item_plain")[slot].alias("item"), F.get("_doc_plain", slot + pair["offset"].cast("int")).alias("doc")))
+
+        return F.array_distinct(F.flatten(F.transform(aligned(offset), of)))
+
+    def one_to_one(values: Column) -> Column:
+        return (F.size(F.array_distinct(F.transform(values, lambda v: v["item"]))) == F.size(values)) & (
+            F.size(F.array_distinct(F.transform(values, lambda v: v["doc"]))) == F.size(values)
         )
-    )
-    filled = open_slots.join(texts, "doc_id").withColumn("_values", values)
-    one_to_one = (F.size(F.array_distinct(F.transform("_values", lambda v: v["item"]))) == F.size("_values")) & (
-        F.size(F.array_distinct(F.transform("_values", lambda v: v["doc"]))) == F.size("_values")
-    )
+
+    offsets = F.array_distinct(F.transform("_pairs", lambda p: p["_offset"]))
+    fits = F.exists(offsets, lambda offset: F.exists(F.array(values(offset)), one_to_one))
     columns = ["doc_id", "item_id", "_found", "_n"]
-    return joined.where(F.size("_slots") == 0).select(*columns).unionByName(filled.where(one_to_one).select(*columns))
+    filled = open_slots.join(texts, "doc_id").where(fits)
+    return joined.where(F.size("_slots") == 0).select(*columns).unionByName(filled.select(*columns))

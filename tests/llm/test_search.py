@@ -38,3 +38,10 @@ def test_items_are_found_with_other_values_only_if_consistent(spark):
     found = decontamination.find_items(docs, benchmark)
     assert sorted((r.doc_id, r.item_id) for r in found.collect()) == [(0, 1), (1, 1)]
     assert decontamination.find_items(docs, benchmark.limit(0)).count() == 0
+
+
+def test_items_with_repeating_windows_are_found(spark):
+    items = ["Continue the series 2, 4, 6, 8, 10, 12, 14", "Ann has 3 apples, Bob has 5 apples, Carl has 7 apples"]
+    docs = spark.createDataFrame([(i, f"Some words before it. {t} and some after.") for i, t in enumerate(items)], "doc_id long, text string")
+    found = decontamination.find_items(docs, spark.createDataFrame(list(enumerate(items)), "item_id long, text string"))
+    assert sorted((r.doc_id, r.item_id) for r in found.collect()) == [(0, 0), (1, 1)]
