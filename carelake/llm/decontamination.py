@@ -8,6 +8,10 @@ windows and fills its placeholders consistently: equal values in the item have
 equal values in the document, and different ones different ones. Each window of the
 item is compared with one place of the document only, though it may match several.
 
+A capitalised word that starts a sentence may be a name or not. So there are two
+templates of each text, and an item is found by either: one keeps such words, the
+other takes them for names unless they are common first words.
+
 All of it is DataFrame operations. Windows of the benchmark are sent to all tasks
 only while they are few; beyond that the join shuffles.
 
@@ -33,12 +37,23 @@ UNITS = "mm|cm|m|km|mi|miles?|feet|ft|inch(?:es)?|g|kg|mg|lb|lbs|pounds?|tons?|l
 # Every word with a digit becomes NUMBER, so no other word equals a placeholder.
 NUMBER, UNIT, NAME = "0", "0u", "0n"
 
+FIRST_WORDS = "a|an|the|this|that|these|those|there|here|it|its|he|she|they|we|you|i|his|her|their|our|your|my|who|whom|whose|what|which|when|where|why|how|if|is|are|was|were|do|does|did|can|could|will|would|should|has|have|had|in|on|at|of|for|from|to|by|with|as|after|before|during|and|or|but|so|then|each|every|all|some|one|no|not|let|find|solve|calculate|compute|determine|continue|complete|choose|suppose|consider|given|explain|write"
 
-def template(text: Column) -> Column:
-    """The words of a text as a template, one for each word of the text."""
+
+def marked(text: Column) -> Column:
+    """The text with placeholders for numbers, units and names inside sentences."""
     text = F.regexp_replace(F.coalesce(text, F.lit("")), r"[^\s\d]*\d\S*", NUMBER)
     text = F.regexp_replace(text, rf"(?<=(?<!\S)0\s)(?i:{UNITS})(?![^\s.,;:!?)])", UNIT)
-    text = F.regexp_replace(text, r"(?<=[\p{Ll}0,;] )\p{Lu}[\p{L}'’-]*", NAME)
+    return F.regexp_replace(text, r"(?<=[\p{Ll}0,;] )\p{Lu}[\p{L}'’-]*", NAME)
+
+
+def with_first_names(text: Column) -> Column:
+    """The marked text with placeholders also for names that start a sentence."""
+    return F.regexp_replace(text, rf"(?<!\S)[^\p{{L}}\p{{Nd}}\s]*(?!(?i:{FIRST_WORDS})(?!\p{{L}}))\p{{Lu}}[\p{{L}}'’-]*", NAME)
+
+
+def template(text: Column) -> Column:
+    """The words of a marked text as a template, one for each word of the text."""
     return F.split(F.lower(F.regexp_replace(text, r"[^\p{L}\p{Nd}\s]+", "")), r"\s+")
 
 
@@ -58,29 +73,46 @@ def windows(words: Column, length: int) -> Column:
     return F.transform(F.array(words), of)[0]
 
 
+def named_windows(words: str, named: str, length: int) -> Column:
+    """(_at, _hash, _by_name) of all windows of `words`, and again, by name, of
+    those that differ in `named`. Both are columns with as many words."""
+    last = F.greatest(F.size(words) - length, F.lit(0))
+    differing = F.filter(F.sequence(F.lit(0), F.size(words) - 1), lambda i: F.col(words)[i] != F.col(named)[i])
+    starts = F.array_distinct(F.flatten(F.transform(differing, lambda i: F.sequence(F.least(F.greatest(i - length + 1, F.lit(0)), last), F.least(i, last)))))
+
+    def window(column: str, by_name: bool):
+        return lambda at: F.struct(at.alias("_at"), F.xxhash64(F.slice(column, at + 1, length)).alias("_hash"), F.lit(by_name).alias("_by_name"))
+
+    return F.concat(F.transform(F.sequence(F.lit(0), last), window(words, False)), F.transform(starts, window(named, True)))
+
+
 def find_items(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, similarity: float = SIMILARITY) -> DataFrame:
     """(doc_id, item_id, similarity) for every benchmark item (item_id, text)
     that a document holds; `similarity` is the share of its windows found."""
     items = benchmark.where(F.length(F.trim("text")) > 0).select("item_id", F.trim("text").alias("_text"))
-    items = items.select("item_id", template(F.col("_text")).alias("_words"), plain_words(F.col("_text")).alias("_item_plain"))
+    items = items.select("item_id", marked(F.col("_text")).alias("_marked"), plain_words(F.col("_text")).alias("_item_plain"))
+    items = items.withColumn("_named", F.explode(F.array(F.lit(False), F.lit(True)))).select(
+        "item_id", "_named", "_item_plain", template(F.when(F.col("_named"), with_first_names(F.col("_marked"))).otherwise(F.col("_marked"))).alias("_words")
+    )
     wanted = checkpointed(
         items.withColumn("_hashes", windows(F.col("_words"), window)).select(
-            "item_id", "_item_plain", "_words", F.size("_hashes").alias("_n"), F.posexplode("_hashes").alias("_item_at", "_hash")
+            "item_id", "_named", F.size("_hashes").alias("_n"), F.posexplode("_hashes").alias("_item_at", "_hash")
         )
     )
     known = wanted.select("_hash").distinct()
     if known.count() <= MOST_BROADCAST_WINDOWS:
         known = F.broadcast(known)
-    hashed = docs.select("doc_id", F.posexplode(windows(template(F.trim("text")), window)).alias("_at", "_hash"))
+    texts = docs.select("doc_id", marked(F.trim("text")).alias("_marked"))
+    texts = texts.select("doc_id", template(F.col("_marked")).alias("_words"), template(with_first_names(F.col("_marked"))).alias("_first_named"))
+    hashed = texts.select("doc_id", F.inline(named_windows("_words", "_first_named", window)))
     hits = checkpointed(hashed.join(known, "_hash", "left_semi"))
     # An item lies in one stretch of a document: its windows keep their distance
     # from the item's start, give or take a few inserted or missing words.
-    places = wanted.select("_hash", "item_id", "_item_at", "_n")
-    matched = hits.join(places, "_hash").withColumn("_shift", F.floor((F.col("_at") - F.col("_item_at")) / F.lit(8)))
+    matched = hits.join(wanted, "_hash").where(F.col("_named") | ~F.col("_by_name")).withColumn("_shift", F.floor((F.col("_at") - F.col("_item_at")) / F.lit(8)))
     near = F.explode(F.array(F.col("_shift"), F.col("_shift") + 1))
     found = (
-        matched.select("doc_id", "item_id", "_n", "_item_at", near.alias("_shift"), (F.col("_at") - F.col("_item_at")).alias("_offset"))
-        .groupBy("doc_id", "item_id", "_shift")
+        matched.select("doc_id", "item_id", "_named", "_n", "_item_at", near.alias("_shift"), (F.col("_at") - F.col("_item_at")).alias("_offset"))
+        .groupBy("doc_id", "item_id", "_named", "_shift")
         .agg(F.count_distinct("_item_at").alias("_found"), F.first("_n").alias("_n"), F.collect_set(F.struct("_item_at", "_offset")).alias("_pairs"))
         .where(F.col("_found") >= F.col("_n") * similarity)
     )
@@ -91,7 +123,7 @@ def find_items(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, simi
 def _consistent(docs: DataFrame, items: DataFrame, found: DataFrame, window: int) -> DataFrame:
     """The candidates whose placeholders are filled consistently."""
     slots = items.withColumn("_slots", F.filter(F.sequence(F.lit(0), F.size("_words") - 1), lambda i: F.col("_words")[i].isin(NUMBER, UNIT, NAME)))
-    joined = found.join(slots, "item_id")
+    joined = found.join(slots, ["item_id", "_named"])
     open_slots = joined.where(F.size("_slots") > 0)
     texts = docs.join(open_slots.select("doc_id").distinct(), "doc_id", "left_semi")
     texts = texts.select("doc_id", plain_words(F.trim("text")).alias("_doc_plain"))

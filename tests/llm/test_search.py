@@ -45,3 +45,16 @@ def test_items_with_repeating_windows_are_found(spark):
     docs = spark.createDataFrame([(i, f"Some words before it. {t} and some after.") for i, t in enumerate(items)], "doc_id long, text string")
     found = decontamination.find_items(docs, spark.createDataFrame(list(enumerate(items)), "item_id long, text string"))
     assert sorted((r.doc_id, r.item_id) for r in found.collect()) == [(0, 0), (1, 1)]
+
+
+def test_names_that_start_a_sentence_may_change(spark):
+    item = "Ann has 3 apples. Bob has 5 apples. How many apples do they have together?"
+    texts = [
+        item.replace("Ann", "Mary").replace("Bob", "Tom"),
+        item.replace("Ann", "Mary").replace("Bob", "Mary"),  # two people became one
+        "as they say: " + item.lower(),
+        "Paris is the capital of France.",
+    ]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, item), (2, "What is the capital of France?")], "item_id long, text string")
+    assert sorted((r.doc_id, r.item_id) for r in decontamination.find_items(docs, benchmark).collect()) == [(0, 1), (2, 1)]
