@@ -7,8 +7,9 @@ documents that hold benchmark items go, and the rest is encoded. Each stage take
 result is written before the next one starts, so a lost executor costs at most the
 stage at work.
 
-Null and empty texts pass a stage unless its operator decides against them; rows
-that repeat a doc_id are treated as copies; an empty table stays empty; further
+Null and empty texts pass a stage unless its operator decides against them. Each
+row is judged by its own text, also if its doc_id is null or stands on other rows;
+only rows equal in doc_id and text are copies. An empty table stays empty; further
 columns are carried along.
 """
 
@@ -25,17 +26,32 @@ from carelake.sources.tables import read_table
 GOOD_QUALITY = 0.7
 
 
+def with_row_key(docs: DataFrame) -> DataFrame:
+    """The documents with `_row`, never null and equal only for equal id and text."""
+    return docs.withColumn("_row", F.xxhash64("doc_id", "text"))
+
+
+def by_row_key(keyed: DataFrame) -> DataFrame:
+    """The texts with the row key as their doc_id."""
+    return keyed.select(F.col("_row").alias("doc_id"), "text")
+
+
 def keep_good_quality(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """The documents that the quality classifier accepts."""
+    keyed = with_row_key(docs)
     labels = learning.training_labels(read_table(spark, tables, "labels"), "quality")
-    good = quality.score(docs, labels).where(F.col("score") >= GOOD_QUALITY).select("doc_id").distinct()
-    return docs.join(good, "doc_id", "left_semi")
+    labels = keyed.join(labels, "doc_id").select(F.col("_row").alias("doc_id"), "label").distinct()
+    good = quality.score(by_row_key(keyed), labels).where(F.col("score") >= GOOD_QUALITY)
+    return keyed.join(good.select(F.col("doc_id").alias("_row")).distinct(), "_row", "left_semi").select(docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """The document with the smallest id of each near-duplicate group."""
-    first = simhash.near_duplicates(docs, shingle_words=3, distance=2).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    """The document with the smallest id of each near-duplicate group; a null id is
+    the smallest, and among equal ids a hash of the text decides."""
+    keyed = docs.withColumn("_row", F.struct("doc_id", F.xxhash64("text").alias("text")))
+    found = simhash.near_duplicates(by_row_key(keyed), shingle_words=3, distance=2)
+    first = found.where("doc_id = component_id").select(F.col("doc_id").alias("_row")).distinct()
+    return keyed.join(first, "_row", "left_semi").dropDuplicates(["_row"]).select(docs.columns)
 
 
 def cut_repeated_strings(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
@@ -52,8 +68,9 @@ def cut_repeated_strings(spark: SparkSession, docs: DataFrame, tables: str) -> D
 
 def drop_benchmark_holders(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """The documents that hold no benchmark item."""
-    found = decontamination.find_items(docs, read_table(spark, tables, "benchmark"))
-    return docs.join(found.select("doc_id").distinct(), "doc_id", "left_anti")
+    keyed = with_row_key(docs)
+    found = decontamination.find_items(by_row_key(keyed), read_table(spark, tables, "benchmark"))
+    return keyed.join(found.select(F.col("doc_id").alias("_row")).distinct(), "_row", "left_anti").select(docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
