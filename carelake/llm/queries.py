@@ -11,7 +11,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelake.llm import bpe, decontamination, language_model, learning, neighbours, quality, simhash, suffix_dedup, token_files, toxicity
+from carelake.llm import bpe, decontamination, embedding_duplicates, language_model, learning, neighbours, quality, simhash, suffix_dedup, token_files, toxicity
 from carelake.session import work_folder
 from carelake.sources.tables import read_table
 
@@ -97,3 +97,10 @@ def nearest_embeddings(spark: SparkSession, tables: str) -> DataFrame:
     """The ten nearest vectors of every hundredth embedding."""
     vectors = read_table(spark, tables, "embeddings")
     return neighbours.nearest(vectors, vectors.where("vec_id % 100 = 0"), k=10)
+
+
+def linked_embeddings(spark: SparkSession, tables: str) -> DataFrame:
+    """Every embedding's links to others of its label at a cosine of 0.93 or more, and
+    the one that stands for all it is connected to."""
+    found = embedding_duplicates.near_duplicates(read_table(spark, tables, "embeddings"), cosine=0.93)
+    return found.withColumn("kept", F.coalesce(F.col("vec_id") == F.col("component_id"), F.lit(False)))
