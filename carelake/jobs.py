@@ -279,6 +279,14 @@ def medical_annual_document(spark: SparkSession, tables: str, output: str | None
     )
 
 
+def dental_overview_document(spark: SparkSession, tables: str, output: str | None = None, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The dental board document: yearly figures with the combined ratio, and members'
+    shares by contract type."""
+    overview = annual.dental_overview(_values(spark, tables, rules.dental_overview_years, rules), dental_operator_set(spark, tables, rules), rules)
+    shares = annual.contract_shares(read_table(spark, tables, "member_records"), rules)
+    return documents.dental_overview_document(spark, overview, shares, output or work_folder(spark, "dental-overview"))
+
+
 def quarterly_refresh(spark: SparkSession, tables: str, output: str | None = None, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The whole quarterly chain over the stored input tables."""
     inputs = refresh.QuarterlyInputs(

@@ -108,6 +108,35 @@ def dental_annual(values: DataFrame, dental_ids: DataFrame, rules: Rules = DEFAU
     )
 
 
+def dental_overview(values: DataFrame, dental_ids: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Per year with lines, over the dental operators: revenue and absolute claims in
+    billions, the loss ratio, and the combined ratio, which counts overhead as well."""
+    acct, zero = F.col("account"), F.lit(0).cast(rules.amount_type)
+    accounts = {"r": rules.dental_revenue_accounts, "c": rules.dental_claims_accounts, "e": rules.dental_overhead_accounts}
+    ids = broadcast_if_bounded(dental_ids.select("operator_id", F.lit(True).alias("dental")), rules.broadcast_max_bytes)
+    sums = {k: F.sum(F.when(F.col("dental") & acct.isin(*codes), F.col("value")).otherwise(zero)) for k, codes in accounts.items()}
+    per_account = summed_values(values, rules).join(ids, "operator_id", "left")
+    totals = per_account.groupBy("year").agg(sums["r"].alias("r"), F.abs(sums["c"]).alias("c"), F.abs(sums["e"]).alias("e"))
+    return totals.select(
+        F.col("year").cast("string").alias("year"),
+        to_billions("r", rules.medical_billions_places).alias("revenue"),
+        to_billions("c", rules.medical_billions_places).alias("claims"),
+        loss_ratio("c", "r", rules.loss_ratio_places).alias("loss_ratio"),
+        loss_ratio(F.col("c") + F.col("e"), "r", rules.loss_ratio_places).alias("combined_ratio"),
+    )
+
+
+def contract_shares(members: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Each listed contract type's percentage of their dental member rows, repeats
+    counted, in the order of the list."""
+    kinds = {name: F.count_if(F.col("contract_type") == kind) for name, kind in rules.contract_shares}
+    dental = members.where(F.col("coverage") == rules.dental_coverage)
+    counts = dental.agg(*(count.alias(f"n{i}") for i, count in enumerate(kinds.values())))
+    total = sum((F.col(f"n{i}") for i in range(len(kinds))), F.lit(0))
+    rows = [F.struct(F.lit(i).alias("position"), F.lit(name).alias("name"), loss_ratio(F.col(f"n{i}"), total, 1).alias("share")) for i, name in enumerate(kinds)]
+    return counts.select(F.inline(F.array(*rows)))
+
+
 def medical_annual(values: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Medical revenue, absolute claims (in billions) and loss ratio per year,
     over all operators; a year with lines but no medical account gives zeros."""
@@ -220,6 +249,26 @@ DENTAL_ANNUAL_SQL = _dental_annual_sql(_R.dental_years)
 DENTAL_ANNUAL_ALL_YEARS_SQL = _dental_annual_sql(None)
 
 
+_SUM = "sum(CASE WHEN account IN ({codes}) AND d.operator_id IS NOT NULL THEN value ELSE 0 END)"
+_RATIO = "CASE WHEN r > 0 THEN CAST(round(CAST({part} AS DECIMAL(38,6)) * 100 / r, 1) AS DOUBLE) ELSE 0.0 END"
+_KINDS = _q(kind for _, kind in _R.contract_shares)
+DENTAL_OVERVIEW_SQL = (
+    f"WITH {_values_cte(_R.dental_overview_years)}, {_DENTAL_CTE}, t AS (SELECT CAST(year AS VARCHAR) AS nome, "
+    f"CAST({_SUM.format(codes=_q(_R.dental_revenue_accounts))} AS DECIMAL(38,2)) AS r, "
+    f"CAST(abs({_SUM.format(codes=_q(_R.dental_claims_accounts))}) AS DECIMAL(38,2)) AS c, "
+    f"CAST(abs({_SUM.format(codes=_q(_R.dental_overhead_accounts))}) AS DECIMAL(38,2)) AS e "
+    "FROM vals v LEFT JOIN dental d ON v.operator_id = d.operator_id GROUP BY year), "
+    f"m AS (SELECT contract_type, count(*) AS n FROM member_records WHERE coverage = '{_R.dental_coverage}' "
+    f"AND contract_type IN ({_KINDS}) GROUP BY 1), "
+    f"k(name, kind) AS (VALUES {', '.join(f"('{n}', '{k}')" for n, k in _R.contract_shares)}) "
+    "SELECT 'evoluçãoGeral' AS list, nome, CAST(round(r / 1000000000, 2) AS DOUBLE) AS receita, "
+    f"CAST(round(c / 1000000000, 2) AS DOUBLE) AS \"despesaAssistencial\", {_RATIO.format(part='c')} AS sinistralidade, "
+    f"{_RATIO.format(part='(c + e)')} AS combinado, CAST(NULL AS DOUBLE) AS share FROM t UNION ALL "
+    "SELECT 'dadosSegmentacaoOdonto', name, NULL, NULL, NULL, NULL, coalesce(CAST(round(CAST(n AS DECIMAL(38,6)) * 100 / "
+    "(SELECT sum(n) FROM m), 1) AS DOUBLE), 0.0) FROM k LEFT JOIN m ON kind = contract_type"
+)
+
+
 def _medical_annual_sql(years: Sequence[int] | None) -> str:
     places = _R.medical_billions_places
     return (

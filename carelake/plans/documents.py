@@ -7,6 +7,7 @@ read back from what was written, so the result is the published content.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from carelake.operators import with_positions
 from carelake.plans import annual, history, quarterly
 from carelake.plans.history import HISTORY_KEYS
 from carelake.rules import DEFAULT_RULES, Rules
-from carelake.sinks.documents import publish_lines, json_record, read_json_records, write_delimited, write_json_array
+from carelake.sinks.documents import publish_lines, json_record, read_json_records, write_delimited, write_json_array, write_json_lists
 from carelake.sinks.workbooks import write_workbooks
 from carelake.sources.workbook import cell_text, read_workbook_cells
 
@@ -163,6 +164,37 @@ def medical_annual_document(spark: SparkSession, annual_rows: DataFrame, years:
     return numbered.select("position", *[F.col(c).alias(h) for h, c in fields])
 
 
+OVERVIEW_FIELDS = (
+    ("ano", "year"),
+    ("receita", "revenue"),
+    ("despesaAssistencial", "claims"),
+    ("sinistralidade", "loss_ratio"),
+    ("combinado", "combined_ratio"),
+)
+SHARE_FIELDS = (("nome", "name"), ("share", "share"))
+SHARES_KEY = "dadosSegmentacaoOdonto"
+
+
+def dental_overview_document(
+    spark: SparkSession, overview: DataFrame, shares: DataFrame, folder: str, updated: datetime | None = None
+) -> DataFrame:
+    """dados_odonto.json of the dental board: yearly figures and members' shares by
+    contract type under keys of their own, with the time of the update. Returns the
+    records of both lists read back, tagged by `list`; columns of the other are null.
+
+    The document has one row per year and contract type, so it is read as a whole.
+    """
+    lists = {MEDICAL_DOCUMENT_KEY: (overview, OVERVIEW_FIELDS, "year"), SHARES_KEY: (shares, SHARE_FIELDS, "position")}
+    stamp = (updated or datetime.now()).strftime("%d/%m/%Y %H:%M")
+    target = write_json_lists(spark, lists, {"ultima_atualizacao": stamp}, f"{folder}/dados_odonto.json")
+    years = "ano: string, receita: double, despesaAssistencial: double, sinistralidade: double, combinado: double"
+    schema = f"`{MEDICAL_DOCUMENT_KEY}` array<struct<{years}>>, {SHARES_KEY} array<struct<nome: string, share: double>>"
+    written = spark.read.schema(schema).option("multiLine", "true").json(target)
+    yearly = written.select(F.lit(MEDICAL_DOCUMENT_KEY).alias("list"), F.inline(MEDICAL_DOCUMENT_KEY)).withColumnRenamed("ano", "nome")
+    shared = written.select(F.lit(SHARES_KEY).alias("list"), F.inline(SHARES_KEY))
+    return yearly.unionByName(shared, allowMissingColumns=True)
+
+
 # Expected results as DuckDB SQL over the input tables -----------------------
 
 DASHBOARD_DOCUMENT_SQL = (

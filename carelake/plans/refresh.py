@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from carelake.plans import annual, documents, history, quarterly
 from carelake.rules import DEFAULT_RULES, Rules
+from carelake.sinks.published import publish_together
 from carelake.sinks.tables import commit_version, current_version, new_version_folder, read_current, replace_table
 from carelake.sources import delimited, workbook
 from carelake.sources.optional import read_optional
@@ -43,6 +44,7 @@ def quarterly_refresh(
 ) -> DataFrame:
     """Rebuild the registry, operator size and ledger tables under `output`,
     then publish the audit extract, the financial workbooks and the dashboard.
+    `output`/published/dashboard.json is always the newest complete dashboard.
     Returns the dashboard rows read from the stored tables."""
     tables = {
         "registry": f"{output}/tables/registry",
@@ -69,6 +71,7 @@ def quarterly_refresh(
     published = new_version_folder(f"{output}/dashboard")
     documents.dashboard_document(spark, board, published)
     commit_version(spark, published)
+    publish_together(spark, {"dashboard.json": f"{published}/dashboard.json"}, f"{output}/published")
     return board
 
 
@@ -99,6 +102,7 @@ def annual_refresh(
     documents.dental_annual_document(spark, dental_rows, rules.dental_years, folder)
     documents.medical_annual_document(spark, medical_rows, rules.medical_years, folder)
     commit_version(spark, folder)
+    publish_together(spark, {name: f"{folder}/{name}" for name in ("dados_odonto.json", "dados_medico.json")}, f"{output}/published")
     return annual.annual_indicators(dental_rows, medical_rows, rules)
 
 

@@ -62,9 +62,21 @@ class Rules:
     # Eight codes, 41111 to 41181: 41191 is not a medical claims account.
     medical_claims_accounts: tuple[str, ...] = ("41111", "41121", "41131", "41141", "41151", "41161", "41171", "41181")
 
+    # Selling and administration, which the combined ratio adds to the claims.
+    dental_overhead_accounts: tuple[str, ...] = ("43", "46")
+
+    # Contract types of the dental board document, by the names it shows.
+    contract_shares: tuple[tuple[str, str], ...] = (
+        ("Empresarial", "Coletivo empresarial"),
+        ("Individual", "Individual ou familiar"),
+        ("Adesão", "Coletivo por adesão"),
+    )
+    dental_coverage: str = "Odontológico"
+
     snapshot_month: str = "2026-03"
     dental_years: tuple[int, ...] = (2024,)
     medical_years: tuple[int, ...] = (2024, 2025)
+    dental_overview_years: tuple[int, ...] = (2024, 2025)
 
     # Money is exact decimal text with ',' as the decimal mark.
     amount_precision: int = 20

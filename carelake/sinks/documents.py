@@ -2,22 +2,26 @@
 as the consumers of the dashboard expect.
 
 Record lines are rendered and written in parallel as text parts, in the
-order of the parts; the parts are then joined into the one published file
+order of the parts; a task then joins the parts into the one published file
 by streaming them in order. Nothing is collected: the file is never held
-whole in any process. Outputs are written to a new folder and the finished
+whole in any process, and none of it passes the Spark driver. Outputs are written to a new folder and the finished
 file is moved into place last, so a failed run never leaves half a document.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carelake.operators import with_positions
 from carelake.session import apply_runtime_options
 from carelake.sinks.hadoop_fs import FileSystem
+from carelake.sources.files import join_files
 
 
 def _write_lines(lines: DataFrame, folder: str, encoding: str) -> None:
@@ -59,9 +63,9 @@ def publish_lines(
     fs.write_bytes(f"{staging}/head", head.encode(encoding))
     fs.write_bytes(f"{staging}/tail", tail.encode(encoding))
     first = body[0] if (leading_separator and body) else None
-    fs.concatenate(f"{staging}/document", [f"{staging}/head", *body, f"{staging}/tail"], skip_first_byte_of=first)
     if fs.exists(target):
         raise FileExistsError(target)
+    join_files(spark, [f"{staging}/head", *body, f"{staging}/tail"], f"{staging}/document", skip_first_byte_of=first)
     fs.rename(f"{staging}/document", target)
     fs.delete(staging)
     return target
@@ -90,6 +94,27 @@ def write_json_array(
     return publish_lines(spark, lines, target, "[\n", "]\n", "UTF-8", leading_separator=True)
 
 
+def write_json_lists(
+    spark: SparkSession,
+    lists: Mapping[str, tuple[DataFrame, Sequence[tuple[str, Column | str]], Column | str]],
+    metadata: Mapping[str, str],
+    target: str,
+) -> str:
+    """Write one UTF-8 JSON object: `metadata`, and under each key of `lists` an array of
+    its rows with the given fields, in the order of the given column. Every object sits
+    on its own line."""
+    lines = []
+    for place, (key, (df, fields, order)) in enumerate(lists.items()):
+        numbered = with_positions(df, [order], "_position")
+        comma = F.when(F.col("_position") > 1, ",").otherwise("")
+        lines.append(numbered.select(F.lit(place).alias("_list"), "_position", F.concat(comma, json_record(fields)).alias("value")))
+        ends = [(place, 0, f"{json.dumps(key, ensure_ascii=False)}: ["), (place, None, "]" if place == len(lists) - 1 else "],")]
+        lines.append(spark.createDataFrame(ends, "_list int, _position long, value string"))
+    every = reduce(DataFrame.unionByName, lines).orderBy("_list", F.asc_nulls_last("_position")).select("value")
+    head = '{"metadata": ' + json.dumps(dict(metadata), ensure_ascii=False) + ",\n"
+    return publish_lines(spark, every, target, head, "}\n", "UTF-8", leading_separator=False)
+
+
 def csv_field(c: Column, sep: str) -> Column:
     """Text of a CSV field: quoted when it holds the separator, a quote or a line
     break, with inner quotes doubled; null is an empty field."""

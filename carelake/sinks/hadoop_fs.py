@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 class FileSystem:
     def __init__(self, spark: SparkSession, path: str):
         self._jvm = spark._jvm
+        self._gateway = spark.sparkContext._gateway
         self._conf = spark._jsc.hadoopConfiguration()
         self.fs = self.path(path).getFileSystem(self._conf)
 
@@ -48,19 +49,19 @@ class FileSystem:
     def delete(self, p: str, recursive: bool = True) -> None:
         self.fs.delete(self.path(p), recursive)
 
-    def concatenate(self, target: str, parts: list[str], skip_first_byte_of: str | None = None) -> None:
-        """Write `parts` one after another into `target`, streaming in bounded
-        buffers; `skip_first_byte_of` names a part whose first byte is dropped."""
-        io_utils = self._jvm.org.apache.hadoop.io.IOUtils
-        out = self.fs.create(self.path(target), True)
+    def replace(self, src: str, dst: str) -> None:
+        """Give a file the path `dst` in one step, whatever lies there: a reader of
+        `dst` finds the old file or the new one."""
+        source, target = (self.fs.makeQualified(self.path(p)) for p in (src, dst))
+        overwrite = getattr(self._jvm.org.apache.hadoop.fs, "Options$Rename")
+        options = self._gateway.new_array(overwrite, 1)
+        options[0] = overwrite.OVERWRITE
+        self._jvm.org.apache.hadoop.fs.FileContext.getFileContext(target.toUri(), self._conf).rename(source, target, options)
+
+    def read_text(self, p: str) -> str:
+        """A small UTF-8 file."""
+        stream = self.fs.open(self.path(p))
         try:
-            for part in parts:
-                stream = self.fs.open(self.path(part))
-                try:
-                    if part == skip_first_byte_of:
-                        stream.read()
-                    io_utils.copyBytes(stream, out, 1 << 16, False)
-                finally:
-                    stream.close()
+            return str(self._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
         finally:
-            out.close()
+            stream.close()

@@ -8,7 +8,7 @@ numeric ids named in each schema.
 from __future__ import annotations
 
 import codecs
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import pandas as pd
@@ -66,6 +66,21 @@ def _reader(spark: SparkSession, schema: T.StructType, encoding: str, **options)
     return reader
 
 
+def _read_csv(spark: SparkSession, schema: T.StructType, encoding: str, files: Sequence[str], **options) -> DataFrame:
+    return _reader(spark, schema, encoding, **options).csv(files)
+
+
+def _read_quoted_lines(spark: SparkSession, schema: T.StructType, encoding: str, files: Sequence[str], **options) -> DataFrame:
+    """As `_read_csv`, but each line is also judged as a whole: the parser takes a
+    quote that the last field leaves open for closed, while a line with an odd number
+    of quotes is malformed, whichever field is open."""
+    whole = _reader(spark, text_schema(["line"]), encoding, quote="").option("sep", "\u0001").csv(files)
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema)
+    quotes = F.length("line") - F.length(F.replace("line", F.lit('"')))
+    fields = whole.select("line", F.from_csv("line", columns, {"sep": ";", **options}).alias("f"), F.col("_metadata.file_name").alias("file_name"))
+    return fields.select("f.*", "line", "file_name").withColumn(CORRUPT, F.when(quotes % 2 == 1, F.col("line")).otherwise(F.col(CORRUPT))).drop("line")
+
+
 @dataclass(frozen=True)
 class CheckedRead:
     """Well-formed rows of a read, and the raw text of the lines dropped."""
@@ -128,7 +143,7 @@ def read_ledger_csv(spark: SparkSession, paths: str | Sequence[str], with_file_n
     `with_file_name` the rows carry the name of the file they came from."""
     raw = _read_by_header(
         spark, paths, LEDGER_COLUMNS, ("line_id",), "windows-1252", True, ("period", "operator_id", "account", "opening", "closing"),
-        quote='"', escape='"', mode="PERMISSIVE", columnNameOfCorruptRecord=CORRUPT,
+        read=_read_quoted_lines, quote='"', escape='"', mode="PERMISSIVE", columnNameOfCorruptRecord=CORRUPT,
     )
     return _checked(raw, LEDGER_COLUMNS, with_file_name)
 
@@ -190,6 +205,7 @@ def _read_by_header(
     encoding: str,
     corrupt: bool,
     required: Sequence[str],
+    read: Callable[..., DataFrame] = _read_csv,
     **options,
 ) -> DataFrame:
     """Read files whose headers may order the columns differently: each group
@@ -203,14 +219,26 @@ def _read_by_header(
         if missing := [c for c in required if c not in header]:
             raise ValueError(f"{files[0]} has no column for {', '.join(missing)}; its header is {published}")
         schema = text_schema([h if h in columns else f"_extra{i}" for i, h in enumerate(header)], longs, corrupt)
-        raw = _reader(spark, schema, encoding, **options).csv(files)
+        raw = read(spark, schema, encoding, files, **options)
+        file_name = F.col("file_name") if "file_name" in raw.columns else F.col("_metadata.file_name").alias("file_name")
         keep = [F.col(c) if c in header else F.lit(None).cast("long" if c in longs else "string").alias(c) for c in columns]
         if corrupt:
             keep.append(F.col(CORRUPT))
-        parts.append(raw.select(*keep, F.col("_metadata.file_name").alias("file_name")))
+        parts.append(raw.select(*keep, file_name))
     return _union(parts)
 
 
+def annual_header_faults(spark: SparkSession, paths: Sequence[str], encoding: str = "ISO-8859-1") -> dict[str, str]:
+    """What `read_annual_ledger` lacks in the headers of `paths`, by path."""
+    faults = {}
+    for path, header in (headers_of(spark, paths, encoding) if paths else {}).items():
+        names = {h.upper().strip() for h in header}
+        missing = [*({"REG_ANS", "CD_CONTA_CONTABIL"} - names), *([] if names & {"VL_SALDO_FINAL", "VALOR"} else ["VL_SALDO_FINAL"])]
+        if missing:
+            faults[path] = f"no column {', '.join(sorted(missing))}"
+    return faults
+
+
 def read_annual_ledger(
     spark: SparkSession, paths: Sequence[str], encoding: str = "ISO-8859-1", file_years: DataFrame | None = None
 ) -> DataFrame:

@@ -5,9 +5,16 @@ from __future__ import annotations
 
 import contextlib
 import uuid
+from collections.abc import Iterator, Sequence
 from urllib.parse import unquote, urlparse
 
+import pandas as pd
 import pyarrow.fs as pafs
+from pyspark.sql import SparkSession
+
+from carelake.session import ship_package
+
+_BUFFER = 1 << 20
 
 
 def _resolve(uri: str):
@@ -53,3 +60,26 @@ def published_output(uri: str):
             stream.close()
         fs.delete_file(temporary)
         raise
+
+
+def join_files(spark: SparkSession, parts: Sequence[str], target: str, skip_first_byte_of: str | None = None) -> None:
+    """Write `parts` one after another into the new file `target`.
+
+    A task of an executor streams them in bounded buffers, so no byte passes the Spark
+    driver; `skip_first_byte_of` names a part whose first byte is dropped.
+    """
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        with published_output(target) as joined:
+            for batch in batches:
+                for part in batch["path"]:
+                    with open_input(part) as stored:
+                        if part == skip_first_byte_of:
+                            stored.read(1)
+                        while chunk := stored.read(_BUFFER):
+                            joined.write(chunk)
+        yield pd.DataFrame({"path": [target]})
+
+    ship_package(spark)
+    ordered = spark.createDataFrame([(path,) for path in parts], "path string").coalesce(1)
+    ordered.mapInPandas(run, "path string").collect()

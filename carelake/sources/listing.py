@@ -10,28 +10,32 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _COMMENT = r"(?s)<!--.*?-->"
 # An opening <a ...> tag, any case; attribute values may be quoted either way and
 # may hold a '>'.
 _ANCHOR = r"""(?i)<a(\s(?:"[^"]*"|'[^']*'|[^>"'])*)?>"""
-_HREF_DOUBLE = r"""(?is)\shref\s*=\s*"([^"]*)\""""
-_HREF_SINGLE = r"""(?is)\shref\s*=\s*'([^']*)'"""
+# One attribute with its value, quoted either way or not at all. Values are taken
+# whole, so nothing inside them passes for another attribute.
+_ATTRIBUTE = r"""(?s)([^\s=>"'/]+)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)"""
+
+
+def attribute(tag: Column, name: str) -> Column:
+    """The value of a tag's attribute `name`, any case, verbatim; null without one."""
+    names = F.transform(F.regexp_extract_all(tag, F.lit(_ATTRIBUTE), 1), F.lower)
+    place = F.array_position(names, name)
+    value = F.get(F.regexp_extract_all(tag, F.lit(_ATTRIBUTE), 2), (place - 1).cast("int"))
+    quoted = value.startswith('"') | value.startswith("'")
+    return F.when(place > 0, F.when(quoted, F.substring(value, F.lit(2), F.length(value) - 2)).otherwise(value))
 
 
 def extract_links(pages: DataFrame) -> DataFrame:
     """(page_id, url, ordinal, href) for every anchor that has an href, in
     document order; values are verbatim, neither trimmed nor resolved."""
     tags = F.regexp_extract_all(F.regexp_replace("html", _COMMENT, ""), F.lit(_ANCHOR), 0)
-    with_href = F.filter(tags, lambda t: t.rlike(_HREF_DOUBLE) | t.rlike(_HREF_SINGLE))
-    hrefs = F.transform(
-        with_href,
-        lambda t: F.when(t.rlike(_HREF_DOUBLE), F.regexp_extract(t, _HREF_DOUBLE, 1)).otherwise(
-            F.regexp_extract(t, _HREF_SINGLE, 1)
-        ),
-    )
+    hrefs = F.filter(F.transform(tags, lambda tag: attribute(tag, "href")), lambda href: href.isNotNull())
     return pages.select("page_id", "url", F.posexplode(hrefs).alias("pos", "href")).select(
         "page_id", "url", (F.col("pos") + 1).cast("int").alias("ordinal"), "href"
     )
@@ -91,11 +95,11 @@ def latest_year(links: DataFrame, root_pattern: str = r"/balancetes/$") -> DataF
     )
 
 
-def year_files(links: DataFrame, year_col: DataFrame, suffix: str = ".zip") -> DataFrame:
-    """Files of the year folder named by the one-row `year_col` (latest_year)."""
-    pages = links.withColumn("_year", F.regexp_extract("url", r"/balancetes/([0-9]{4})/$", 1).cast("int"))
+def year_files(links: DataFrame, year_col: DataFrame, suffix: str = ".zip", root: str = "balancetes") -> DataFrame:
+    """Files of the year folder below `root` named by the one-row `year_col` (latest_year)."""
+    pages = links.withColumn("_year", F.regexp_extract("url", rf"/{root}/([0-9]{{4}})/$", 1).try_cast("int"))
     chosen = pages.join(F.broadcast(year_col.withColumnRenamed("latest_year", "_year")), "_year", "left_semi")
-    return select_files(chosen.drop("_year"), Selection("year files", r"/balancetes/[0-9]{4}/$", "", suffix))
+    return select_files(chosen.drop("_year"), Selection("year files", rf"/{root}/[0-9]{{4}}/$", "", suffix))
 
 
 # Expected results as DuckDB SQL over the listing pages --------------------

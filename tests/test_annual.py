@@ -1,10 +1,12 @@
 """The annual indicators on the hand-worked case."""
 
+import json
+from datetime import datetime
 from decimal import Decimal as D
 
 import pytest
 
-from carelake.plans import annual
+from carelake.plans import annual, documents
 from tests import fixtures
 
 ANNUAL_ROWS = [
@@ -70,3 +72,26 @@ def test_failed_year_status(spark, values):
     rows = {r.year: r for r in annual.with_year_status(measures, failures).collect()}
     assert rows["2024"].status == "ok" and rows["2024"].loss_ratio == 75.0 and rows["2024"].error is None
     assert rows["2025"].status == "failed" and rows["2025"].revenue is None and rows["2025"].error
+
+
+def test_dental_overview_and_its_document(spark, values, dental_ids, scratch):
+    overhead = spark.createDataFrame(
+        [(2024, "100002", "43", D("-90000000.00")), (2024, "100007", "46", D("10000000.00")), (2024, "100001", "43", D("5.00")), (2025, "100001", "311", D("1.00"))],
+        "year int, operator_id string, account string, value decimal(20,2)",
+    )
+    overview = annual.dental_overview(values.unionByName(overhead), dental_ids)
+    # 250 and 50 million of claims and 80 million of overhead on 800 million of revenue
+    assert sorted(map(tuple, overview.collect())) == [("2024", 0.8, 0.3, 37.5, 47.5), ("2025", 0.0, 0.0, 0.0, 0.0)]
+
+    kinds = ["Coletivo empresarial"] * 5 + ["Coletivo por adesão"] * 3 + [None, "Outro"]
+    members = spark.createDataFrame([("Odontológico", k) for k in kinds] + [("Médico-hospitalar", kinds[0])], "coverage string, contract_type string")
+    shares = annual.contract_shares(members)
+    assert [(r.name, r.share) for r in shares.orderBy("position").collect()] == [("Empresarial", 62.5), ("Individual", 0.0), ("Adesão", 37.5)]
+    assert {r.share for r in annual.contract_shares(members.limit(0)).collect()} == {0.0}
+
+    rows = documents.dental_overview_document(spark, overview, shares, scratch, updated=datetime(2026, 4, 13, 2, 29)).collect()
+    written = json.load(open(f"{scratch}/dados_odonto.json", encoding="utf-8"))
+    assert written["metadata"] == {"ultima_atualizacao": "13/04/2026 02:29"}
+    assert [r["ano"] for r in written["evoluçãoGeral"]] == ["2024", "2025"]
+    assert written["dadosSegmentacaoOdonto"][0] == {"nome": "Empresarial", "share": 62.5}
+    assert len(rows) == 5 and {r.nome for r in rows if r.receita is None} == {"Empresarial", "Individual", "Adesão"}

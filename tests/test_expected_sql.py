@@ -63,6 +63,7 @@ CASES = {
     "dental_audit_document": (jobs.dental_audit_document, documents.DENTAL_AUDIT_DOCUMENT_SQL),
     "dental_annual_document": (jobs.dental_annual_document, documents.DENTAL_ANNUAL_DOCUMENT_SQL),
     "medical_annual_document": (jobs.medical_annual_document, documents.MEDICAL_ANNUAL_DOCUMENT_SQL),
+    "dental_overview_document": (jobs.dental_overview_document, annual.DENTAL_OVERVIEW_SQL),
     "quarterly_refresh": (jobs.quarterly_refresh, quarterly.DASHBOARD_SQL),
     "extract_links": (jobs.extract_links, listing.EXTRACT_LINKS_SQL),
     "file_manifest": (jobs.file_manifest, listing.FILE_MANIFEST_SQL),

@@ -60,13 +60,15 @@ def test_ledger_csv_doubled_quotes_and_malformed_lines(spark, scratch):
         '2;"2026/1T2026.zip";"2026-01-01";"000641";"411";"Eventos";;"-5,00"\n'
         '3;"2026/1T2026.zip";"unclosed quote;x\n'
         '4;"2026/1T2026.zip";"2026-01-01"\n'
+        '5;"2026/1T2026.zip";"2026-01-01";"000641";"411";"Eventos";"1,00";"2,00\n'
+        '6;"2026/1T2026.zip";"2026-01-01";"000641";"411;"Eventos";"1,00";"2,00"\n'
     )
     read = delimited.read_ledger_csv(spark, write(f"{scratch}/1T2026.csv", header + body, encoding="cp1252"))
     rows = {r.line_id: r for r in read.rows.collect()}
     assert set(rows) == {1, 2}
     assert rows[1].description == 'Receita; mensalidades "A"' and rows[1].operator_id == " 000641\t"
     assert rows[2].opening is None
-    assert read.dropped_lines() == 2
+    assert read.dropped_lines() == 4
 
 
 def test_registry_latin1(spark, scratch):
@@ -154,6 +156,15 @@ def test_links_manifest_and_latest_year(spark):
     assert listing.latest_year(links).first().latest_year == 2026
 
 
+def test_attributes_inside_values_are_no_links(spark):
+    html = (
+        """<a title=' href="x"' href="b">1</a><a data-href="no" HREF = 'c>d'>2</a><a title="href='y'">3</a>"""
+        """<a class=plain href=e>4</a><a href="">5</a><a href="f" href="g">6</a>"""
+    )
+    pages = spark.createDataFrame([(1, "https://example.test/", html)], "page_id long, url string, html string")
+    assert [r.href for r in listing.extract_links(pages).orderBy("ordinal").collect()] == ["b", "c>d", "e", "", "f"]
+
+
 def test_listing_errors(spark):
     pages = spark.createDataFrame([(1, "https://example.test/pda/balancetes/", '<a href="x.txt">x</a>')], "page_id long, url string, html string")
     links = listing.extract_links(pages)
