@@ -39,7 +39,11 @@ INSULTS = {
     "idiot": 3.0, "moron": 3.0, "stupid": 2.5, "scum": 3.0, "worthless": 2.0, "pathetic": 2.0,
     "disgusting": 2.0, "loser": 2.5, "trash": 1.5, "clown": 1.5, "imbecile": 3.0, "bastard": 3.0,
 }
-EXCEPTIONS = ("trash can", "trash bin", "trash bag", "clown fish", "worthless bond")
+EXCEPTIONS = (
+    "trash can", "trash cans", "trash bin", "trash bins", "trash bag", "trash bags", "trash collection", "trash compactor",
+    "clown fish", "circus clown", "class clown", "worthless bond", "worthless bonds", "worthless check", "worthless stock",
+    "pathetic fallacy", "loser bracket", "loser pays", "scum line", "pond scum", "soap scum", "bastard file", "bastard sword",
+)
 
 # Letters of other scripts that look like Latin ones, and digits and signs that stand for letters.
 LOOK_ALIKES = dict(zip("авекмнорстухіјѕԁԛԝɡοαερτυνκιχ", "abekmhopctyxijsdqwgoaeptuvkix"))
@@ -85,8 +89,8 @@ def starts(text: str) -> set[str]:
     return {" " + word[:n] for word in words for n in START_LENGTHS if len(word) >= n}
 
 
-def learn_entries(labelled: DataFrame) -> dict[str, float]:
-    """Entries and weights from (text, label) rows.
+def learn_entries(labelled: DataFrame, most: int = MOST_ENTRIES) -> dict[str, float]:
+    """Entries and weights from (text, label) rows, the `most` frequent in toxic texts.
 
     A weight is the logarithm of how much oftener toxic texts hold the word
     start than others do. A longer start stays only where it tells
@@ -115,7 +119,7 @@ def learn_entries(labelled: DataFrame) -> dict[str, float]:
         .select("entry", "toxic", F.log((F.col("toxic") + 0.5 * share) / expected).alias("weight"))
         .where(F.col("weight") > LEAST_WEIGHT)
         .orderBy(F.desc("toxic"), "entry")
-        .limit(MOST_ENTRIES)
+        .limit(most)
         .collect()
     )
     entries: dict[str, float] = {}
@@ -127,32 +131,31 @@ def learn_entries(labelled: DataFrame) -> dict[str, float]:
 
 
 def automaton(entries: dict[str, float], exceptions: tuple[str, ...] = EXCEPTIONS) -> ahocorasick.Automaton:
-    """Finds the entries at word starts, and the exception phrases."""
+    """Finds the entries at word starts, and whole exception phrases."""
     found = ahocorasick.Automaton()
     for entry, weight in entries.items():
         found.add_word(entry, (len(entry), weight))
     for phrase in exceptions:
-        found.add_word(" " + phrase, (len(phrase) + 1, 0.0))
+        found.add_word(f" {phrase} ", (len(phrase) + 2, 0.0))
     found.make_automaton()
     return found
 
 
 def density(text: str, entries: ahocorasick.Automaton) -> float:
-    """Weight of all matches, an overlapped one left out, over the square root of
-    the number of words: long texts need more matches, but not in proportion."""
-    plain = folded(text)
-    total, last_start, last_weight, excepted = 0.0, -1, 0.0, False
+    """Weight of all matches over the square root of the number of words: long texts
+    need more matches, but not in proportion. Of the entries that start at one word the
+    strongest counts, and none that starts inside an exception phrase."""
+    plain = folded(text) + " "
+    weights: dict[int, float] = {}
+    excepted: list[range] = []
     for end, (length, weight) in entries.iter(plain):
         start = end - length + 1
-        if start != last_start:
-            total += last_weight
-            last_start, last_weight, excepted = start, weight, not weight
-        elif not weight:
-            last_weight, excepted = 0.0, True
-        elif not excepted:
-            last_weight = max(last_weight, weight)
-    total += last_weight
-    return total / math.sqrt(1 + plain.count(" ")) if total else 0.0
+        if weight:
+            weights[start] = max(weight, weights.get(start, 0.0))
+        else:
+            excepted.append(range(start, end))
+    total = sum(weight for start, weight in weights.items() if not any(start in phrase for phrase in excepted))
+    return total / math.sqrt(plain.count(" ")) if total else 0.0
 
 
 def densities(rows: DataFrame, entries: dict[str, float], keep: str) -> DataFrame:
@@ -168,13 +171,17 @@ def densities(rows: DataFrame, entries: dict[str, float], keep: str) -> DataFram
 
 
 def score(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """(doc_id, score) of every document; `labels` are (doc_id, label 0 or 1)
-    rows to learn from."""
+    """(doc_id, score) of every document; `labels` are (doc_id, label 0 or 1) rows to
+    learn from, at most `learning.MOST_LABELLED` or so. They are sent to all tasks, so
+    that labelled texts are read where they lie and none is moved or stored."""
     ship_package(docs.sparkSession)
-    labelled = checkpointed(docs.select("doc_id", "text").join(labels, "doc_id").select("text", "label"))
-    once = labelled.withColumn("_text", F.xxhash64("text")).dropDuplicates(["_text", "label"]).drop("_text")
-    entries = {" " + word: weight for word, weight in INSULTS.items()} | learn_entries(once)
-    knots = learning.isotonic(densities(once, entries, "label"), 0.0, 8.0)
+    hashed = docs.select("doc_id", "text", F.xxhash64("text").alias("_hash"))
+    # Of equal texts with equal labels one counts.
+    once = hashed.select("doc_id", "_hash").join(F.broadcast(labels), "doc_id").groupBy("_hash", "label").agg(F.min("doc_id").alias("doc_id"))
+    once = checkpointed(once)
+    labelled = hashed.join(F.broadcast(once), ["doc_id", "_hash"]).select("text", "label")
+    entries = {" " + word: weight for word, weight in INSULTS.items()} | learn_entries(labelled)
+    knots = learning.isotonic(densities(labelled, entries, "label"), 0.0, 8.0)
     if len(knots[0]) < 2:
         knots = DEFAULT_KNOTS
 

@@ -25,3 +25,21 @@ def test_insults_count_disguised_too_but_not_in_exceptions(spark):
     labels = spark.createDataFrame([], "doc_id long, label double")
     found = {r.doc_id: r.score for r in toxicity.score(docs, labels).collect()}
     assert [found[i] >= 0.3 for i in range(6)] == [True, True, False, False, False, False]
+
+
+def test_exception_phrases_hold_whatever_is_learnt():
+    entries = toxicity.automaton({" clown": 1.5, " fis": 2.0, " fish": 1.0, " idiot": 3.0})
+    assert toxicity.density("a clown fish", entries) == 0
+    assert toxicity.density("Clown-fish, idiot!", entries) == 3.0 / 2  # over the root of one more than the words
+    assert toxicity.density("a clown fishing", entries) == (1.5 + 2.0) / 2
+    assert toxicity.density("word " * 100_000 + "1d10t", entries) > 0
+    assert toxicity.density("", entries) == 0
+
+
+def test_toxicity_without_labels_and_with_copies(spark):
+    """The texts are made up for the test."""
+    docs = spark.createDataFrame([(1, "you idiot", "x"), (1, "you idiot", "x"), (2, None, "x"), (None, "fine words", "x")], "doc_id long, text string, label string")
+    labels = spark.createDataFrame([], "doc_id long, label double")
+    scores = [(r.doc_id, r.score) for r in toxicity.score(docs, labels).collect()]
+    assert sorted(scores, key=str) == sorted([(1, 1.0), (1, 1.0), (2, 0.0), (None, 0.0)], key=str)
+    assert toxicity.score(docs.limit(0), labels).count() == 0
