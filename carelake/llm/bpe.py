@@ -1,8 +1,8 @@
 """Byte-pair encoding and decoding with a published tokenizer definition.
 
 A definition is a JSON file of the `tokenizers` library whose model is BPE.
-Texts are cut at spaces and line breaks, which no token of such a word-level
-vocabulary crosses; each distinct piece of a worker's texts is encoded once.
+Texts are cut into words as the definition does, and each distinct word of a
+worker's texts is encoded once.
 
 The merges are found through a pair index: every pair of neighbouring symbols
 that has a merge rank is listed with all its positions over the distinct words
@@ -19,27 +19,28 @@ from __future__ import annotations
 
 import json
 import re
+import unicodedata
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from heapq import heappop, heappush
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame
 
 from carelake.llm.batches import ranges, text_slices, texts_of
 from carelake.session import ship_package
 
-# Distinct pieces a worker remembers before it starts afresh.
-MOST_PIECES = 500_000
+# Distinct words, and characters of them, that a worker remembers before it starts afresh.
+MOST_WORDS = 400_000
+MOST_CHARACTERS = 16 << 20
 
-# Pieces of printable Latin text. Cutting these with the same pattern here gives
-# what the library gives, at a fraction of the time; all others go to the library.
-LATIN_PIECE = regex.compile("[\x21-\x7e\xa1-\u024f]+")
+# Printable Latin text. Cutting it with the same pattern here gives what the library
+# gives, at a fraction of the time; words with other characters go to the library.
+LATIN = range(0x250)
+LATIN_TEXT = re.compile("[\t\n\r\x20-\x7e\xa0-\u024f]*")
 
 
 def byte_symbols() -> dict[int, str]:
@@ -50,6 +51,10 @@ def byte_symbols() -> dict[int, str]:
     return {b: chr(b) for b in visible} | {b: chr(256 + n) for n, b in enumerate(hidden)}
 
 
+# Above every rank.
+NO_RANK = 1 << 30
+
+
 class PairIndexMerger:
     """Applies the merges of a BPE model to many distinct words at once."""
 
@@ -64,8 +69,9 @@ class PairIndexMerger:
             self.merges.append((*pair, self.vocab[left + right]))
             self.rank[pair] = rank
 
-    def encode(self, words: list[str]) -> list[list[int]]:
-        """Ids of each word, given as the byte-level symbols the library uses."""
+    def encode(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of the words, given as the byte-level symbols the library uses, and
+        how many each word has."""
         symbols: list[int] = []
         first: list[int] = []
         for word in words:
@@ -104,29 +110,108 @@ class PairIndexMerger:
                     if found not in positions:
                         heappush(active, found)
                     positions[found].append(h)
-        return [[s for s in symbols[start:end] if s >= 0] for start, end in zip(first, first[1:])]
+        left_over = np.array(symbols, np.int32)
+        return left_over[left_over >= 0], np.add.reduceat(left_over >= 0, first[:-1], dtype=np.int64)
 
 
-class PieceEncoder:
-    """Encodes texts piece by piece, remembering the pieces it has met."""
+class RoundMerger:
+    """Applies the merges in rounds: each takes the lowest-ranked pair of every word,
+    at all its places in the word, so a few rounds of array operations encode many
+    words."""
 
-    def __init__(self, definition: str, by_library: bool = False):
-        """by_library: leave the merges of new pieces to the library as well."""
+    def __init__(self, model: dict):
+        self.vocab: dict[str, int] = model["vocab"]
+        self.word_end: str = model.get("end_of_word_suffix") or ""
+        merges = [merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"]]
+        pairs = np.array([self.vocab[a] << 32 | self.vocab[b] for a, b in merges], np.int64)
+        order = np.argsort(pairs, kind="stable")
+        self.pairs, self.rank = np.append(pairs[order], 1 << 62), np.append(order, NO_RANK)
+        self.merged = np.array([self.vocab[a + b] for a, b in merges], np.int64)
+
+    def ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        pair = left << 32 | right
+        at = np.searchsorted(self.pairs, pair)
+        return np.where(self.pairs[at] == pair, self.rank[at], NO_RANK)
+
+    def encode(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        lengths = np.fromiter(map(len, words), np.int64, len(words))
+        ends = np.cumsum(lengths)
+        symbols = np.fromiter(map(self.vocab.__getitem__, "".join(words)), np.int64, int(ends[-1]))
+        symbols[ends - 1] = [self.vocab[word[-1] + self.word_end] for word in words]
+        word = np.repeat(np.arange(len(words)), lengths)
+        done: list[tuple[np.ndarray, np.ndarray]] = []
+        rank = self.ranks(symbols[:-1], symbols[1:])
+        rank = np.append(np.where(word[:-1] == word[1:], rank, NO_RANK), NO_RANK)
+        while len(symbols):
+            starts = np.flatnonzero(np.append(True, word[1:] != word[:-1]))
+            lowest = np.minimum.reduceat(rank, starts)
+            of_word = np.repeat(lowest, np.diff(np.append(starts, len(word))))
+            open_ = of_word < NO_RANK
+            done.append((word[~open_], symbols[~open_]))
+            symbols, word, rank, of_word = symbols[open_], word[open_], rank[open_], of_word[open_]
+            at = np.flatnonzero(rank == of_word)
+            # Overlapping places of one pair, as in a run of equal symbols: every second one.
+            fresh = np.append(True, np.diff(at) > 1)[: len(at)]
+            run_start = np.maximum.accumulate(np.where(fresh, np.arange(len(at)), 0)) if len(at) else at
+            at = at[(np.arange(len(at)) - run_start) % 2 == 0]
+            symbols[at] = self.merged[rank[at]]
+            kept = np.ones(len(symbols), bool)
+            kept[at + 1] = False
+            place = (np.cumsum(kept) - 1)[at]
+            symbols, word, rank = symbols[kept], word[kept], rank[kept]
+            touched = np.zeros(len(word) + 1, bool)
+            touched[place] = touched[place - 1] = True  # before the first lies the spare last
+            changed = np.flatnonzero(touched[:-1])
+            rank[changed] = NO_RANK
+            changed = changed[changed + 1 < len(word)]
+            changed = changed[word[changed] == word[changed + 1]]
+            rank[changed] = self.ranks(symbols[changed], symbols[changed + 1])
+        owner, ids = (np.concatenate(parts) for parts in zip(*done)) if done else (np.zeros(0, np.int64),) * 2
+        order = np.argsort(owner, kind="stable")
+        return ids[order].astype(np.int32), np.bincount(owner, minlength=len(words))
+
+
+def latin_words(pattern: str) -> re.Pattern | None:
+    """`pattern` for Latin text only, with its classes of letters and digits spelled
+    out, which Python's own engine matches much faster."""
+    spelled = pattern
+    for kind in "LN":
+        members = "".join(chr(c) for c in LATIN if unicodedata.category(chr(c))[0] == kind)
+        spelled = spelled.replace(rf"[\p{{{kind}}}]", f"[{members}]").replace(rf"\p{{{kind}}}", members)
+    return None if r"\p" in spelled else re.compile(spelled)
+
+
+class Codes(dict):
+    """Numbers words in the order in which they are first looked up."""
+
+    def __init__(self, words: Iterable[str]):
+        super().__init__((word, code) for code, word in enumerate(words))
+        self.fresh: list[str] = []
+
+    def __missing__(self, word: str) -> int:
+        self.fresh.append(word)
+        self[word] = code = len(self)
+        return code
+
+
+class TextEncoder:
+    """Encodes texts word by word, remembering the words it has met."""
+
+    def __init__(self, definition: str, merger: type[PairIndexMerger] | type[RoundMerger]):
         from tokenizers import Tokenizer
 
         parsed = json.loads(definition)
         self.library = Tokenizer.from_str(definition)
-        self.library.no_truncation()
-        self.library.no_padding()
-        self.merger = None if by_library else PairIndexMerger(parsed["model"])
+        self.merger = merger(parsed["model"])
         self.special = {t["content"]: t["id"] for t in parsed["added_tokens"]}
         self.split_special = re.compile("(" + "|".join(map(re.escape, self.special)) + ")").split if self.special else lambda text: [text]
         self.symbols = byte_symbols()
-        self.pattern = self._split_pattern(parsed)
+        self.bytes_of = {symbol: byte for byte, symbol in self.symbols.items()}
+        self.latin = self._latin_words(parsed)
         self._forget()
 
     @staticmethod
-    def _split_pattern(definition: dict) -> regex.Pattern | None:
+    def _latin_words(definition: dict) -> re.Pattern | None:
         """The pattern whose matches are the words, if the definition lower-cases
         texts and cuts them by one such pattern into byte-level symbols."""
         steps = [n["type"] for n in (definition.get("normalizer") or {}).get("normalizers", [])]
@@ -135,93 +220,96 @@ class PieceEncoder:
             return None
         split, level = cuts
         plain = split["behavior"] == "Removed" and split["invert"] and not level["add_prefix_space"] and not level["use_regex"]
-        return regex.compile(split["pattern"]["Regex"]) if plain else None
+        return latin_words(split["pattern"]["Regex"]) if plain else None
 
     def _forget(self) -> None:
-        self.known: dict[str, int] = {"": 0}
-        self.starts, self.lengths, self.ids = np.zeros(1, np.int64), np.zeros(1, np.int64), np.zeros(0, np.int32)
-
-    def _words(self, piece: str) -> list[str | int]:
-        """The words of a piece as the definition cuts them, in byte-level
-        symbols, and the ids of special tokens, which are found before that."""
-        parts = self.split_special(piece) if "<" in piece else [piece]
-        if len(parts) > 1:
-            return [word for part in parts for word in ([self.special[part]] if part in self.special else self._cut(part))]
-        if self.pattern and LATIN_PIECE.fullmatch(piece):
-            words = self.pattern.findall(piece.lower())
-            return words if piece.isascii() else [w.encode().decode("latin-1").translate(self.symbols) for w in words]
-        return self._cut(piece)
+        """Special tokens are words of their own, which no other text is cut into."""
+        self.known = Codes(self.special)
+        self.characters = 0
+        self.ids = np.fromiter(self.special.values(), np.int32, len(self.special))
+        self.starts, self.lengths = np.arange(len(self.special)), np.ones(len(self.special), np.int64)
+
+    def _words(self, text: str) -> list[str]:
+        if self.latin and "<" not in text and LATIN_TEXT.fullmatch(text):
+            return self.latin.findall(text.lower())
+        words: list[str] = []
+        for part in self.split_special(text):
+            if part in self.special:
+                words.append(part)
+            elif self.latin:  # no word crosses a space
+                for piece in part.replace("\n", " ").split(" "):
+                    words += self.latin.findall(piece.lower()) if LATIN_TEXT.fullmatch(piece) else self._cut(piece)
+            else:
+                words += self._cut(part)
+        return words
 
     def _cut(self, piece: str) -> list[str]:
+        """The words that the library cuts a piece into."""
         text = self.library.normalizer.normalize_str(piece)
-        return [word for word, _ in self.library.pre_tokenizer.pre_tokenize_str(text)] if text else []
-
-    def _ids(self, pieces: list[str]) -> list[list[int]]:
-        if self.merger is None:
-            return [found.ids for found in self.library.encode_batch_fast(pieces, add_special_tokens=False)]
-        cut = [self._words(piece) for piece in pieces]
-        words = list({word for parts in cut for word in parts if isinstance(word, str)})
-        ids_of = dict(zip(words, self.merger.encode(words))) if words else {}
-        return [[i for part in parts for i in (ids_of[part] if isinstance(part, str) else (part,))] for parts in cut]
-
-    def _learn(self, pieces: list[str]) -> None:
-        ids = self._ids(pieces)
-        lengths = np.fromiter(map(len, ids), np.int64, len(ids))
-        starts = len(self.ids) + np.cumsum(lengths) - lengths
-        self.known.update(zip(pieces, range(len(self.known), len(self.known) + len(pieces))))
-        self.starts, self.lengths = np.append(self.starts, starts), np.append(self.lengths, lengths)
-        self.ids = np.append(self.ids, np.fromiter(chain.from_iterable(ids), np.int32, int(lengths.sum())))
+        cut = self.library.pre_tokenizer.pre_tokenize_str(text) if text else []
+        return [bytes(map(self.bytes_of.__getitem__, word)).decode("utf-8", "surrogateescape") for word, _ in cut]
+
+    def _learn(self) -> None:
+        """The ids of the words that are new since the last call."""
+        words, self.known.fresh = self.known.fresh, []
+        symbols = [w if w.isascii() and w.isprintable() else w.encode("utf-8", "surrogateescape").decode("latin-1").translate(self.symbols) for w in words]
+        ids, lengths = self.merger.encode(symbols)
+        self.characters += sum(map(len, words))
+        self.starts = np.append(self.starts, len(self.ids) + np.cumsum(lengths) - lengths)
+        self.lengths, self.ids = np.append(self.lengths, lengths), np.append(self.ids, ids)
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All ids of `texts` in one array, and the offsets of each text in it."""
-        if len(self.known) > MOST_PIECES:
+        if len(self.known) > MOST_WORDS or self.characters > MOST_CHARACTERS:
             self._forget()
-        pieces: list[str] = []
+        words: list[str] = []
         counts = [0]
         for text in texts:
-            pieces += text.replace("\n", " ").split(" ")
-            counts.append(len(pieces))
-        found = list(map(self.known.get, pieces))
-        if None in found:
-            self._learn(list({piece for piece, code in zip(pieces, found) if code is None}))
-            found = map(self.known.__getitem__, pieces)
-        codes = np.fromiter(found, np.int64, len(pieces))
+            words += self._words(text)
+            counts.append(len(words))
+        codes = np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
+        if self.known.fresh:
+            self._learn()
         lengths = self.lengths[codes]
         offsets = np.append(0, np.cumsum(lengths))[counts]
         return self.ids[ranges(self.starts[codes], lengths)], offsets
 
 
 @lru_cache(maxsize=1)
-def piece_encoder(definition: str) -> PieceEncoder:
+def text_encoder(definition: str) -> TextEncoder:
     """The encoder of a Python worker, which serves several tasks."""
-    return PieceEncoder(definition)
+    return TextEncoder(definition, PairIndexMerger)
 
 
 @lru_cache(maxsize=1)
-def library_encoder(definition: str) -> PieceEncoder:
-    """The same, with the library's own merges."""
-    return PieceEncoder(definition, by_library=True)
+def round_encoder(definition: str) -> TextEncoder:
+    """The same ids, merged in rounds over all words."""
+    return TextEncoder(definition, RoundMerger)
 
 
-def encode(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """`id_col` and `ids`, the token ids of each whole text.
+def encode(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str = "text", decoded: bool = False) -> DataFrame:
+    """`id_col` and `ids`, the token ids of each whole text; with `decoded` also that
+    column, the text that the ids stand for.
 
     `tokenizer` is the path of the definition, read once where this is called.
     """
+    text = Path(tokenizer).read_text("utf-8")
+    if decoded:
+        _require_plain_tokens(text)
     ship_package(docs.sparkSession)
-    definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer).read_text("utf-8"))
+    definition = docs.sparkSession.sparkContext.broadcast(text)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = piece_encoder(definition.value)
-        for part in text_slices(batches, text_col, 4 << 20):
+        encoder = text_encoder(definition.value)
+        for part in text_slices(batches, text_col, 2 << 20):
             ids, offsets = encoder.encode(texts_of(part, text_col))
-            yield pa.RecordBatch.from_arrays(
-                [part.column(id_col), pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids, pa.int32()))],
-                names=[id_col, "ids"],
-            )
+            columns = {id_col: part.column(id_col), "ids": pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids, pa.int32()))}
+            if decoded:
+                columns["decoded"] = decoded_texts(ids, offsets, token_strings(definition.value))
+            yield pa.RecordBatch.from_arrays(list(columns.values()), names=list(columns))
 
     id_type = docs.schema[id_col].dataType.simpleString()
-    return docs.select(id_col, text_col).mapInArrow(run, f"`{id_col}` {id_type}, ids array<int>")
+    return docs.select(id_col, text_col).mapInArrow(run, f"`{id_col}` {id_type}, ids array<int>" + (", decoded string" if decoded else ""))
 
 
 @lru_cache(maxsize=1)
@@ -233,13 +321,21 @@ def token_strings(definition: str) -> np.ndarray:
     return tokens
 
 
+def _require_plain_tokens(definition: str) -> None:
+    if json.loads(definition).get("decoder") is not None:
+        raise ValueError("only definitions without a decoder are supported")
+
+
+def decoded_texts(ids: np.ndarray, offsets: np.ndarray, tokens: np.ndarray) -> pa.Array:
+    """The text of each row's ids as the library decodes them, special tokens
+    included: a definition without a decoder of its own joins the tokens by spaces."""
+    return pa.array([" ".join(tokens[ids[a:b]]) for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist())], pa.string())
+
+
 def decode(encoded: DataFrame, tokenizer: str, id_col: str = "doc_id") -> DataFrame:
-    """The rows of `encode` with `decoded`, the text the library decodes from
-    the ids, special tokens included: a definition without a decoder of its own
-    joins the tokens by spaces."""
+    """The rows of `encode` with `decoded`, the text that the ids stand for."""
     text = Path(tokenizer).read_text("utf-8")
-    if json.loads(text).get("decoder") is not None:
-        raise ValueError("only definitions without a decoder are supported")
+    _require_plain_tokens(text)
     ship_package(encoded.sparkSession)
     definition = encoded.sparkSession.sparkContext.broadcast(text)
 
@@ -249,10 +345,9 @@ def decode(encoded: DataFrame, tokenizer: str, id_col: str = "doc_id") -> DataFr
             for start in range(0, batch.num_rows, 1000):
                 part = batch.slice(start, 1000)
                 column = part.column("ids")
-                words = tokens[column.flatten().to_numpy(zero_copy_only=False)].tolist()
-                ends = np.cumsum(np.nan_to_num(column.value_lengths().to_numpy(zero_copy_only=False)), dtype=np.int64).tolist()
-                decoded = [" ".join(words[a:b]) for a, b in zip([0, *ends], ends)]
-                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(decoded, pa.string())], names=[*part.schema.names, "decoded"])
+                ends = np.cumsum(np.nan_to_num(column.value_lengths().to_numpy(zero_copy_only=False)), dtype=np.int64)
+                decoded = decoded_texts(column.flatten().to_numpy(zero_copy_only=False), np.append(0, ends), tokens)
+                yield pa.RecordBatch.from_arrays([*part.columns, decoded], names=[*part.schema.names, "decoded"])
 
     id_type = encoded.schema[id_col].dataType.simpleString()
     return encoded.select(id_col, "ids").mapInArrow(run, f"`{id_col}` {id_type}, ids array<int>, decoded string")

@@ -24,8 +24,7 @@ def word_tokenizer() -> str:
 def encoded_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Every document encoded and decoded again: token count and digests of the
     ids (decimal, joined by one space) and of the decoded text."""
-    tokenizer = word_tokenizer()
-    coded = bpe.decode(bpe.encode(read_table(spark, tables, "documents"), tokenizer), tokenizer)
+    coded = bpe.encode(read_table(spark, tables, "documents"), word_tokenizer(), decoded=True)
     return coded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),

@@ -9,13 +9,13 @@ symbols, so a reader can jump to any document and expand just that part.
 The shards are rows of a Parquet dataset, so Spark's committed writes and any
 file system it knows serve for them.
 
-Null texts are empty documents, which hold the end id alone. Repeated ids keep
-all their documents, next to each other; an empty table gives an empty dataset.
+Null texts are empty documents, which hold the end id alone. A document longer than a
+shard makes a shard of its own. Repeated ids keep all their documents, next to each
+other; other columns are not read; an empty table gives an empty dataset.
 """
 
 from __future__ import annotations
 
-import os
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -26,11 +26,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carelake.llm.batches import text_slices, texts_of
-from carelake.llm.bpe import library_encoder
+from carelake.llm.bpe import round_encoder
 from carelake.session import ship_package
 
 SHARD_IDS = 1 << 22
-ROUNDS = 5
 RULES_PER_ROUND = 3000
 LEAST_REPEATS = 32
 HASH_BITS = 20
@@ -40,16 +39,15 @@ SHARD = "shard long, n_ids long, doc_ids array<long>, ends array<long>, base int
 
 def compress(ids: np.ndarray, base: int) -> tuple[np.ndarray, np.ndarray]:
     """Symbols and rules that expand to `ids`; symbol base + k stands for the
-    pair rules[k]. `base` is above every id.
+    pair rules[k]. `base` is above every id. Pairs are replaced until none is left
+    that repeats LEAST_REPEATS times, which a rule needs to pay for itself.
 
     Each round counts all neighbouring pairs and replaces the most frequent
     ones from left to right. Pairs are first counted by a hash, so only those
     that can be frequent are sorted.
     """
     symbols, rules = ids.astype(np.uint32), [np.zeros((0, 2), np.uint32)]
-    for _ in range(ROUNDS):
-        if len(symbols) < 2:
-            break
+    while len(symbols) > 1:
         hashed = (symbols[:-1] * np.uint32(0x9E3779B1) + symbols[1:] * np.uint32(0x85EBCA77)) >> np.uint32(32 - HASH_BITS)
         often = np.bincount(hashed, minlength=1 << HASH_BITS)
         ranked = np.partition(often, -RULES_PER_ROUND)[-RULES_PER_ROUND]
@@ -156,8 +154,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int) -> Non
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer).read_text("utf-8"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the task has one core
-        encoder = library_encoder(definition.value)
+        encoder = round_encoder(definition.value)
         base = max(encoder.library.get_vocab_size(), end_id + 1)
         number = TaskContext.get().partitionId() << 32
         doc_ids: list = []
