@@ -38,12 +38,12 @@ from carelake.session import checkpointed, ship_package
 INSULTS = {
     "idiot": 3.0, "moron": 3.0, "stupid": 2.5, "scum": 3.0, "worthless": 2.0, "pathetic": 2.0,
     "disgusting": 2.0, "loser": 2.5, "trash": 1.5, "clown": 1.5, "imbecile": 3.0, "bastard": 3.0,
-}
+}
 EXCEPTIONS = (
     "trash can", "trash cans", "trash bin", "trash bins", "trash bag", "trash bags", "trash collection", "trash compactor",
     "clown fish", "circus clown", "class clown", "worthless bond", "worthless bonds", "worthless check", "worthless stock",
     "pathetic fallacy", "loser bracket", "loser pays", "scum line", "pond scum", "soap scum", "bastard file", "bastard sword",
-)
+)
 
 # Letters of other scripts that look like Latin ones, and digits and signs that stand for letters.
 LOOK_ALIKES = dict(zip("авекмнорстухіјѕԁԛԝɡοαερτυνκιχ", "abekmhopctyxijsdqwgoaeptuvkix"))

@@ -76,7 +76,7 @@ def test_faults_and_repaired_turns(spark):
         (1, 0, "system", "Be brief.", "x"), (1, 1, "user", "What now?", "x"), (1, 2, "user", "What now?", "x"), (1, 5, "assistant", "Wait for", "x"),
         (2, None, None, None, "x"), (3, 1, "assistant", "Hello.", None), (3, 1, "assistant", "Hello.", None),
         (4, 1, "user", "word " * 50_000 + ".", "x"), (None, 7, "user", "Who?", "x"),
-    ]
+    ]
     faulty = repair.with_faults(spark.createDataFrame(turns, SCHEMA))
     counts = {r.conv_id: tuple(r)[1:] for r in repair.fault_counts(faulty).collect()}
     assert counts == {1: (2, 0, 1, 1, 1), 2: (0, 1, 0, 0, 0), 3: (0, 0, 1, 0, 1), 4: (0, 0, 0, 0, 0), None: (0, 0, 0, 0, 0)}
