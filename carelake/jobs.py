@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carelake.plans import annual, documents, history, ledger_store, market, quality, quarterly, reconciliation, refresh
+from carelake.plans import annual, documents, history, ledger_store, market, oversight, quality, quarterly, reconciliation, refresh
 from carelake.rules import DEFAULT_RULES, Rules
 from carelake.session import work_folder
 from carelake.sources import listing
@@ -240,6 +240,35 @@ def market_concentration(spark: SparkSession, tables: str) -> DataFrame:
     return market.market_concentration(read_table(spark, tables, "member_records"))
 
 
+def state_financials(spark: SparkSession, tables: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    return market.state_financials(ledger_movements(spark, tables, rules), active_registry(spark, tables, rules), read_table(spark, tables, "member_records"), rules)
+
+
+def member_profile_cube(spark: SparkSession, tables: str) -> DataFrame:
+    return market.member_profile_cube(read_table(spark, tables, "member_records"))
+
+
+# Checks around the dashboard ---------------------------------------------------
+
+
+def dashboard_reconciliation(spark: SparkSession, tables: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    return oversight.dashboard_reconciliation(ledger_movements(spark, tables, rules), read_table(spark, tables, "operators"), rules)
+
+
+def registry_edition_impact(spark: SparkSession, tables: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    editions = (read_table(spark, tables, t) for t in ("operators", "operators_earlier"))
+    return oversight.registry_edition_impact(ledger_movements(spark, tables, rules), *editions, operator_size(spark, tables, rules), rules)
+
+
+def filing_gaps(spark: SparkSession, tables: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    every_movement = quarterly.movements(read_table(spark, tables, "ledger_lines"), rules)
+    return oversight.filing_gaps(every_movement, active_registry(spark, tables, rules), rules)
+
+
+def loss_streaks(spark: SparkSession, tables: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    return oversight.loss_streaks(operator_financials_history(spark, tables, rules), rules=rules)
+
+
 # Published documents and refresh chains -------------------------------------
 # `output` is a folder for the written files; by default a new folder under
 # the session's shared checkpoint folder.
@@ -287,14 +316,19 @@ def dental_overview_document(spark: SparkSession, tables: str, output: str | Non
     return documents.dental_overview_document(spark, overview, shares, output or work_folder(spark, "dental-overview"))
 
 
+def _quarterly_inputs(spark: SparkSession, tables: str) -> refresh.QuarterlyInputs:
+    return refresh.QuarterlyInputs(*(read_table(spark, tables, t) for t in ("operators", "member_records", "ledger_lines")))
+
+
 def quarterly_refresh(spark: SparkSession, tables: str, output: str | None = None, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The whole quarterly chain over the stored input tables."""
-    inputs = refresh.QuarterlyInputs(
-        read_table(spark, tables, "operators"),
-        read_table(spark, tables, "member_records"),
-        read_table(spark, tables, "ledger_lines"),
-    )
-    return refresh.quarterly_refresh(spark, inputs, output or work_folder(spark, "quarterly"), rules)
+    return refresh.quarterly_refresh(spark, _quarterly_inputs(spark, tables), output or work_folder(spark, "quarterly"), rules)
+
+
+def board_publication(spark: SparkSession, tables: str, output: str | None = None, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The scheduled run behind the board's dashboards: all four files, together."""
+    stored, workbook = (read_table(spark, tables, t) for t in ("history_stored", "history_workbook"))
+    return refresh.board_publication(spark, _quarterly_inputs(spark, tables), stored, workbook, output or work_folder(spark, "board"), rules)
 
 
 def annual_refresh(spark: SparkSession, tables: str, output: str | None = None, rules: Rules = DEFAULT_RULES) -> DataFrame:

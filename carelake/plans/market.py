@@ -7,6 +7,8 @@ of operators or the quarters of one segment, never single members or lines.
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from carelake.plans.quarterly import (
     DASHBOARD_HISTORY_SQL,
     OPERATOR_FINANCIALS_SQL,
     OPERATOR_SIZE_SQL,
+    revenue_and_claims,
 )
 from carelake.plans.sql_text import quoted, trimmed
 from carelake.rules import DEFAULT_RULES, Rules
@@ -104,6 +107,42 @@ def market_concentration(members: DataFrame) -> DataFrame:
     )
 
 
+def state_financials(
+    movement_rows: DataFrame, registry: DataFrame, members: DataFrame, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """Revenue, claims and loss ratio per period, segment and state: each operator's
+    dashboard figures spread over the states by its member rows. Members without a
+    state, and operators without members, count under the null state."""
+    segment = classify_segment("modality", rules)
+    shown = registry.where(segment != rules.other_segment).select("operator_id", segment.alias("segment"))
+    figures = revenue_and_claims(movement_rows, ["period", "operator_id"], rules).join(shown, "operator_id")
+    counts = members.groupBy(clean_key("operator_id").alias("operator_id"), "state").agg(F.count(F.lit(1)).alias("_n"))
+    totals = counts.groupBy("operator_id").agg(F.sum("_n").alias("_all"))
+    shares = counts.join(totals, "operator_id").select("operator_id", "state", (F.col("_n") / F.col("_all")).alias("_share"))
+    share = F.coalesce("_share", F.lit(1.0))
+    sums = figures.join(shares, "operator_id", "left").groupBy("period", "segment", "state").agg(
+        *(F.sum(F.col(a).cast("double") * share).alias(a) for a in ("revenue", "claims"))
+    )
+    return sums.withColumn("loss_ratio", F.when(F.col("revenue") > 0, 100 * F.col("claims") / F.col("revenue")))
+
+
+PROFILE = ("state", "coverage", "contract_type", "age_band", "sex")
+
+
+def member_profile_cube(members: DataFrame) -> DataFrame:
+    """Members and distinct operators for every combination of the profile columns and
+    all subtotals; `grouped` names the columns that a row is grouped by.
+
+    Members are counted once per full profile and operator; the subtotals are sums over
+    those counts.
+    """
+    counts = members.groupBy(*PROFILE, clean_key("operator_id").alias("operator_id")).agg(F.count(F.lit(1)).alias("_n"))
+    subsets = [[*subset, "operator_id"] for size in range(len(PROFILE) + 1) for subset in combinations(PROFILE, size)]
+    grouped = F.concat_ws(",", *(F.when(F.grouping(c) == 0, c) for c in PROFILE))
+    per_operator = counts.groupingSets(subsets, *PROFILE, "operator_id").agg(grouped.alias("grouped"), F.sum("_n").alias("_n"))
+    return per_operator.groupBy("grouped", *PROFILE).agg(F.sum("_n").alias("members"), F.count("operator_id").alias("operators"))
+
+
 # Expected results as DuckDB SQL over the input tables ----------------------------
 
 _R = DEFAULT_RULES
@@ -156,3 +195,8 @@ SELECT state, coverage, CAST(sum(n) AS BIGINT) AS members, count(*) AS operators
   CAST(sum(share) FILTER (place <= 4) AS DOUBLE) AS top4_share, CAST(sum(share * share) AS DOUBLE) AS hhi
 FROM shares GROUP BY state, coverage
 """
+
+MEMBER_PROFILE_CUBE_SQL = (
+    "SELECT concat_ws(',', " + ", ".join(f"CASE WHEN grouping({c}) = 0 THEN '{c}' END" for c in PROFILE) + f") AS grouped, {', '.join(PROFILE)}, "
+    f"count(*) AS members, count(DISTINCT {trimmed('operator_id')}) AS operators FROM member_records GROUP BY CUBE ({', '.join(PROFILE)})"
+)

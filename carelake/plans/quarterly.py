@@ -94,7 +94,8 @@ def _of_accounts(movement_rows: DataFrame, accounts: tuple[str, ...]) -> DataFra
     return movement_rows.where(F.when(F.col("movement").isNotNull(), F.col("account").isin(*accounts)))
 
 
-def _revenue_claims(movement_rows: DataFrame, keys: list[str], rules: Rules) -> DataFrame:
+def revenue_and_claims(movement_rows: DataFrame, keys: list[str], rules: Rules) -> DataFrame:
+    """Sums of the dashboard's revenue and claims accounts per `keys`."""
     acct = F.col("account")
     zero = F.lit(0).cast(rules.amount_type)
     return _of_accounts(movement_rows, rules.quarterly_accounts).groupBy(*keys).agg(
@@ -106,7 +107,7 @@ def _revenue_claims(movement_rows: DataFrame, keys: list[str], rules: Rules) ->
 def operator_financials(movement_rows: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Revenue and claims per (period, operator), no registry filter; pairs whose
     both sums are zero are dropped."""
-    sums = _revenue_claims(movement_rows, ["period", "operator_id"], rules)
+    sums = revenue_and_claims(movement_rows, ["period", "operator_id"], rules)
     return sums.where((F.col("revenue") != 0) | (F.col("claims") != 0)).select(
         "period",
         "operator_id",
@@ -137,7 +138,7 @@ def dashboard(movement_rows: DataFrame, registry: DataFrame, sizes: DataFrame, r
     Summing per (period, operator) first is exact: every registry row of an
     operator receives that operator's totals, as if each line were joined.
     """
-    per_operator = _revenue_claims(movement_rows, ["period", "operator_id"], rules)
+    per_operator = revenue_and_claims(movement_rows, ["period", "operator_id"], rules)
     modality = registry.select("operator_id", "modality").where(
         classify_segment("modality", rules) != rules.other_segment
     )

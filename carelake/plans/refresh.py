@@ -11,8 +11,9 @@ rerun after a stop produces the same tables and files as one clean pass.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.plans import annual, documents, history, quarterly
@@ -42,10 +43,17 @@ class QuarterlyInputs:
 def quarterly_refresh(
     spark: SparkSession, inputs: QuarterlyInputs, output: str, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
+    """The quarterly chain, ending in `output`/published/dashboard.json, which is always
+    the newest complete dashboard. Returns the dashboard rows."""
+    board, document = quarterly_outputs(spark, inputs, output, rules)
+    publish_together(spark, {"dashboard.json": document}, f"{output}/published")
+    return board
+
+
+def quarterly_outputs(spark: SparkSession, inputs: QuarterlyInputs, output: str, rules: Rules = DEFAULT_RULES) -> tuple[DataFrame, str]:
     """Rebuild the registry, operator size and ledger tables under `output`,
-    then publish the audit extract, the financial workbooks and the dashboard.
-    `output`/published/dashboard.json is always the newest complete dashboard.
-    Returns the dashboard rows read from the stored tables."""
+    then write the audit extract, the financial workbooks and the dashboard. Returns the
+    dashboard rows read from the stored tables, and the path of their document."""
     tables = {
         "registry": f"{output}/tables/registry",
         "operator_size": f"{output}/tables/operator_size",
@@ -71,8 +79,7 @@ def quarterly_refresh(
     published = new_version_folder(f"{output}/dashboard")
     documents.dashboard_document(spark, board, published)
     commit_version(spark, published)
-    publish_together(spark, {"dashboard.json": f"{published}/dashboard.json"}, f"{output}/published")
-    return board
+    return board, f"{published}/dashboard.json"
 
 
 def annual_refresh(
@@ -135,3 +142,58 @@ def history_refresh(
     published = documents.history_document(spark, rows, folder)
     commit_version(spark, folder)
     return published
+
+
+def board_publication(
+    spark: SparkSession,
+    inputs: QuarterlyInputs,
+    stored_history: DataFrame,
+    history_workbook: DataFrame,
+    output: str,
+    rules: Rules = DEFAULT_RULES,
+) -> DataFrame:
+    """Everything behind the board's dashboards from one set of inputs: the quarterly
+    chain, the member history and both annual documents. The four files that the front
+    end reads change together under `output`/published, after the last one is complete.
+
+    Returns a control row per file: its records and the sums of the figures in it, in
+    the file's own unit.
+    """
+    board, dashboard_path = quarterly_outputs(spark, inputs, output, rules)
+    sizes = read_current(spark, f"{output}/tables/operator_size")
+    registry = read_current(spark, f"{output}/tables/registry")
+    clean = history.history_rows_clean(stored_history, history_workbook, quarterly.member_snapshot(sizes, registry, rules), rules)
+    replace_table(history.member_history(clean), f"{output}/tables/history")
+    members = read_current(spark, f"{output}/tables/history")
+
+    dental_ids = annual.dental_operator_set(inputs.operators, rules)
+    years = sorted({*rules.dental_years, *rules.medical_years, *rules.dental_overview_years})
+    values = checkpointed(annual.summed_values(annual.fourth_quarter_values(inputs.ledger_lines, years, rules), rules))
+    medical = annual.medical_annual(values.where(F.col("year").isin(*rules.medical_years)), rules)
+    overview = annual.dental_overview(values.where(F.col("year").isin(*rules.dental_overview_years)), dental_ids, rules)
+
+    folder = new_version_folder(f"{output}/documents")
+    documents.history_document(spark, members, folder)
+    documents.medical_annual_document(spark, medical, rules.medical_years, folder)
+    dental = documents.dental_overview_document(spark, overview, annual.contract_shares(inputs.member_records, rules), folder)
+    audit = annual.dental_audit(values.where(F.col("year").isin(*rules.dental_years)), dental_ids, rules)
+    documents.dental_audit_document(spark, audit, folder)
+    commit_version(spark, folder)
+    rest = {name: f"{folder}/{name}" for name in ("beneficiarios.json", "dados_medico.json", "dados_odonto.json")}
+    publish_together(spark, {"dashboard.json": dashboard_path, **rest}, f"{output}/published")
+
+    money = {"revenue": F.col("revenue"), "claims": F.col("claims")}
+    shown = {"revenue": F.col("receita"), "claims": F.col("despesaAssistencial")}
+    controls = [
+        _control_row("dashboard.json", board, money),
+        _control_row("beneficiarios.json", members, {"members": F.col("members")}),
+        _control_row("dados_medico.json", medical, money),
+        _control_row("dados_odonto.json", dental, shown),
+    ]
+    return reduce(DataFrame.unionByName, controls)
+
+
+def _control_row(document: str, records: DataFrame, sums: dict[str, Column]) -> DataFrame:
+    kinds = {"revenue": "double", "claims": "double", "members": "long"}
+    totals = (F.coalesce(F.sum(sums[c]), F.lit(0)).cast(k).alias(c) if c in sums else F.lit(None).cast(k).alias(c) for c, k in kinds.items())
+    return records.agg(F.count(F.lit(1)).alias("records"), *totals).select(F.lit(document).alias("document"), "records", *kinds)

@@ -56,6 +56,7 @@ CASES = {
     "operator_peer_comparison": (jobs.operator_peer_comparison, market.OPERATOR_PEER_COMPARISON_SQL),
     "trailing_year_loss_ratio": (jobs.trailing_year_loss_ratio, market.TRAILING_YEAR_LOSS_RATIO_SQL),
     "market_concentration": (jobs.market_concentration, market.MARKET_CONCENTRATION_SQL),
+    "member_profile_cube": (jobs.member_profile_cube, market.MEMBER_PROFILE_CUBE_SQL),
     "dashboard_document": (jobs.dashboard_document, documents.DASHBOARD_DOCUMENT_SQL),
     "audit_document": (jobs.audit_document, documents.AUDIT_DOCUMENT_SQL),
     "financial_workbooks": (jobs.financial_workbooks, documents.FINANCIAL_WORKBOOKS_SQL),
