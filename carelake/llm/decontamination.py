@@ -15,20 +15,25 @@ other takes them for names unless they are common first words.
 All of it is DataFrame operations. Windows of the benchmark are sent to all tasks
 only while they are few; beyond that the join shuffles.
 
-Null texts and texts shorter than a window hold nothing and are held by nothing,
-except that a short item counts as one window of all its words. Repeated rows of
-documents are found each; repeated items are found under each of their ids. Only
-ids and texts are read.
+A window that holds nothing but placeholders, as in a table of numbers, has to match
+word by word. An item shorter than a window is one window of all its words. Null and
+empty texts hold nothing and are held by nothing. Repeated rows of documents are found
+each; repeated items are found under each of their ids. Only ids and texts are read.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carelake.session import checkpointed
 
 WINDOW = 5
+# An item of fewer words than a window is looked for in texts as a whole from this
+# length on; a shorter one is held only by a text that says nothing else.
+LEAST_WORDS = 3
 SIMILARITY = 0.8
 MOST_BROADCAST_WINDOWS = 1_000_000
 
@@ -42,14 +47,14 @@ FIRST_WORDS = "a|an|the|this|that|these|those|there|here|it|its|he|she|they|we|y
 
 def marked(text: Column) -> Column:
     """The text with placeholders for numbers, units and names inside sentences."""
-    text = F.regexp_replace(F.coalesce(text, F.lit("")), r"[^\s\d]*\d\S*", NUMBER)
-    text = F.regexp_replace(text, rf"(?<=(?<!\S)0\s)(?i:{UNITS})(?![^\s.,;:!?)])", UNIT)
+    text = F.regexp_replace(F.coalesce(text, F.lit("")), r"(?<!\S)[^\s\d]*+\d\S*+", NUMBER)
+    text = F.regexp_replace(text, rf"0(?<!\S0)(\s)(?i:{UNITS})(?![^\s.,;:!?)])", rf"0$1{UNIT}")
     return F.regexp_replace(text, r"(?<=[\p{Ll}0,;] )\p{Lu}[\p{L}'’-]*", NAME)
 
 
 def with_first_names(text: Column) -> Column:
     """The marked text with placeholders also for names that start a sentence."""
-    return F.regexp_replace(text, rf"(?<!\S)[^\p{{L}}\p{{Nd}}\s]*(?!(?i:{FIRST_WORDS})(?!\p{{L}}))\p{{Lu}}[\p{{L}}'’-]*", NAME)
+    return F.regexp_replace(text, rf"(?<!\S)[^\p{{L}}\p{{Nd}}\s]*+(?=\p{{Lu}})(?!(?i:{FIRST_WORDS})(?!\p{{L}}))\p{{Lu}}[\p{{L}}'’-]*", NAME)
 
 
 def template(text: Column) -> Column:
@@ -61,29 +66,29 @@ def plain_words(text: Column) -> Column:
     return F.split(F.lower(F.regexp_replace(F.coalesce(text, F.lit("")), r"[^\p{L}\p{Nd}\s.,]+|[.,](?!\d)", "")), r"\s+")
 
 
-def windows(words: Column, length: int) -> Column:
-    """Hashes of all windows of `length` words; one of all words if there are fewer."""
+def window_hash(words: Column, plain: Column, at: Column, length: int) -> Column:
+    """Hash of the window of `length` words from `at`. One that holds placeholders only
+    says nothing by its template, so it is hashed by its words as they stand."""
+    filled = reduce(Column.__and__, (F.coalesce(F.get(words, at + i).isin(NUMBER, UNIT, NAME), F.lit(True)) for i in range(length)))
+    return F.when(filled, F.xxhash64(F.lit(""), F.slice(plain, at + 1, length))).otherwise(F.xxhash64(F.slice(words, at + 1, length)))
 
-    def of(bound: Column) -> Column:
-        starts = F.sequence(F.lit(1), F.greatest(F.size(bound) - length + 1, F.lit(1)))
-        return F.transform(starts, lambda start: F.xxhash64(F.slice(bound, start, length)))
 
-    # The outer array binds the words to a variable, so they are made once and
-    # not again for each window.
-    return F.transform(F.array(words), of)[0]
+def window_starts(words: Column, length: int) -> Column:
+    """Starts of all windows of `length` words; one of all words if there are fewer."""
+    return F.sequence(F.lit(0), F.greatest(F.size(words) - length, F.lit(0)))
 
 
-def named_windows(words: str, named: str, length: int) -> Column:
+def named_windows(words: str, named: str, plain: str, length: int) -> Column:
     """(_at, _hash, _by_name) of all windows of `words`, and again, by name, of
-    those that differ in `named`. Both are columns with as many words."""
+    those that differ in `named`. The columns have as many words."""
     last = F.greatest(F.size(words) - length, F.lit(0))
     differing = F.filter(F.sequence(F.lit(0), F.size(words) - 1), lambda i: F.col(words)[i] != F.col(named)[i])
     starts = F.array_distinct(F.flatten(F.transform(differing, lambda i: F.sequence(F.least(F.greatest(i - length + 1, F.lit(0)), last), F.least(i, last)))))
 
     def window(column: str, by_name: bool):
-        return lambda at: F.struct(at.alias("_at"), F.xxhash64(F.slice(column, at + 1, length)).alias("_hash"), F.lit(by_name).alias("_by_name"))
+        return lambda at: F.struct(at.alias("_at"), window_hash(F.col(column), F.col(plain), at, length).alias("_hash"), F.lit(by_name).alias("_by_name"))
 
-    return F.concat(F.transform(F.sequence(F.lit(0), last), window(words, False)), F.transform(starts, window(named, True)))
+    return F.concat(F.transform(window_starts(F.col(words), length), window(words, False)), F.transform(starts, window(named, True)))
 
 
 def find_items(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, similarity: float = SIMILARITY) -> DataFrame:
@@ -94,17 +99,21 @@ def find_items(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, simi
     items = items.withColumn("_named", F.explode(F.array(F.lit(False), F.lit(True)))).select(
         "item_id", "_named", "_item_plain", template(F.when(F.col("_named"), with_first_names(F.col("_marked"))).otherwise(F.col("_marked"))).alias("_words")
     )
-    wanted = checkpointed(
-        items.withColumn("_hashes", windows(F.col("_words"), window)).select(
-            "item_id", "_named", F.size("_hashes").alias("_n"), F.posexplode("_hashes").alias("_item_at", "_hash")
-        )
-    )
+    hashes = F.transform(window_starts(F.col("_words"), window), lambda at: window_hash(F.col("_words"), F.col("_item_plain"), at, window))
+    counted = items.withColumn("_hashes", hashes).withColumn("_short", F.when(F.size("_words").between(LEAST_WORDS, window - 1), F.size("_words")))
+    wanted = checkpointed(counted.select("item_id", "_named", "_short", F.size("_hashes").alias("_n"), F.posexplode("_hashes").alias("_item_at", "_hash")))
+    lengths = [window, *(r._short for r in wanted.select("_short").where("_short is not null").distinct().collect())]
     known = wanted.select("_hash").distinct()
     if known.count() <= MOST_BROADCAST_WINDOWS:
         known = F.broadcast(known)
-    texts = docs.select("doc_id", marked(F.trim("text")).alias("_marked"))
-    texts = texts.select("doc_id", template(F.col("_marked")).alias("_words"), template(with_first_names(F.col("_marked"))).alias("_first_named"))
-    hashed = texts.select("doc_id", F.inline(named_windows("_words", "_first_named", window)))
+    texts = docs.select("doc_id", "text", marked(F.trim("text")).alias("_marked"))
+    texts = texts.select("doc_id", "text", template(F.col("_marked")).alias("_words"), with_first_names(F.col("_marked")).alias("_named_text"))
+    # The words as they stand are needed only where placeholders follow each other.
+    placeholders = rf"0(?<!\S0)(?:[un](?!\S))?[^\s]*(?:\s+[^\s\p{{L}}]*0[un]?[^\s\p{{L}}\d]*(?!\S)){{{min(lengths) - 1}}}"
+    short_text = F.size("_words") < window
+    plain = F.when(short_text | F.col("_named_text").rlike(placeholders), plain_words(F.trim("text")))
+    texts = texts.select("doc_id", "_words", template(F.col("_named_text")).alias("_first_named"), plain.alias("_plain"))
+    hashed = texts.select("doc_id", F.inline(F.concat(*(named_windows("_words", "_first_named", "_plain", length) for length in lengths))))
     hits = checkpointed(hashed.join(known, "_hash", "left_semi"))
     # An item lies in one stretch of a document: its windows keep their distance
     # from the item's start, give or take a few inserted or missing words.

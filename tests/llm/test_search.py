@@ -58,3 +58,20 @@ def test_names_that_start_a_sentence_may_change(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     benchmark = spark.createDataFrame([(1, item), (2, "What is the capital of France?")], "item_id long, text string")
     assert sorted((r.doc_id, r.item_id) for r in decontamination.find_items(docs, benchmark).collect()) == [(0, 1), (2, 1)]
+
+
+def test_short_items_and_number_tables(spark):
+    items = ["What is photosynthesis?", "Next: 2, 4, 6, 8, 10, 12, 14, 16, 18, 20, 22, 24", "17 19 23 29 31 37 41", "Why?"]
+    texts = [
+        "He asked: what is photosynthesis? Nobody knew the answer to that.",
+        "Sales by year were 310 455 290 120 118 476 509 611 702 850 913 and 999 units in all.",
+        "Some words first. " + items[1] + " and more.",
+        "Primes: 17 19 23 29 31 37 41 end",
+        "Primes: 17 19 23 29 43 47 53 end",
+        "Why should it? " + "long text " * 50_000,
+        "why",
+        "310 455",
+    ]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = decontamination.find_items(docs, spark.createDataFrame(list(enumerate(items)), "item_id long, text string"))
+    assert sorted((r.doc_id, r.item_id) for r in found.collect()) == [(0, 0), (2, 1), (3, 2), (6, 3)]
