@@ -47,7 +47,7 @@ FIRST_WORDS = "a|an|the|this|that|these|those|there|here|it|its|he|she|they|we|y
 
 def marked(text: Column) -> Column:
     """The text with placeholders for numbers, units and names inside sentences."""
-    text = F.regexp_replace(F.coalesce(text, F.lit("")), r"(?<!\S)[^\s\d]*+\d\S*+", NUMBER)
+    text = F.regexp_replace(F.coalesce(text, F.lit("")), r"(?<!\S)(?=\S*\d)\S+", NUMBER)
     text = F.regexp_replace(text, rf"0(?<!\S0)(\s)(?i:{UNITS})(?![^\s.,;:!?)])", rf"0$1{UNIT}")
     return F.regexp_replace(text, r"(?<=[\p{Ll}0,;] )\p{Lu}[\p{L}'’-]*", NAME)
 
@@ -66,29 +66,33 @@ def plain_words(text: Column) -> Column:
     return F.split(F.lower(F.regexp_replace(F.coalesce(text, F.lit("")), r"[^\p{L}\p{Nd}\s.,]+|[.,](?!\d)", "")), r"\s+")
 
 
-def window_hash(words: Column, plain: Column, at: Column, length: int) -> Column:
-    """Hash of the window of `length` words from `at`. One that holds placeholders only
-    says nothing by its template, so it is hashed by its words as they stand."""
-    filled = reduce(Column.__and__, (F.coalesce(F.get(words, at + i).isin(NUMBER, UNIT, NAME), F.lit(True)) for i in range(length)))
-    return F.when(filled, F.xxhash64(F.lit(""), F.slice(plain, at + 1, length))).otherwise(F.xxhash64(F.slice(words, at + 1, length)))
+def windows(texts: DataFrame, keep: str, lengths: list[int]) -> DataFrame:
+    """(`keep`, _at, _hash, _by_name) of all windows of each of `lengths` words, or one of
+    all words if there are fewer; and again, by name, of those that differ in `_named`.
 
+    `texts` has the arrays `_words`, `_named` and `_plain`, equally long. Each word is
+    hashed once; the arrays shifted against each other then give a row per place, on
+    which the hashes are combined. A window that holds placeholders only says nothing
+    by its template, so it is hashed by its plain words.
+    """
+    arrays = {"w": F.col("_words"), "n": F.col("_named"), "p": F.coalesce("_plain", "_words")}
+    hashed = texts.select(keep, F.size("_words").alias("_size"), *(F.transform(words, lambda w: F.xxhash64(w)).alias(c) for c, words in arrays.items()))
+    shifted = F.arrays_zip(*(F.slice(c, i + 1, F.greatest("_size", F.lit(0))).alias(f"{c}{i}") for c in arrays for i in range(max(lengths))))
+    places = hashed.select(keep, "_size", F.posexplode(shifted).alias("_at", "_of"))
+    blank = [F.xxhash64(F.lit(word)) for word in (NUMBER, UNIT, NAME)]
 
-def window_starts(words: Column, length: int) -> Column:
-    """Starts of all windows of `length` words; one of all words if there are fewer."""
-    return F.sequence(F.lit(0), F.greatest(F.size(words) - length, F.lit(0)))
+    def window(column: str, length: int) -> Column:
+        words, plain = ([F.col(f"_of.{c}{i}") for i in range(length)] for c in (column, "p"))
+        only_blanks = reduce(Column.__and__, (word.isNull() | word.isin(*blank) for word in words))
+        return F.when(only_blanks, F.xxhash64(F.lit(""), *plain)).otherwise(F.xxhash64(*words))
 
-
-def named_windows(words: str, named: str, plain: str, length: int) -> Column:
-    """(_at, _hash, _by_name) of all windows of `words`, and again, by name, of
-    those that differ in `named`. The columns have as many words."""
-    last = F.greatest(F.size(words) - length, F.lit(0))
-    differing = F.filter(F.sequence(F.lit(0), F.size(words) - 1), lambda i: F.col(words)[i] != F.col(named)[i])
-    starts = F.array_distinct(F.flatten(F.transform(differing, lambda i: F.sequence(F.least(F.greatest(i - length + 1, F.lit(0)), last), F.least(i, last)))))
-
-    def window(column: str, by_name: bool):
-        return lambda at: F.struct(at.alias("_at"), window_hash(F.col(column), F.col(plain), at, length).alias("_hash"), F.lit(by_name).alias("_by_name"))
-
-    return F.concat(F.transform(window_starts(F.col(words), length), window(words, False)), F.transform(starts, window(named, True)))
+    found = []
+    for length in lengths:
+        inside = F.col("_at") <= F.greatest(F.col("_size") - length, F.lit(0))
+        differs = reduce(Column.__or__, (~F.col(f"_of.w{i}").eqNullSafe(F.col(f"_of.n{i}")) for i in range(length)))
+        found.append(F.struct(F.when(inside, window("w", length)).alias("_hash"), F.lit(False).alias("_by_name")))
+        found.append(F.struct(F.when(inside & differs, window("n", length)).alias("_hash"), F.lit(True).alias("_by_name")))
+    return places.select(keep, "_at", F.inline(F.array(*found))).where("_hash is not null")
 
 
 def find_items(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, similarity: float = SIMILARITY) -> DataFrame:
@@ -99,9 +103,11 @@ def find_items(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, simi
     items = items.withColumn("_named", F.explode(F.array(F.lit(False), F.lit(True)))).select(
         "item_id", "_named", "_item_plain", template(F.when(F.col("_named"), with_first_names(F.col("_marked"))).otherwise(F.col("_marked"))).alias("_words")
     )
-    hashes = F.transform(window_starts(F.col("_words"), window), lambda at: window_hash(F.col("_words"), F.col("_item_plain"), at, window))
-    counted = items.withColumn("_hashes", hashes).withColumn("_short", F.when(F.size("_words").between(LEAST_WORDS, window - 1), F.size("_words")))
-    wanted = checkpointed(counted.select("item_id", "_named", "_short", F.size("_hashes").alias("_n"), F.posexplode("_hashes").alias("_item_at", "_hash")))
+    whole = items.select(F.struct("item_id", "_named").alias("_item"), "_words", F.col("_words").alias("_named"), F.col("_item_plain").alias("_plain"))
+    size = F.size("_words")
+    sizes = items.select("item_id", "_named", F.greatest(size - window + 1, F.lit(1)).alias("_n"), F.when(size.between(LEAST_WORDS, window - 1), size).alias("_short"))
+    hashes = windows(whole, "_item", [window]).select("_item.*", F.col("_at").alias("_item_at"), "_hash")
+    wanted = checkpointed(hashes.join(sizes, ["item_id", "_named"]))
     lengths = [window, *(r._short for r in wanted.select("_short").where("_short is not null").distinct().collect())]
     known = wanted.select("_hash").distinct()
     if known.count() <= MOST_BROADCAST_WINDOWS:
@@ -112,9 +118,8 @@ def find_items(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, simi
     placeholders = rf"0(?<!\S0)(?:[un](?!\S))?[^\s]*(?:\s+[^\s\p{{L}}]*0[un]?[^\s\p{{L}}\d]*(?!\S)){{{min(lengths) - 1}}}"
     short_text = F.size("_words") < window
     plain = F.when(short_text | F.col("_named_text").rlike(placeholders), plain_words(F.trim("text")))
-    texts = texts.select("doc_id", "_words", template(F.col("_named_text")).alias("_first_named"), plain.alias("_plain"))
-    hashed = texts.select("doc_id", F.inline(F.concat(*(named_windows("_words", "_first_named", "_plain", length) for length in lengths))))
-    hits = checkpointed(hashed.join(known, "_hash", "left_semi"))
+    texts = texts.select("doc_id", "_words", template(F.col("_named_text")).alias("_named"), plain.alias("_plain"))
+    hits = checkpointed(windows(texts, "doc_id", lengths).join(known, "_hash", "left_semi"))
     # An item lies in one stretch of a document: its windows keep their distance
     # from the item's start, give or take a few inserted or missing words.
     matched = hits.join(wanted, "_hash").where(F.col("_named") | ~F.col("_by_name")).withColumn("_shift", F.floor((F.col("_at") - F.col("_item_at")) / F.lit(8)))
