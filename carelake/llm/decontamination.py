@@ -49,7 +49,7 @@ def marked(text: Column) -> Column:
     """The text with placeholders for numbers, units and names inside sentences."""
     text = F.regexp_replace(F.coalesce(text, F.lit("")), r"(?<!\S)(?=\S*\d)\S+", NUMBER)
     text = F.regexp_replace(text, rf"0(?<!\S0)(\s)(?i:{UNITS})(?![^\s.,;:!?)])", rf"0$1{UNIT}")
-    return F.regexp_replace(text, r"(?<=[\p{Ll}0,;] )\p{Lu}[\p{L}'’-]*", NAME)
+    return F.regexp_replace(text, r" \p{Lu}(?<=[\p{Ll}0,;] \p{Lu})[\p{L}'’-]*", f" {NAME}")
 
 
 def with_first_names(text: Column) -> Column:
