@@ -21,6 +21,9 @@ _ANCHOR = r"""(?i)<a(\s(?:"[^"]*"|'[^']*'|[^>"'])*)?>"""
 # whole, so nothing inside them passes for another attribute.
 _ATTRIBUTE = r"""(?s)([^\s=>"'/]+)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)"""
 
+# What a listing shows beside a link: '2026-04-13 09:30' or '13-Apr-2026 09:30', then '1.2M'.
+_SHOWN = r"([0-9]+-[0-9A-Za-z]+-[0-9]+[ T][0-9]+:[0-9]+(?::[0-9]+)?)\s*([0-9][0-9.,]*(?:\s?[KMGT])?)?"
+
 
 def attribute(tag: Column, name: str) -> Column:
     """The value of a tag's attribute `name`, any case, verbatim; null without one."""
@@ -41,6 +44,18 @@ def extract_links(pages: DataFrame) -> DataFrame:
     )
 
 
+def listed_entries(pages: DataFrame) -> DataFrame:
+    """(url, href, modified, size) for every anchor with an href: the time stamp and the
+    size that the listing shows after the link, as it writes them, or empty."""
+    # Everything from one opening tag to the next belongs to one entry.
+    entry = F.explode(F.split(F.regexp_replace("html", _COMMENT, ""), r"(?i)(?=<a\s)")).alias("entry")
+    shown = F.regexp_replace(F.regexp_replace("entry", _ANCHOR + r"(?s).*?</a\s*>", ""), r"<[^>]*>|&nbsp;", " ")
+    found = pages.select("url", entry).select("url", attribute(F.regexp_extract("entry", _ANCHOR, 0), "href").alias("href"), shown.alias("shown"))
+    return found.where(F.col("href").isNotNull()).select(
+        "url", "href", F.regexp_extract("shown", _SHOWN, 1).alias("modified"), F.regexp_extract("shown", _SHOWN, 2).alias("size")
+    )
+
+
 @dataclass(frozen=True)
 class Selection:
     """Files of the listing pages whose url matches `page_url_pattern`, with
