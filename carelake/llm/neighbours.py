@@ -26,12 +26,13 @@ from carelake.llm.batches import ranges
 from carelake.session import ship_package
 
 BLOCK_ROWS = 16_384
-QUERY_ROWS = 2_048
+QUERY_ROWS = 16_384
 
-DIRECTIONS = 48
+DIRECTIONS = 160
 # Share of the windows that a vector must lie in to be verified, and half the
 # windows' width at the end, as a multiple of the worst neighbour's distance.
-ENOUGH = 0.5
+# A vector at that distance lies in 68 % of the windows on average; farther ones in fewer.
+ENOUGH = 0.65
 REACH = 1.0
 WIDENING = 1.25
 
@@ -48,9 +49,18 @@ class SortedProjections:
         self.ids, self.vectors = ids, vectors
         self.directions = np.random.default_rng(11).normal(size=(vectors.shape[1], DIRECTIONS))
         projected = vectors @ self.directions
-        self.order = np.argsort(projected, axis=0, kind="stable").T.copy()
-        self.sorted = np.take_along_axis(projected, self.order.T, axis=0).T.copy()
         self.typical = float(projected.std()) or 1.0
+        order = np.argsort(projected, axis=0, kind="stable")
+        # The sorted arrays lie end to end, each moved past the one before, so that one
+        # search finds the places in all of them.
+        self.least, self.most = projected.min() - self.typical, projected.max() + self.typical
+        self.shifts = np.arange(DIRECTIONS) * (self.most - self.least) - self.least
+        self.sorted = (np.take_along_axis(projected, order, axis=0) + self.shifts).T.ravel()
+        self.order = order.T.astype(np.int32).ravel()
+
+    def places(self, values: np.ndarray, side: str = "left") -> np.ndarray:
+        """Where each direction's value belongs in the joined arrays."""
+        return np.searchsorted(self.sorted, np.clip(values, self.least, self.most) + self.shifts, side=side)
 
     def nearest(self, query_id: int, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids and distances of the k nearest found, nearest first."""
@@ -59,13 +69,12 @@ class SortedProjections:
         hits = np.zeros(n, np.int64)
         distance = np.full(n, np.inf)
         verified = self.ids == query_id  # the query itself needs no check
-        low = np.array([np.searchsorted(s, c) for s, c in zip(self.sorted, centre)])
-        high, rows, half = low.copy(), np.arange(DIRECTIONS) * n, self.typical / 4
+        low = high = self.places(centre)
+        half = self.typical / 4
         while True:
-            wider_low = np.array([np.searchsorted(s, c - half) for s, c in zip(self.sorted, centre)])
-            wider_high = np.array([np.searchsorted(s, c + half, side="right") for s, c in zip(self.sorted, centre)])
-            fresh = ranges(np.concatenate([rows + wider_low, rows + high]), np.concatenate([low - wider_low, wider_high - high]))
-            hits += np.bincount(self.order.ravel()[fresh], minlength=n)
+            wider_low, wider_high = self.places(centre - half), self.places(centre + half, side="right")
+            fresh = ranges(np.concatenate([wider_low, high]), np.concatenate([low - wider_low, wider_high - high]))
+            hits += np.bincount(self.order[fresh], minlength=n)
             low, high = wider_low, wider_high
             check = np.flatnonzero((hits >= ENOUGH * DIRECTIONS) & ~verified)
             distance[check] = np.sqrt(((self.vectors[check] - query) ** 2).sum(axis=1))
