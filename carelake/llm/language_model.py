@@ -2,8 +2,9 @@
 
 A word's score is the share of its n-gram among the occurrences of the n-gram's
 first words; if the n-gram is unseen, the share for the next shorter one times a
-constant. An n-gram that occurs once in the corpus occurs only where it is being
-scored, so it counts as unseen; single words always count.
+constant. Every n-gram of a document in the corpus occurs there at least once, where it
+is being scored; with `least_count` 2, one that occurs nowhere else counts as unseen.
+Single words always count.
 
 Documents are dealt into blocks. Each block sends its distinct n-grams with their
 numbers to the count table, which is partitioned by their hash; a partition adds
@@ -21,11 +22,12 @@ from __future__ import annotations
 import zlib
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
-from carelake.llm.batches import joined_bytes
 from carelake.llm.rolling import PartHashes, mixed
 from carelake.session import ship_package
 
@@ -36,12 +38,24 @@ SPACES = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 LOWER = np.where((np.arange(256) >= 65) & (np.arange(256) <= 90), np.arange(256) + 32, np.arange(256)).astype(np.uint8)
 
 
+@F.pandas_udf(BinaryType())
+def compressed(texts: pd.Series) -> pd.Series:
+    return texts.map(lambda text: zlib.compress(text.encode(), 1), na_action="ignore")
+
+
+def plain_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """All texts of a compressed column as one array of bytes, and where each starts
+    (one more than rows); null counts as empty."""
+    plain = [zlib.decompress(text) if text else b"" for text in texts.to_pylist()]
+    return np.frombuffer(b"".join(plain), np.uint8), np.cumsum([0, *map(len, plain)])
+
+
 def word_hashes(docs: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words in order, and the number of words of each document."""
     found, counts = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
     for batch in docs.select(["text"]).combine_chunks().to_batches():
         for start in range(0, batch.num_rows, 500):
-            data, offsets = joined_bytes(batch.slice(start, 500), "text")
+            data, offsets = plain_bytes(batch.slice(start, 500).column(0))
             gap = np.append(True, SPACES[data])
             first = np.zeros(len(data) + 1, bool)
             first[offsets] = True  # words end with their document
@@ -81,7 +95,7 @@ class Grams:
         self.keys, self.which, self.times = np.unique(np.concatenate([np.zeros(1, np.uint64), *keys]), return_inverse=True, return_counts=True)
         self.times[0] = len(words)
 
-    def scores(self, totals: np.ndarray) -> np.ndarray:
+    def scores(self, totals: np.ndarray, least_count: int) -> np.ndarray:
         """Sum of the logarithms of the words' scores, per document."""
         total, seen = totals[self.which[1:]].astype(np.float64), []
         n_words = int(self.counts.sum())
@@ -94,21 +108,22 @@ class Grams:
         share = seen[0] / max(float(totals[0]), 1.0)
         for ends, shorter, level in zip(self.ends[1:], seen, seen[1:]):
             before = np.append(1.0, shorter[:-1])[ends]
-            share[ends] = np.where(level[ends] >= 2, level[ends] / np.maximum(before, 1.0), BACKOFF * share[ends])
+            share[ends] = np.where(level[ends] >= least_count, level[ends] / np.maximum(before, 1.0), BACKOFF * share[ends])
         logs = np.append(0.0, np.cumsum(np.log10(share)))
         ends = np.cumsum(self.counts)
         return logs[ends] - logs[ends - self.counts]
 
 
-def score(docs: DataFrame, order: int = 3) -> DataFrame:
+def score(docs: DataFrame, order: int = 3, least_count: int = 1) -> DataFrame:
     """(doc_id, n_words, score) of every document; `score` is the mean logarithm
-    (base 10) of its words' scores."""
+    (base 10) of its words' scores. N-grams of two words and more that occur fewer
+    than `least_count` times count as unseen."""
     ship_package(docs.sparkSession)
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n_blocks = size // BLOCK_BYTES + 1
     part_bits = (2 * order * n_blocks // 3).bit_length()
     kind = docs.schema["doc_id"].dataType.simpleString()
-    blocks = docs.select("doc_id", "text", F.pmod(F.xxhash64("doc_id", F.substring("text", 1, 64)), F.lit(n_blocks)).alias("block"))
+    blocks = docs.select("doc_id", compressed("text").alias("text"), F.pmod(F.xxhash64("doc_id", F.substring("text", 1, 64)), F.lit(n_blocks)).alias("block"))
 
     def ask(docs: pa.Table) -> pa.Table:
         grams = Grams(docs, order)
@@ -135,7 +150,7 @@ def score(docs: DataFrame, order: int = 3) -> DataFrame:
     def add_up(docs: pa.Table, answers: pa.Table) -> pa.Table:
         grams = Grams(docs, order)
         totals = np.concatenate([unpacked(x, np.uint64) for x in answers.sort_by("part")["totals"].to_pylist()])
-        scores = grams.scores(totals)
+        scores = grams.scores(totals, least_count)
         mean = np.divide(scores, grams.counts, out=np.full(len(scores), np.nan), where=grams.counts > 0)
         return pa.table({"doc_id": docs["doc_id"], "n_words": pa.array(grams.counts, pa.int64()), "score": pa.array(mean, pa.float64(), from_pandas=True)})
 

@@ -76,8 +76,9 @@ def documents_with_benchmark_items(spark: SparkSession, tables: str) -> DataFram
 
 
 def document_likelihood(spark: SparkSession, tables: str) -> DataFrame:
-    """Every document's words and mean score under the corpus's trigram counts."""
-    return language_model.score(read_table(spark, tables, "documents"), order=3)
+    """Every document's words and mean score under the corpus's trigram counts; what
+    only the document itself says counts as unseen."""
+    return language_model.score(read_table(spark, tables, "documents"), order=3, least_count=2)
 
 
 def documents_without_repeats(spark: SparkSession, tables: str) -> DataFrame:
