@@ -7,8 +7,6 @@ of operators or the quarters of one segment, never single members or lines.
 
 from __future__ import annotations
 
-from itertools import combinations
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -133,14 +131,22 @@ def member_profile_cube(members: DataFrame) -> DataFrame:
     """Members and distinct operators for every combination of the profile columns and
     all subtotals; `grouped` names the columns that a row is grouped by.
 
-    Members are counted once per full profile and operator; the subtotals are sums over
-    those counts.
+    Members are counted once per full profile and operator. An operator's counts then lie
+    in one task, which adds the subtotals over one column after another: each step adds up
+    what the one before left, and an operator has no more rows than there are profiles.
     """
     counts = members.groupBy(*PROFILE, clean_key("operator_id").alias("operator_id")).agg(F.count(F.lit(1)).alias("_n"))
-    subsets = [[*subset, "operator_id"] for size in range(len(PROFILE) + 1) for subset in combinations(PROFILE, size)]
-    grouped = F.concat_ws(",", *(F.when(F.grouping(c) == 0, c) for c in PROFILE))
-    per_operator = counts.groupingSets(subsets, *PROFILE, "operator_id").agg(grouped.alias("grouped"), F.sum("_n").alias("_n"))
-    return per_operator.groupBy("grouped", *PROFILE).agg(F.sum("_n").alias("members"), F.count("operator_id").alias("operators"))
+    tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    cells = counts.repartition(tasks, "operator_id").withColumn("_added_up", F.lit(0))
+    for place, column in enumerate(PROFILE):
+        kept = F.struct("_added_up", F.col(column))
+        total = F.struct((F.col("_added_up") + (1 << place)).alias("_added_up"), F.lit(None).cast("string").alias(column))
+        others = [c for c in PROFILE if c != column]
+        both = cells.select("operator_id", *others, "_n", F.inline(F.array(kept, total)))
+        cells = both.groupBy("operator_id", "_added_up", *PROFILE).agg(F.sum("_n").alias("_n"))
+    sums = cells.groupBy("_added_up", *PROFILE).agg(F.sum("_n").alias("members"), F.count("operator_id").alias("operators"))
+    grouped = F.concat_ws(",", *(F.when(F.col("_added_up").bitwiseAND(1 << place) == 0, c) for place, c in enumerate(PROFILE)))
+    return sums.select(grouped.alias("grouped"), *PROFILE, "members", "operators")
 
 
 # Expected results as DuckDB SQL over the input tables ----------------------------

@@ -57,3 +57,9 @@ def test_dashboard_adds_up_to_active_audit_lines(spark):
     rev = audit.where(F.col("account").isin("311", "312", "313", "32")).agg(F.sum("movement")).first()[0]
     claims = audit.where(F.col("account").isin("411", "412")).agg(F.sum("movement")).first()[0]
     assert (board[0], board[1]) == (rev, claims)
+
+
+def test_profile_subtotals_are_added_up_where_an_operator_lies(spark):
+    text = plan_text(jobs.member_profile_cube(spark, data_dir("sf0.001")))
+    assert "Expand" not in text  # no copy of every count for each of the 32 subsets
+    assert text.count("Exchange ") == 3  # counting, gathering operators, the result
