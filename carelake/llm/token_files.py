@@ -48,10 +48,12 @@ def compress(ids: np.ndarray, base: int) -> tuple[np.ndarray, np.ndarray]:
     """
     symbols, rules = ids.astype(np.uint32), [np.zeros((0, 2), np.uint32)]
     while len(symbols) > 1:
-        hashed = (symbols[:-1] * np.uint32(0x9E3779B1) + symbols[1:] * np.uint32(0x85EBCA77)) >> np.uint32(32 - HASH_BITS)
+        hashed = symbols[:-1] * np.uint32(0x9E3779B1)
+        hashed += symbols[1:] * np.uint32(0x85EBCA77)
+        hashed = (hashed >> np.uint32(32 - HASH_BITS)).astype(np.intp)  # as an index, converted once for both uses
         often = np.bincount(hashed, minlength=1 << HASH_BITS)
         ranked = np.partition(often, -RULES_PER_ROUND)[-RULES_PER_ROUND]
-        at = np.flatnonzero((often >= max(LEAST_REPEATS, int(ranked)))[hashed])
+        at = np.flatnonzero((often >= max(LEAST_REPEATS, int(ranked))).take(hashed))
         pairs, which, counts = np.unique(
             symbols[at].astype(np.uint64) << np.uint64(32) | symbols[at + 1], return_inverse=True, return_counts=True
         )
