@@ -21,26 +21,35 @@ import json
 import re
 import unicodedata
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from functools import lru_cache
 from heapq import heappop, heappush
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from carelake.llm.batches import ranges, text_slices, texts_of
 from carelake.session import ship_package
 
-# Distinct words, and characters of them, that a worker remembers before it starts afresh.
+# Distinct words, and bytes of them, that a worker remembers before it starts afresh.
 MOST_WORDS = 400_000
-MOST_CHARACTERS = 16 << 20
+MOST_BYTES = 16 << 20
 
-# Printable Latin text. Cutting it with the same pattern here gives what the library
-# gives, at a fraction of the time; words with other characters go to the library.
-LATIN = range(0x250)
-LATIN_TEXT = re.compile("[\t\n\r\x20-\x7e\xa0-\u024f]*")
+# The pattern whose matches `latin_words` finds, at a fraction of the library's time.
+WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+
+# Printable Latin text; its characters take two bytes at most, in lower case too. Pieces
+# between spaces that hold another character are cut by the library.
+_VISIBLE = "\x21-\x7e\xa1-\u0239\u023b-\u023d\u023f-\u024f"
+LATIN_TEXT = re.compile(f"[\t\n\r \xa0{_VISIBLE}]*")
+OTHER_PIECE = re.compile(f"(?<![^ \n])([\t\r\xa0{_VISIBLE}]*+[^ \n\t\r\xa0{_VISIBLE}][^ \n]*)")
+TEXT_END = "\x1e"  # a space that no Latin text holds
+
+SPACE, LETTER, DIGIT, OTHER = range(4)
+KINDS = np.array([SPACE if chr(c).isspace() else {"L": LETTER, "N": DIGIT}.get(unicodedata.category(chr(c))[0], OTHER) for c in range(0x800)], np.uint8)
 
 
 def byte_symbols() -> dict[int, str]:
@@ -59,26 +68,20 @@ class PairIndexMerger:
     """Applies the merges of a BPE model to many distinct words at once."""
 
     def __init__(self, model: dict):
-        self.vocab: dict[str, int] = model["vocab"]
-        self.word_end: str = model.get("end_of_word_suffix") or ""
+        vocab: dict[str, int] = model["vocab"]
         self.merges: list[tuple[int, int, int]] = []
         self.rank: dict[tuple[int, int], int] = {}
         for rank, merge in enumerate(model["merges"]):
             left, right = merge.split(" ") if isinstance(merge, str) else merge
-            pair = (self.vocab[left], self.vocab[right])
-            self.merges.append((*pair, self.vocab[left + right]))
+            pair = (vocab[left], vocab[right])
+            self.merges.append((*pair, vocab[left + right]))
             self.rank[pair] = rank
 
-    def encode(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """All ids of the words, given as the byte-level symbols the library uses, and
-        how many each word has."""
-        symbols: list[int] = []
-        first: list[int] = []
-        for word in words:
-            first.append(len(symbols))
-            symbols += [self.vocab[c] for c in word[:-1]]
-            symbols.append(self.vocab[word[-1] + self.word_end])
-        first.append(len(symbols))
+    def encode(self, singles: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of the words, given as the ids of their single bytes and the length of
+        each, and how many ids each word has."""
+        symbols: list[int] = singles.tolist()
+        first: list[int] = [0, *np.cumsum(lengths).tolist()]
         after = list(range(1, len(symbols) + 1))
         before = list(range(-1, len(symbols) - 1))
         for start, end in zip(first, first[1:]):
@@ -120,25 +123,16 @@ class RoundMerger:
     words."""
 
     def __init__(self, model: dict):
-        self.vocab: dict[str, int] = model["vocab"]
-        self.word_end: str = model.get("end_of_word_suffix") or ""
+        vocab: dict[str, int] = model["vocab"]
         merges = [merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"]]
-        pairs = np.array([self.vocab[a] << 32 | self.vocab[b] for a, b in merges], np.int64)
-        order = np.argsort(pairs, kind="stable")
-        self.pairs, self.rank = np.append(pairs[order], 1 << 62), np.append(order, NO_RANK)
-        self.merged = np.array([self.vocab[a + b] for a, b in merges], np.int64)
+        self.pairs = pa.array([vocab[a] << 32 | vocab[b] for a, b in merges], pa.int64())
+        self.merged = np.array([vocab[a + b] for a, b in merges], np.int64)
 
     def ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        pair = left << 32 | right
-        at = np.searchsorted(self.pairs, pair)
-        return np.where(self.pairs[at] == pair, self.rank[at], NO_RANK)
-
-    def encode(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        lengths = np.fromiter(map(len, words), np.int64, len(words))
-        ends = np.cumsum(lengths)
-        symbols = np.fromiter(map(self.vocab.__getitem__, "".join(words)), np.int64, int(ends[-1]))
-        symbols[ends - 1] = [self.vocab[word[-1] + self.word_end] for word in words]
-        word = np.repeat(np.arange(len(words)), lengths)
+        return pc.index_in(pa.array(left << 32 | right), value_set=self.pairs).fill_null(NO_RANK).to_numpy()
+
+    def encode(self, singles: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        symbols, word = singles, np.repeat(np.arange(len(lengths), dtype=np.int32), lengths)
         done: list[tuple[np.ndarray, np.ndarray]] = []
         rank = self.ranks(symbols[:-1], symbols[1:])
         rank = np.append(np.where(word[:-1] == word[1:], rank, NO_RANK), NO_RANK)
@@ -168,30 +162,36 @@ class RoundMerger:
             rank[changed] = self.ranks(symbols[changed], symbols[changed + 1])
         owner, ids = (np.concatenate(parts) for parts in zip(*done)) if done else (np.zeros(0, np.int64),) * 2
         order = np.argsort(owner, kind="stable")
-        return ids[order].astype(np.int32), np.bincount(owner, minlength=len(words))
-
-
-def latin_words(pattern: str) -> re.Pattern | None:
-    """`pattern` for Latin text only, with its classes of letters and digits spelled
-    out, which Python's own engine matches much faster."""
-    spelled = pattern
-    for kind in "LN":
-        members = "".join(chr(c) for c in LATIN if unicodedata.category(chr(c))[0] == kind)
-        spelled = spelled.replace(rf"[\p{{{kind}}}]", f"[{members}]").replace(rf"\p{{{kind}}}", members)
-    return None if r"\p" in spelled else re.compile(spelled)
-
-
-class Codes(dict):
-    """Numbers words in the order in which they are first looked up."""
-
-    def __init__(self, words: Iterable[str]):
-        super().__init__((word, code) for code, word in enumerate(words))
-        self.fresh: list[str] = []
-
-    def __missing__(self, word: str) -> int:
-        self.fresh.append(word)
-        self[word] = code = len(self)
-        return code
+        return ids[order].astype(np.int32), np.bincount(owner, minlength=len(lengths))
+
+
+def latin_words(texts: list[str]) -> tuple[pa.LargeBinaryArray, np.ndarray]:
+    """The words of Latin texts in lower case, and how many each text has.
+
+    A word starts where the kind of character changes, and at every digit."""
+    raw = TEXT_END.join([*texts, "", "", ""]).lower().encode()
+    data = np.frombuffer(raw, np.uint8)
+    kinds = np.frombuffer(raw.translate(KINDS[:256].tobytes()), np.uint8).copy()
+    pairs = np.flatnonzero(data >= 0xC0)
+    kinds[pairs] = kinds[pairs + 1] = KINDS[(data[pairs].astype(np.intp) & 31) << 6 | data[pairs + 1] & 63]
+    starts = np.append(True, kinds[1:] != kinds[:-1]) | (kinds == DIGIT)
+    starts[pairs + 1] = False
+
+    # An apostrophe on its own takes the letters of 's, 't, 'm, 'd, 're, 've and 'll.
+    quotes = np.flatnonzero(data == ord("'"))
+    quotes = quotes[starts[quotes] & (kinds[quotes + 1] == LETTER)]
+    after, second = data[quotes + 1], data[quotes + 2]
+    short = np.isin(after, list(b"stmd"))
+    long = np.isin(after.astype(np.int64) << 8 | second, [a << 8 | b for a, b in (b"re", b"ve", b"ll")])
+    starts[quotes[short | long] + 1] = False
+    starts[quotes[short] + 2] = starts[quotes[long] + 3] = True
+
+    visible = kinds != SPACE
+    starts &= visible
+    ends = np.flatnonzero(data == ord(TEXT_END))[: len(texts)]
+    counts = np.diff(np.searchsorted(np.flatnonzero(starts), ends), prepend=0)
+    offsets = np.append(np.flatnonzero(starts[visible]), np.count_nonzero(visible))
+    return pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(offsets) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(data[visible])]), counts
 
 
 class TextEncoder:
@@ -201,78 +201,102 @@ class TextEncoder:
         from tokenizers import Tokenizer
 
         parsed = json.loads(definition)
+        model = parsed["model"]
         self.library = Tokenizer.from_str(definition)
-        self.merger = merger(parsed["model"])
+        self.merger = merger(model)
         self.special = {t["content"]: t["id"] for t in parsed["added_tokens"]}
         self.split_special = re.compile("(" + "|".join(map(re.escape, self.special)) + ")").split if self.special else lambda text: [text]
-        self.symbols = byte_symbols()
-        self.bytes_of = {symbol: byte for byte, symbol in self.symbols.items()}
-        self.latin = self._latin_words(parsed)
+        symbols = byte_symbols()
+        self.bytes_of = {symbol: byte for byte, symbol in symbols.items()}
+        word_end = model.get("end_of_word_suffix") or ""
+        self.inner, self.last = (np.array([model["vocab"].get(symbols[b] + end, -1) for b in range(256)], np.int64) for end in ("", word_end))
+        self.latin = self._cuts_latin_words(parsed)
         self._forget()
 
     @staticmethod
-    def _latin_words(definition: dict) -> re.Pattern | None:
-        """The pattern whose matches are the words, if the definition lower-cases
-        texts and cuts them by one such pattern into byte-level symbols."""
+    def _cuts_latin_words(definition: dict) -> bool:
+        """Whether the definition lower-cases texts and cuts them into the words that
+        `latin_words` finds, as byte-level symbols."""
         steps = [n["type"] for n in (definition.get("normalizer") or {}).get("normalizers", [])]
         cuts = (definition.get("pre_tokenizer") or {}).get("pretokenizers", [])
         if steps != ["NFC", "Replace", "Lowercase"] or [c["type"] for c in cuts] != ["Split", "ByteLevel"]:
-            return None
+            return False
         split, level = cuts
         plain = split["behavior"] == "Removed" and split["invert"] and not level["add_prefix_space"] and not level["use_regex"]
-        return latin_words(split["pattern"]["Regex"]) if plain else None
+        return plain and split["pattern"].get("Regex") == WORD_PATTERN
 
     def _forget(self) -> None:
         """Special tokens are words of their own, which no other text is cut into."""
-        self.known = Codes(self.special)
-        self.characters = 0
+        self.known = pa.array([content.encode() for content in self.special], pa.large_binary())
         self.ids = np.fromiter(self.special.values(), np.int32, len(self.special))
         self.starts, self.lengths = np.arange(len(self.special)), np.ones(len(self.special), np.int64)
 
-    def _words(self, text: str) -> list[str]:
-        if self.latin and "<" not in text and LATIN_TEXT.fullmatch(text):
-            return self.latin.findall(text.lower())
-        words: list[str] = []
+    def _pieces(self, text: str) -> Iterator[str | list[bytes]]:
+        """A text in pieces: Latin ones as they are, others as the words they hold."""
+        if self.latin and not any(content in text for content in self.special) and LATIN_TEXT.fullmatch(text):
+            yield text
+            return
         for part in self.split_special(text):
             if part in self.special:
-                words.append(part)
+                yield [part.encode()]
             elif self.latin:  # no word crosses a space
-                for piece in part.replace("\n", " ").split(" "):
-                    words += self.latin.findall(piece.lower()) if LATIN_TEXT.fullmatch(piece) else self._cut(piece)
+                for n, piece in enumerate(OTHER_PIECE.split(part)):
+                    yield self._cut(piece) if n % 2 else piece
             else:
-                words += self._cut(part)
-        return words
+                yield self._cut(part)
 
-    def _cut(self, piece: str) -> list[str]:
+    def _cut(self, piece: str) -> list[bytes]:
         """The words that the library cuts a piece into."""
         text = self.library.normalizer.normalize_str(piece)
         cut = self.library.pre_tokenizer.pre_tokenize_str(text) if text else []
-        return [bytes(map(self.bytes_of.__getitem__, word)).decode("utf-8", "surrogateescape") for word, _ in cut]
-
-    def _learn(self) -> None:
-        """The ids of the words that are new since the last call."""
-        words, self.known.fresh = self.known.fresh, []
-        symbols = [w if w.isascii() and w.isprintable() else w.encode("utf-8", "surrogateescape").decode("latin-1").translate(self.symbols) for w in words]
-        ids, lengths = self.merger.encode(symbols)
-        self.characters += sum(map(len, words))
+        return [bytes(map(self.bytes_of.__getitem__, word)) for word, _ in cut]
+
+    def _words(self, texts: list[str]) -> tuple[pa.LargeBinaryArray, np.ndarray, np.ndarray]:
+        """The words of all texts in any order, their places in the order of the texts,
+        and the offsets of each text in these."""
+        pieces: list[str | list[bytes]] = []
+        ends = [0]
+        for text in texts:
+            pieces += self._pieces(text)
+            ends.append(len(pieces))
+        latin = np.fromiter((isinstance(piece, str) for piece in pieces), bool, len(pieces))
+        found, counts = latin_words([piece for piece in pieces if isinstance(piece, str)])
+        others = [piece for piece in pieces if not isinstance(piece, str)]
+        sizes, starts = np.zeros((2, len(pieces)), np.int64)
+        sizes[latin], sizes[~latin] = counts, [len(words) for words in others]
+        starts[latin] = np.cumsum(counts) - counts
+        starts[~latin] = len(found) + np.cumsum(sizes[~latin]) - sizes[~latin]
+        words = pa.concat_arrays([found, pa.array([word for words in others for word in words], pa.large_binary())])
+        return words, ranges(starts, sizes), np.append(0, np.cumsum(sizes))[ends]
+
+    def _learn(self, words: pa.LargeBinaryArray) -> None:
+        """Remember new words with their ids."""
+        sizes = pc.binary_length(words).to_numpy()
+        data = np.frombuffer(b"".join(words.to_pylist()), np.uint8)
+        singles, ends = self.inner[data], np.cumsum(sizes) - 1
+        singles[ends] = self.last[data[ends]]
+        if singles.min() < 0:
+            raise KeyError("the vocabulary lacks a byte of the texts")
+        ids, lengths = self.merger.encode(singles, sizes)
+        self.known = pa.concat_arrays([self.known, words])
         self.starts = np.append(self.starts, len(self.ids) + np.cumsum(lengths) - lengths)
         self.lengths, self.ids = np.append(self.lengths, lengths), np.append(self.ids, ids)
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All ids of `texts` in one array, and the offsets of each text in it."""
-        if len(self.known) > MOST_WORDS or self.characters > MOST_CHARACTERS:
+        if len(self.known) > MOST_WORDS or self.known.nbytes > MOST_BYTES:
             self._forget()
-        words: list[str] = []
-        counts = [0]
-        for text in texts:
-            words += self._words(text)
-            counts.append(len(words))
-        codes = np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
-        if self.known.fresh:
-            self._learn()
+        words, order, ends = self._words(texts)
+        coded = words.dictionary_encode()
+        numbers = pc.index_in(coded.dictionary, value_set=self.known)
+        fresh = coded.dictionary.filter(numbers.is_null())
+        numbers = numbers.fill_null(-1).to_numpy().copy()
+        numbers[numbers < 0] = len(self.known) + np.arange(len(fresh))
+        if len(fresh):
+            self._learn(fresh)
+        codes = numbers[coded.indices.to_numpy()[order]]
         lengths = self.lengths[codes]
-        offsets = np.append(0, np.cumsum(lengths))[counts]
-        return self.ids[ranges(self.starts[codes], lengths)], offsets
+        return self.ids[ranges(self.starts[codes], lengths)], np.append(0, np.cumsum(lengths))[ends]
 
 
 @lru_cache(maxsize=1)

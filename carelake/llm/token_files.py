@@ -25,7 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from carelake.llm.batches import text_slices, texts_of
+from carelake.llm.batches import ranges, text_slices, texts_of
 from carelake.llm.bpe import round_encoder
 from carelake.session import ship_package
 
@@ -44,7 +44,7 @@ def compress(ids: np.ndarray, base: int) -> tuple[np.ndarray, np.ndarray]:
 
     Each round counts all neighbouring pairs and replaces the most frequent
     ones from left to right. Pairs are first counted by a hash, so only those
-    that can be frequent are sorted.
+    that can be frequent are told apart.
     """
     symbols, rules = ids.astype(np.uint32), [np.zeros((0, 2), np.uint32)]
     while len(symbols) > 1:
@@ -54,15 +54,17 @@ def compress(ids: np.ndarray, base: int) -> tuple[np.ndarray, np.ndarray]:
         often = np.bincount(hashed, minlength=1 << HASH_BITS)
         ranked = np.partition(often, -RULES_PER_ROUND)[-RULES_PER_ROUND]
         at = np.flatnonzero((often >= max(LEAST_REPEATS, int(ranked))).take(hashed))
-        pairs, which, counts = np.unique(
-            symbols[at].astype(np.uint64) << np.uint64(32) | symbols[at + 1], return_inverse=True, return_counts=True
-        )
-        frequent = np.flatnonzero(counts >= LEAST_REPEATS)
+        del hashed
+        coded = pa.array(symbols[at].astype(np.uint64) << np.uint64(32) | symbols[at + 1]).dictionary_encode()
+        pairs, which = coded.dictionary.to_numpy(), coded.indices.to_numpy()
+        frequent = np.flatnonzero(np.bincount(which, minlength=len(pairs)) >= LEAST_REPEATS)
         if not len(frequent):
             break
-        number = np.full(len(pairs), -1, np.int64)
+        frequent = frequent[np.argsort(pairs[frequent])]
+        number = np.full(len(pairs), -1, np.int32)
         number[frequent] = np.arange(len(frequent))
-        at, which = at[number[which] >= 0], number[which][number[which] >= 0]
+        which = number[which]
+        at, which = at[which >= 0], which[which >= 0]
         # Overlapping pairs: every second one of a run of neighbours is replaced.
         fresh = np.append(True, np.diff(at) > 1)
         run_start = np.maximum.accumulate(np.where(fresh, np.arange(len(at)), 0))
@@ -105,8 +107,11 @@ class Shard:
         self.base = row["base"]
         self.rules = np.frombuffer(row["rules"], "<u4").reshape(-1, 2)
         self.symbols = np.frombuffer(row["symbols"], "<u4" if row["wide"] else "<u2")
-        lengths = np.append(np.ones(self.base, np.int64), np.frombuffer(row["lengths"], "<u4"))
-        self.ends = np.cumsum(lengths[self.symbols])
+        self.lengths = np.append(np.ones(self.base, np.int64), np.frombuffer(row["lengths"], "<u4"))
+        self.ends = np.cumsum(self.lengths[self.symbols])
+        # What every symbol stands for, one after another. A rule replaced LEAST_REPEATS pairs, so this is far smaller than the ids.
+        self.expanded = expand(np.arange(len(self.lengths)), self.rules, self.base)
+        self.starts = np.cumsum(self.lengths) - self.lengths
 
     def ids(self, start: int, stop: int) -> np.ndarray:
         """The ids at positions start to stop, expanding only the symbols there."""
@@ -114,7 +119,8 @@ class Shard:
             return np.zeros(0, np.uint32)
         first, last = np.searchsorted(self.ends, [start, stop - 1], side="right")
         before = int(self.ends[first - 1]) if first else 0
-        return expand(self.symbols[first : last + 1], self.rules, self.base)[start - before : stop - before]
+        symbols = self.symbols[first : last + 1]
+        return self.expanded[ranges(self.starts[symbols], self.lengths[symbols])][start - before : stop - before]
 
 
 def _shard_row(number: int, doc_ids: list, ids: list[np.ndarray], base: int) -> dict:
@@ -162,7 +168,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int) -> Non
         doc_ids: list = []
         held: list[np.ndarray] = []
         size = 0
-        for part in text_slices(batches, "text"):
+        for part in text_slices(batches, "text", 2 << 20):
             ids, offsets = encoder.encode(texts_of(part, "text"))
             for doc_id, start, stop in zip(part.column("doc_id").to_pylist(), offsets[:-1].tolist(), offsets[1:].tolist()):
                 doc_ids.append(doc_id)

@@ -10,6 +10,7 @@ from carelake.llm import bpe, token_files
 TEXTS = [
     "Hello's WORLD!!  12ab naïve\tx", "<|endoftext|>a<|startoftext|>", None, "", " \n ", "aaaaaaaaaaaa aaaa", "İSTANBUL ẞ é ΣΑΣ \x00 😀",
     "word " * 3000, "Hello's WORLD!!  12ab naïve\tx",
+    "ȺB Ⱦa", "don'ts d'été I'LL''s 'r x'é 2½'d", "été\xa0中文 <b>😀<|endoftext|>é 'velo\n",
 ]
 
 
